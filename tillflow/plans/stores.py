@@ -97,15 +97,16 @@ def apply_restocks(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce(F.col("received"), F.lit(0)).cast("bigint").alias("received"))
 
 
-def closing_stock_table(inputs: Inputs, log: DataFrame) -> DataFrame:
+def closing_stock_table(stock: DataFrame, log: DataFrame) -> DataFrame:
+    """The stock table with each item's closing level and flag from the fold."""
     closing = fold.closing_stock(log).select(
         "retail_id", "upc", F.col("stock_level").alias("_level"),
         F.col("in_restock").alias("_flag"))
-    joined = inputs.stock.join(closing, ["retail_id", "upc"], "left")
+    joined = stock.join(closing, ["retail_id", "upc"], "left")
     return joined.select(
         *[F.coalesce(F.col("_level"), F.col("stock_level")).alias("stock_level") if c == "stock_level"
           else F.coalesce(F.col("_flag"), F.col("in_restock")).alias("in_restock") if c == "in_restock"
-          else F.col(c) for c in inputs.stock.columns])
+          else F.col(c) for c in stock.columns])
 
 
 def process_store_baskets(spark: SparkSession, root: str, atomic: bool = True) -> DataFrame:
@@ -127,7 +128,7 @@ def process_store_baskets(spark: SparkSession, root: str, atomic: bool = True) -
     ws.append("messages", msg.encode_messages(
         requests, warehouse.request_topic(F.col("retail_id")), F.col("retail_id"),
         ["order_id", "retail_id", "upc", "quantity"]), partition_by=["topic"])
-    closing = ws.write("stock_levels", closing_stock_table(inputs, log))
+    closing = ws.write("stock_levels", closing_stock_table(inputs.stock, log))
     return closing.select(*STOCK_OUT)
 
 

@@ -218,16 +218,20 @@ def encode_messages(df: DataFrame, topic: Column, key: Column | None,
 
 
 def decode_transactions_from_valid_topics(messages: DataFrame) -> DataFrame:
-    """Accepted baskets re-read from ``<city>.<retail_id>.validtxns`` topics."""
+    """Accepted baskets re-read from ``<city>.<retail_id>.validtxns`` topics.
+
+    Log positions are deduplicated when the messages carry them.
+    """
     cols = route_columns(F.col("topic"))
-    valid = messages.where(is_valid_topic(F.col("topic"))).dropDuplicates(POSITION)
+    valid = messages.where(is_valid_topic(F.col("topic")))
+    if all(c in messages.columns for c in POSITION):
+        valid = valid.dropDuplicates(POSITION)
     text = value_text(F.col("value"))
     decoded = valid.select(
-        *POSITION, "timestamp", cols["city"].alias("city"),
-        cols["retail_id"].alias("retail_id"),
+        "timestamp", cols["city"].alias("city"), cols["retail_id"].alias("retail_id"),
         F.from_json(text, schemas.BASKET_VALUE, JSON_OPTIONS).alias("v"))
     return decoded.where(F.col("v.txn_id").isNotNull()).select(
-        *POSITION, "timestamp", "city", "retail_id",
+        "timestamp", "city", "retail_id",
         F.col("v.txn_id").alias("txn_id"),
         F.try_to_timestamp(F.col("v.date")).alias("date"),
         F.col("v.client_id").alias("client_id"),
