@@ -105,8 +105,9 @@ def units_and_reorder_points(spark: SparkSession, root: str) -> DataFrame:
     does not stock it).
     """
     inputs = Inputs(spark, root)
-    velocity = kpis.sales_velocity(inputs.transactions)
     ws = Workspace(spark, new_run_folder(spark, "reorder-points"))
+    # One row per product: computed once, used for the update and the result.
+    velocity = ws.write("velocity", kpis.sales_velocity(inputs.transactions))
     updated = ws.write("warehouse_stock", warehouse.update_reorder_points(
         inputs.warehouse.select(*WAREHOUSE_COLUMNS), velocity))
     return velocity.join(updated.select("upc", "rop"), "upc", "left").select(

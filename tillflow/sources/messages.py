@@ -91,24 +91,32 @@ def _is_json_object(text: Column, corrupt: Column, parsed: Column) -> Column:
             .otherwise(reparsed))
 
 
-def decode_baskets(messages: DataFrame) -> DataFrame:
+def _parse_once(df: DataFrame, keep: list[str], text: Column, schema) -> DataFrame:
+    """Add ``raw`` (the text) and ``v`` (the decoded struct), parsing each value once.
+
+    The parse sits inside a generator, so a later filter on the decoded
+    fields cannot be pushed beneath it and re-evaluate the parse.
+    """
+    parsed = F.struct(text.alias("raw"), F.from_json(text, schema, JSON_OPTIONS).alias("v"))
+    return df.select(*keep, F.inline(F.array(parsed)))
+
+
+def decode_baskets(messages: DataFrame, dedupe_positions: bool = True) -> DataFrame:
     """Decode basket-topic values; ``reason`` is null for accepted ones.
 
-    Positions are deduplicated first (a row read twice counts once); the
-    result keeps one row per position with the decoded fields and a reason:
-    ``corrupt`` (not a JSON object) or ``incomplete`` (no non-empty string
-    ``txn_id`` or no ``shopping_list`` array).
+    With ``dedupe_positions`` a row read twice counts once (one row per log
+    position).  The result has the decoded fields and a reason: ``corrupt``
+    (not a JSON object) or ``incomplete`` (no non-empty string ``txn_id`` or
+    no ``shopping_list`` array).
     """
     cols = route_columns(F.col("topic"))
-    positions = (messages.where(is_basket_topic(F.col("topic")))
-                 .dropDuplicates(POSITION))
-    text = value_text(F.col("value"))
-    decoded = positions.select(
-        *POSITION, "timestamp",
-        cols["city"].alias("city"), cols["retail_id"].alias("retail_id"),
-        text.alias("raw"),
-        F.from_json(text, schemas.BASKET_VALUE, JSON_OPTIONS).alias("v"),
-    )
+    positions = messages.where(is_basket_topic(F.col("topic")))
+    if dedupe_positions:
+        positions = positions.dropDuplicates(POSITION)
+    routed = positions.select(*POSITION, "timestamp", "value",
+                              cols["city"].alias("city"), cols["retail_id"].alias("retail_id"))
+    decoded = _parse_once(routed, [*POSITION, "timestamp", "city", "retail_id"],
+                          value_text(F.col("value")), schemas.BASKET_VALUE)
     is_object = _is_json_object(F.col("raw"), F.col("v._corrupt_record"), F.col("v"))
     complete = (F.col("v.txn_id").isNotNull() & (F.col("v.txn_id") != "")
                 & F.col("v.shopping_list").isNotNull())
@@ -163,8 +171,13 @@ def first_copy_per_txn(decoded: DataFrame) -> DataFrame:
 
 
 def read_transactions(messages: DataFrame) -> DataFrame:
-    """The transaction table: one row per basket id, redeliveries removed."""
-    return first_copy_per_txn(read_messages(messages))
+    """The transaction table: one row per basket id, redeliveries removed.
+
+    A row read twice is an exact copy, so the first-copy aggregate already
+    collapses it; positions need no separate deduplication here.
+    """
+    decoded = decode_baskets(messages, dedupe_positions=False)
+    return first_copy_per_txn(decoded.where(F.col("reason").isNull()))
 
 
 def dedupe_redelivered_baskets(messages: DataFrame) -> DataFrame:
@@ -188,10 +201,8 @@ def read_deliveries(messages: DataFrame) -> DataFrame:
     counts, arriving at its timestamp.  The store is the value's retail_id.
     """
     receipts = messages.where(topic_parts(F.col("topic")).getItem(1) == "receiveorder")
-    text = value_text(F.col("value"))
-    decoded = receipts.select(
-        "topic", "partition", "offset", "timestamp",
-        F.from_json(text, schemas.ORDER_VALUE, JSON_OPTIONS).alias("v"))
+    decoded = _parse_once(receipts, ["topic", "partition", "offset", "timestamp"],
+                          value_text(F.col("value")), schemas.ORDER_VALUE)
     good = decoded.where(
         F.col("v").isNotNull() & F.col("v._corrupt_record").isNull()
         & F.col("v.order_id").isNotNull() & F.col("v.retail_id").isNotNull()
