@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillflow.operators.baskets import business_date, explode_baskets
+from tillflow.operators.baskets import business_date
 from tillflow.schemas import REVENUE
 
 
@@ -63,14 +63,16 @@ def product_groups(transactions: DataFrame, keys: tuple[str, ...] = ()) -> DataF
             .agg(F.sum("quantity").cast("bigint").alias("units")))
 
 
-BEST_ORDER = [F.col("units").desc(), F.col("upc").asc(), F.col("description").asc_nulls_first(),
-              F.col("price").asc_nulls_first()]
+def best_order() -> list:
+    """Most units first; ties by upc, then description and price, nulls first."""
+    return [F.col("units").desc(), F.col("upc").asc(), F.col("description").asc_nulls_first(),
+            F.col("price").asc_nulls_first()]
 
 
 def best_selling_product(transactions: DataFrame, k: int = 1) -> DataFrame:
     """The k product groups with most units sold."""
     groups = product_groups(transactions)
-    return _ranked(groups, BEST_ORDER, k).select("rank", "upc", "description", "price", "units")
+    return _ranked(groups, best_order(), k).select("rank", "upc", "description", "price", "units")
 
 
 def _with_revenue(groups: DataFrame) -> DataFrame:
@@ -78,14 +80,16 @@ def _with_revenue(groups: DataFrame) -> DataFrame:
         "revenue", F.round(F.col("price") * F.col("units"), 2).cast(REVENUE))
 
 
-REVENUE_ORDER = [F.col("revenue").desc(), F.col("upc").asc(),
-                 F.col("description").asc_nulls_first(), F.col("price").asc_nulls_first()]
+def revenue_order() -> list:
+    """Highest revenue first; ties by upc, then description and price."""
+    return [F.col("revenue").desc(), F.col("upc").asc(),
+            F.col("description").asc_nulls_first(), F.col("price").asc_nulls_first()]
 
 
 def top_revenue_product(transactions: DataFrame, k: int = 1) -> DataFrame:
     """The k product groups with the highest revenue, price times units."""
     groups = _with_revenue(product_groups(transactions))
-    return _ranked(groups, REVENUE_ORDER, k).select("rank", "upc", "description", "price", "revenue")
+    return _ranked(groups, revenue_order(), k).select("rank", "upc", "description", "price", "revenue")
 
 
 KPI_COLUMNS = ["top_client_id", "top_client_total", "best_seller_upc", "best_seller_units",
