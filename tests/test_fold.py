@@ -141,3 +141,22 @@ def test_fold_laws_and_partitioning(spark):
     other = fold.fold_stores(inputs.transactions.repartition(3), inputs.deliveries.repartition(5),
                              stock.repartition(2), partitions=3)
     assert sorted(fold.decisions(other).collect()) == sorted(fold.decisions(log).collect())
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_parallel_prefix_equals_ordered_pass(spark, folder):
+    root = data_dir(folder) if folder != "odd" else data_dir("sf0.01").replace("sf0.01", "odd")
+    inputs = Inputs(spark, root)
+    args = (inputs.transactions, inputs.deliveries, inputs.stock)
+    fast = fold.fold_stores(*args, parallel_prefix=True)
+    slow = fold.fold_stores(*args, parallel_prefix=False)
+    assert sorted(fast.collect()) == sorted(slow.collect())
+
+
+def test_fixture_on_parallel_prefix(spark):
+    txns, deliveries, stock = _events(spark)
+    fast = fold.fold_stores(txns, deliveries, stock, parallel_prefix=True)
+    slow = fold.fold_stores(txns, deliveries, stock, parallel_prefix=False)
+    assert sorted(fast.collect()) == sorted(slow.collect())
+    assert {r.txn_id for r in fold.decisions(fast).collect() if r.accepted} == {
+        "t1", "t3", "t4", "t7", "t8"}

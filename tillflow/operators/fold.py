@@ -27,6 +27,14 @@ Rules:
 The output is one tagged log: ``decision`` rows per basket, ``order`` rows per
 reorder raised, ``delivery`` rows per delivery and ``stock`` rows with each
 item's closing state.
+
+In atomic mode most of the work runs without the ordered pass.  Until the
+first line of a store whose stock would not cover it (its *conflict*), every
+structurally valid basket is accepted, so running balances per store *item*
+(window sums, a hot store spread over its items) give exact decisions, the
+reorders (at most one per item between deliveries) and the stock at that
+point.  Only each store's events from its conflict on go through the ordered
+pass, starting from that stock.
 """
 
 from __future__ import annotations
@@ -34,7 +42,7 @@ from __future__ import annotations
 from typing import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -183,9 +191,9 @@ def _apply_basket(store, txn_id, arrival, lines, items, atomic, out):
                 None, None))
 
 
-def fold_stores(transactions: DataFrame, deliveries: DataFrame, stock: DataFrame,
-                atomic: bool = True, partitions: int | None = None) -> DataFrame:
-    """Run the store fold; returns the tagged fold log (see module doc)."""
+def fold_sequential(transactions: DataFrame, deliveries: DataFrame, stock: DataFrame,
+                    atomic: bool = True, partitions: int | None = None) -> DataFrame:
+    """The fold with every store's events in one ordered pass; the tagged log."""
     events = fold_events(transactions, deliveries, stock)
     spark = events.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -218,3 +226,158 @@ def delivery_outcomes(log: DataFrame) -> DataFrame:
     return log.where(F.col("tag") == "delivery").select(
         F.col("event_id").alias("order_id"), "retail_id", "upc", "quantity", "arrival",
         F.col("accepted").alias("applied"))
+
+
+EVENT_KEY = ["arrival", "kind", "event_id"]
+
+# Session setting: a store with more baskets than this is folded with the
+# parallel prefix; below it one ordered pass per store is cheaper.
+PARALLEL_PREFIX_CONF = "tillflow.fold.parallelPrefixMinBaskets"
+PARALLEL_PREFIX_DEFAULT = 1_000_000
+
+
+def parallel_prefix_threshold(spark) -> int:
+    return int(spark.conf.get(PARALLEL_PREFIX_CONF, str(PARALLEL_PREFIX_DEFAULT)))
+
+
+def fold_stores(transactions: DataFrame, deliveries: DataFrame, stock: DataFrame,
+                atomic: bool = True, partitions: int | None = None,
+                parallel_prefix: bool | None = None) -> DataFrame:
+    """Run the store fold; returns the tagged fold log (see module doc).
+
+    ``parallel_prefix=None`` decides from the largest store's basket count
+    (one aggregate, one number read back) against the session threshold.
+    """
+    if atomic and parallel_prefix is None:
+        hottest = (transactions.groupBy("retail_id").count()
+                   .agg(F.max("count")).first()[0]) or 0
+        parallel_prefix = hottest > parallel_prefix_threshold(transactions.sparkSession)
+    if atomic and parallel_prefix:
+        return _fold_with_parallel_prefix(transactions, deliveries, stock, partitions)
+    return fold_sequential(transactions, deliveries, stock, atomic, partitions)
+
+
+def _fold_with_parallel_prefix(transactions: DataFrame, deliveries: DataFrame, stock: DataFrame,
+                               partitions: int | None) -> DataFrame:
+    stock = stock.dropDuplicates(STOCK_KEY)
+    items = stock.select(
+        "retail_id", "upc", F.col("stock_level").cast("bigint").alias("opening"),
+        F.col("reorder_quantity").cast("bigint").alias("reorder_quantity"),
+        F.col("rop").cast("double").alias("rop"),
+        F.col("in_restock").cast("boolean").alias("initial_flag"))
+    keys = stock.select("retail_id", "upc", F.lit(True).alias("stocked"))
+    stores = stock.select("retail_id").distinct().withColumn("store_known", F.lit(True))
+
+    # Structural checks that do not depend on stock levels.
+    lines = transactions.select(
+        "retail_id", "txn_id", "arrival",
+        F.posexplode("shopping_list").alias("line_no", "line")
+    ).select("retail_id", "txn_id", "arrival", "line_no", F.col("line.upc").alias("upc"),
+             F.col("line.quantity").alias("quantity")).join(keys, ["retail_id", "upc"], "left")
+    line_ok = F.coalesce(F.col("stocked"), F.lit(False)) & F.coalesce(F.col("quantity") >= 1,
+                                                                      F.lit(False))
+    per_basket = lines.groupBy("txn_id").agg(F.bool_and(line_ok).alias("lines_ok"))
+    baskets = (transactions.select("txn_id", "retail_id", "arrival", "shopping_list")
+               .join(per_basket, "txn_id", "left").join(stores, "retail_id", "left")
+               .withColumn("valid", F.coalesce(F.col("store_known"), F.lit(False))
+                           & F.coalesce(F.col("lines_ok"), F.lit(True))))
+    received = deliveries.join(keys, ["retail_id", "upc"], "left").withColumn(
+        "valid", F.coalesce(F.col("stocked"), F.lit(False))
+        & F.coalesce(F.col("quantity") > 0, F.lit(False)))
+
+    # Running balance per store item, as if every valid basket were accepted.
+    dec = lines.join(baskets.where("valid").select("txn_id"), "txn_id", "left_semi").select(
+        "retail_id", "upc", "arrival", F.lit(BASKET).alias("kind"),
+        F.col("txn_id").alias("event_id"), "line_no", (-F.col("quantity")).alias("delta"))
+    add = received.where("valid").select(
+        "retail_id", "upc", "arrival", F.lit(DELIVERY).alias("kind"),
+        F.col("order_id").alias("event_id"), F.lit(0).alias("line_no"),
+        F.col("quantity").alias("delta"))
+    events = dec.unionByName(add).join(items, ["retail_id", "upc"])
+    order = [*EVENT_KEY, "line_no"]
+    upto = Window.partitionBy("retail_id", "upc").orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    events = (events
+              .withColumn("balance", F.col("opening") + F.sum("delta").over(upto))
+              .withColumn("seg", F.sum((F.col("kind") == DELIVERY).cast("int")).over(upto))
+              .withColumn("crossed", (F.col("kind") == BASKET) & (F.col("balance") < F.col("rop"))))
+    in_seg = Window.partitionBy("retail_id", "upc", "seg").orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    start_flag = F.when(F.col("seg") == 0, F.col("initial_flag")).otherwise(F.lit(False))
+    events = (events.withColumn("n_crossed", F.sum(F.col("crossed").cast("int")).over(in_seg))
+              .withColumn("raise", F.col("crossed") & (F.col("n_crossed") == 1) & ~start_flag)
+              .withColumn("flag_after", start_flag | (F.col("n_crossed") >= 1))
+              .checkpoint(eager=True))
+
+    # Each store's first line its stock would not cover; from there on, order matters.
+    conflicts = (events.where((F.col("kind") == BASKET) & (F.col("balance") < 0))
+                 .groupBy("retail_id").agg(F.min(F.struct(*EVENT_KEY)).alias("conflict")))
+
+    def split(df: DataFrame, key) -> tuple[DataFrame, DataFrame]:
+        marked = df.join(conflicts, "retail_id", "left").withColumn(
+            "in_prefix", F.col("conflict").isNull() | (key < F.col("conflict")))
+        return (marked.where("in_prefix").drop("conflict", "in_prefix"),
+                marked.where(~F.col("in_prefix")).drop("conflict", "in_prefix"))
+
+    basket_key = F.struct("arrival", F.lit(BASKET).alias("kind"), F.col("txn_id").alias("event_id"))
+    delivery_key = F.struct("arrival", F.lit(DELIVERY).alias("kind"),
+                            F.col("order_id").alias("event_id"))
+    early_baskets, late_baskets = split(baskets, basket_key)
+    early_deliveries, late_deliveries = split(received, delivery_key)
+    early_events, _ = split(events, F.struct(*EVENT_KEY))
+
+    # Stock, flag and counters at the conflict (or at the end for stores without one).
+    last = F.struct(*order)
+    reached = early_events.groupBy("retail_id", "upc").agg(
+        F.max_by(F.struct("balance", "flag_after"), last).alias("s"),
+        F.sum(F.when(F.col("kind") == BASKET, -F.col("delta")).otherwise(0)).alias("sold"),
+        F.sum(F.when(F.col("kind") == DELIVERY, F.col("delta")).otherwise(0)).alias("received"),
+        F.sum(F.col("raise").cast("int")).alias("orders"))
+    state = items.join(reached, ["retail_id", "upc"], "left").select(
+        "retail_id", "upc", "reorder_quantity", "rop",
+        F.coalesce(F.col("s.balance"), F.col("opening")).alias("stock_level"),
+        F.coalesce(F.col("s.flag_after"), F.col("initial_flag")).alias("in_restock"),
+        F.coalesce("sold", F.lit(0)).cast("bigint").alias("sold"),
+        F.coalesce("received", F.lit(0)).cast("bigint").alias("received"),
+        F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders"))
+    settled = state.join(conflicts, "retail_id", "left_anti")
+    handed = state.join(conflicts.select("retail_id"), "retail_id", "left_semi")
+
+    tail = fold_sequential(late_baskets.select("txn_id", "retail_id", "arrival", "shopping_list"),
+                           late_deliveries.select("order_id", "retail_id", "upc", "quantity",
+                                                  "arrival"),
+                           handed, atomic=True, partitions=partitions)
+    tail_stock = tail.where(F.col("tag") == "stock").alias("t").join(
+        handed.select("retail_id", "upc", F.col("sold").alias("p_sold"),
+                      F.col("received").alias("p_received"), F.col("orders").alias("p_orders")),
+        ["retail_id", "upc"]).select(
+        "tag", "retail_id", "event_id", "arrival", "accepted", "upc", "quantity", "stock_level",
+        "in_restock", (F.col("sold") + F.col("p_sold")).alias("sold"),
+        (F.col("decremented") + F.col("p_sold")).alias("decremented"),
+        (F.col("received") + F.col("p_received")).alias("received"),
+        (F.col("orders") + F.col("p_orders")).alias("orders"))
+
+    null = {f.name: F.lit(None).cast(f.dataType) for f in FOLD_LOG.fields}
+
+    def tagged(df: DataFrame, tag: str, **cols) -> DataFrame:
+        values = {**null, "tag": F.lit(tag), **cols}
+        return df.select(*[values[f.name].alias(f.name) for f in FOLD_LOG.fields])
+
+    early = [
+        tagged(early_baskets, "decision", retail_id=F.col("retail_id"),
+               event_id=F.col("txn_id"), arrival=F.col("arrival"), accepted=F.col("valid")),
+        tagged(early_events.where("raise"), "order", retail_id=F.col("retail_id"),
+               event_id=F.col("event_id"), arrival=F.col("arrival"), upc=F.col("upc"),
+               quantity=F.col("reorder_quantity")),
+        tagged(early_deliveries, "delivery", retail_id=F.col("retail_id"),
+               event_id=F.col("order_id"), arrival=F.col("arrival"), accepted=F.col("valid"),
+               upc=F.col("upc"), quantity=F.col("quantity")),
+        tagged(settled, "stock", retail_id=F.col("retail_id"), upc=F.col("upc"),
+               stock_level=F.col("stock_level"), in_restock=F.col("in_restock"),
+               sold=F.col("sold"), decremented=F.col("sold"), received=F.col("received"),
+               orders=F.col("orders")),
+    ]
+    out = tail.where(F.col("tag") != "stock").unionByName(tail_stock)
+    for part in early:
+        out = out.unionByName(part)
+    return out

@@ -22,12 +22,23 @@ def run_fold(inputs: Inputs, ws: Workspace | None, atomic: bool = True) -> DataF
     all read from the same written table, so the fold runs once and a lost
     executor never reruns it from the raw log.
     """
-    log = fold.fold_stores(inputs.transactions, inputs.deliveries, inputs.stock, atomic=atomic)
+    log = fold.fold_stores(inputs.transactions, inputs.deliveries, inputs.stock, atomic=atomic,
+                           parallel_prefix=hot_store(inputs))
     if ws is None:
         return log
     return ws.write("fold_log", log)
 
 
+def hot_store(inputs: Inputs) -> bool:
+    """Whether the busiest store topic is above the parallel-prefix threshold.
+
+    Counts messages per basket topic, reading only the topic column.
+    """
+    per_topic = inputs.messages.select("topic").where(msg.is_basket_topic(F.col("topic")))
+    hottest = per_topic.groupBy("topic").count().agg(F.max("count")).first()[0] or 0
+    return hottest > fold.parallel_prefix_threshold(inputs.spark)
+
+
 def apply_sales(spark: SparkSession, root: str, atomic: bool = True) -> DataFrame:
     """Accept or reject each basket against its store's running stock."""
     return fold.decisions(run_fold(Inputs(spark, root), None, atomic))
