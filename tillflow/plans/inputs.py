@@ -52,6 +52,15 @@ class Inputs:
     def deliveries(self) -> DataFrame:
         return msg.read_deliveries(self.messages)
 
+    def keep_in(self, ws) -> None:
+        """Decode the log once: write transactions and deliveries to ``ws`` and
+        read them from there for the rest of the job."""
+        if "transactions" in self.__dict__ and getattr(self, "_kept", False):
+            return
+        self.__dict__["transactions"] = ws.write("transactions", self.transactions)
+        self.__dict__["deliveries"] = ws.write("deliveries", self.deliveries)
+        self._kept = True
+
 
 def first_key(df: DataFrame, cols: list[str]) -> DataFrame:
     """The row of ``df`` with the smallest ``cols`` (a one-row key frame)."""

@@ -22,6 +22,8 @@ def run_fold(inputs: Inputs, ws: Workspace | None, atomic: bool = True) -> DataF
     all read from the same written table, so the fold runs once and a lost
     executor never reruns it from the raw log.
     """
+    if ws is not None:
+        inputs.keep_in(ws)
     log = fold.fold_stores(inputs.transactions, inputs.deliveries, inputs.stock, atomic=atomic,
                            parallel_prefix=hot_store(inputs))
     if ws is None:

@@ -98,8 +98,13 @@ class StoreFoldStream:
             return
         batch_df = batch_df.persist()
         _write_batch(ws, "quarantine", batch_id, msg.quarantine_bad_messages(batch_df))
-        txns = _new_events(ws, "txn", msg.read_transactions(batch_df), "txn_id", batch_id)
-        deliveries = _new_events(ws, "order", msg.read_deliveries(batch_df), "order_id", batch_id)
+        # Decoded once per micro-batch and read back for every later step.
+        _write_batch(ws, "batch_txns", batch_id,
+                     _new_events(ws, "txn", msg.read_transactions(batch_df), "txn_id", batch_id))
+        _write_batch(ws, "batch_deliveries", batch_id,
+                     _new_events(ws, "order", msg.read_deliveries(batch_df), "order_id", batch_id))
+        txns = self.spark.read.parquet(_batch_path(ws, "batch_txns", batch_id))
+        deliveries = self.spark.read.parquet(_batch_path(ws, "batch_deliveries", batch_id))
         stock = _state_version(ws, "stock", batch_id)
         log_path = _batch_path(ws, "fold_log", batch_id)
         fold.fold_stores(txns, deliveries, stock, atomic=self.atomic).write.mode(
