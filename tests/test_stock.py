@@ -142,3 +142,15 @@ def test_seed_only_into_empty_table(spark, scratch):
                                   schemas.SHOPPER)
     assert [r.loyalty_card for r in tables.typed_customers(flags).collect()] == [
         True, False, True, None, None]
+
+
+def test_nested_item_update_matches_flat_update(spark):
+    stock = stock_df(spark, [("s1", "A", 0, 10, 5, False, 1), ("s1", "B", 3, 10, 5, True, 1),
+                             ("s2", "A", 7, 10, 5, False, 1)])
+    nested = prov.nest_inventories(stock)
+    changed = prov.update_nested_items(nested, lambda item: item["upc"] == "A", stock_level=5)
+    flat = sorted((r.retail_id, r.upc, r.stock_level)
+                  for r in prov.flatten_inventories(changed).collect())
+    want = sorted((r.retail_id, r.upc, r.stock_level)
+                  for r in tables.set_stock_level(stock, upc="A", quantity=5).collect())
+    assert flat == want

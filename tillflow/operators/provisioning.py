@@ -136,3 +136,19 @@ def nest_inventories(stock: DataFrame) -> DataFrame:
 def flatten_inventories(nested: DataFrame) -> DataFrame:
     return nested.select("retail_id", F.inline("inventory")).select(
         "retail_id", *PRODUCT_FIELDS, *POLICY_FIELDS)
+
+
+def update_nested_items(nested: DataFrame, match, **changes) -> DataFrame:
+    """Change the embedded items that pass ``match`` in every store's inventory.
+
+    ``match`` maps an item (a struct column) to a boolean column; ``changes``
+    maps field names to new values.  Items that do not match stay as they are.
+    """
+    def change(item):
+        updated = item
+        for field, value in changes.items():
+            updated = updated.withField(field, F.lit(value) if not isinstance(value, F.Column)
+                                        else value)
+        return F.when(F.coalesce(match(item), F.lit(False)), updated).otherwise(item)
+
+    return nested.withColumn("inventory", F.transform("inventory", change))

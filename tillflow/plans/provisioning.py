@@ -144,3 +144,16 @@ def seed_customers(spark: SparkSession, root: str) -> DataFrame:
 def list_customers(spark: SparkSession, root: str, n: int = 0) -> DataFrame:
     typed = tables.typed_customers(Inputs(spark, root).table("shoppers"))
     return tables.list_customers(typed, n)
+
+
+def update_items(spark: SparkSession, root: str, upc: str | None = None,
+                 quantity: int = 100) -> DataFrame:
+    """Set the stock of embedded items in the nested inventories (all, or one upc).
+
+    Stock is nested per store, the matching items are changed inside the
+    arrays with ``transform``, and the inventories are returned flat.
+    """
+    nested = prov.nest_inventories(Inputs(spark, root).stock)
+    match = (lambda item: F.lit(True)) if upc is None else (lambda item: item["upc"] == F.lit(upc))
+    updated = prov.update_nested_items(nested, match, stock_level=F.lit(quantity).cast("bigint"))
+    return prov.flatten_inventories(updated).select(*STOCK_VIEW)

@@ -133,3 +133,14 @@ def save_stats(spark: SparkSession, root: str, trial_number: str = "1",
               partition_by=["trial_number"])
     stats = ws.read_log("statistics", schemas.STATS)
     return stats.where(F.col("trial_number") == trial_number)
+
+
+def basket_file_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Export the transaction table as a JSON Lines basket file and read it back.
+
+    The file is written under a fresh folder of the shared checkpoint
+    location and read with the declared basket schema.
+    """
+    path = new_run_folder(spark, "basket-file") + "/baskets"
+    msg.write_basket_file(Inputs(spark, root).transactions, path)
+    return msg.read_basket_file(spark, path)

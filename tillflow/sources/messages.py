@@ -248,3 +248,22 @@ def decode_transactions_from_valid_topics(messages: DataFrame) -> DataFrame:
         F.col("v.client_id").alias("client_id"),
         F.col("v.total_cost").alias("total_cost"),
         F.col("v.shopping_list").alias("shopping_list"))
+
+
+def write_basket_file(transactions: DataFrame, path: str) -> None:
+    """Write baskets as JSON Lines (one basket per line, splittable on read)."""
+    (transactions.select("txn_id", "retail_id", "city", "arrival", "date", "client_id",
+                         "total_cost", "shopping_list")
+     .write.mode("overwrite").option("timestampFormat", JSON_OPTIONS["timestampFormat"])
+     .json(path))
+
+
+def read_basket_file(spark, path: str, multi_line: bool = False) -> DataFrame:
+    """Read baskets from JSON Lines, or from JSON arrays with ``multi_line``.
+
+    The schema is declared; nothing is inferred.
+    """
+    return (spark.read.schema(schemas.TRANSACTION)
+            .option("multiLine", multi_line)
+            .option("timestampFormat", JSON_OPTIONS["timestampFormat"])
+            .json(path))
