@@ -10,8 +10,8 @@ from __future__ import annotations
 # Basket messages decoded: one row per log position of a basket topic whose
 # value is a JSON object with a non-empty string txn_id and an array
 # shopping_list.  ``reason`` is null for accepted rows.
-_DECODED = """
-WITH pos AS (
+_DECODED_CTES = """
+pos AS (
   SELECT topic, "partition", "offset", timezone('UTC', "timestamp") AS "timestamp", value
   FROM market_messages
   QUALIFY row_number() OVER (PARTITION BY topic, "partition", "offset" ORDER BY "timestamp") = 1
@@ -53,6 +53,7 @@ WITH pos AS (
                        unnest(range(1, len(t.shopping_list) + 1)) AS pos) u
 )
 """
+_DECODED = "WITH " + _DECODED_CTES
 
 READ_MESSAGES = _DECODED + """
 SELECT topic, "partition", "offset", "timestamp", city, retail_id, txn_id, date, client_id,
@@ -432,3 +433,133 @@ SELECT id AS product_id, CAST(row_number() OVER (ORDER BY first) - 1 AS BIGINT)
        v.clean_description AS description, v.category, v.price, v.qty, v.price_per_kg
 FROM per_id
 """
+
+
+# The store fold stepped one event per store at a time.  A basket is accepted
+# when every line names a stocked item with quantity >= 1 and each item's total
+# demand in the basket is covered; an item whose stock ends below its reorder
+# point with no order open raises one order.  A delivery of a stocked item with
+# quantity > 0 adds stock and clears the open order.
+_FOLD = "WITH RECURSIVE " + _DECODED_CTES + """
+, d_raw AS (
+  SELECT "partition", "offset", timezone('UTC', "timestamp") AS "timestamp",
+         try(decode(value)) AS txt
+  FROM market_messages WHERE string_split(topic, '.')[2] = 'receiveorder'
+), d_good AS (
+  SELECT "timestamp", "partition", "offset", j->>'$.order_id' AS order_id,
+         j->>'$.retail_id' AS retail_id, j->>'$.upc' AS upc,
+         CAST(j->>'$.quantity' AS BIGINT) AS quantity
+  FROM (SELECT *, CASE WHEN txt IS NOT NULL AND json_valid(txt) THEN txt END AS j FROM d_raw)
+  WHERE json_type(j) = 'OBJECT' AND json_type(j, '$.order_id') = 'VARCHAR'
+    AND json_type(j, '$.retail_id') = 'VARCHAR' AND json_type(j, '$.upc') = 'VARCHAR'
+    AND json_type(j, '$.quantity') IN ('BIGINT', 'UBIGINT')
+), deliveries AS (
+  SELECT order_id, retail_id, upc, quantity, "timestamp" AS arrival FROM d_good
+  QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY "timestamp", "partition", "offset") = 1
+), stock AS (
+  SELECT DISTINCT retail_id, upc, description, category, price, qty, price_per_kg, stock_level,
+         reorder_quantity, rop, in_restock, lead_time
+  FROM stock_levels
+), init AS MATERIALIZED (
+  SELECT retail_id, map_from_entries(list(struct_pack(
+           k := upc, v := struct_pack(stock := stock_level, rop := rop, q := reorder_quantity,
+                                      flag := in_restock)))) AS items
+  FROM stock GROUP BY retail_id
+), basket_checks AS (
+  SELECT l.txn_id,
+         bool_and(coalesce(l.quantity >= 1, false) AND s.upc IS NOT NULL) AS lines_ok
+  FROM lines l LEFT JOIN stock s ON s.retail_id = l.retail_id AND s.upc = l.upc
+  GROUP BY l.txn_id
+), demand AS (
+  SELECT txn_id, list(struct_pack(upc := upc, qty := qty)) AS dem
+  FROM (SELECT txn_id, upc, CAST(sum(quantity) AS BIGINT) AS qty FROM lines GROUP BY txn_id, upc)
+  GROUP BY txn_id
+), events AS MATERIALIZED (
+  SELECT retail_id, row_number() OVER (PARTITION BY retail_id ORDER BY arrival, kind, id) AS seq,
+         kind, id, arrival, valid, dem, upc, quantity
+  FROM (
+    SELECT t.retail_id, t.arrival, 2 AS kind, t.txn_id AS id,
+           coalesce(c.lines_ok, true) AS valid, coalesce(d.dem, []) AS dem,
+           NULL::VARCHAR AS upc, NULL::BIGINT AS quantity
+    FROM transactions t LEFT JOIN basket_checks c USING (txn_id) LEFT JOIN demand d USING (txn_id)
+    WHERE t.retail_id IN (SELECT retail_id FROM init)
+    UNION ALL
+    SELECT d.retail_id, d.arrival, 1, d.order_id,
+           coalesce(d.quantity > 0, false) AND s.upc IS NOT NULL, [], d.upc, d.quantity
+    FROM deliveries d LEFT JOIN stock s USING (retail_id, upc)
+    WHERE d.retail_id IN (SELECT retail_id FROM init)
+  )
+), fold(retail_id, seq, kind, id, arrival, items, accepted, raised) AS (
+  SELECT retail_id, 0::BIGINT, 0, NULL::VARCHAR, NULL::TIMESTAMP, items, NULL::BOOLEAN,
+         []::VARCHAR[]
+  FROM init
+  UNION ALL
+  SELECT r.retail_id, r.seq, r.kind, r.id, r.arrival,
+    CASE
+      WHEN r.kind = 1 AND r.valid THEN map_concat(r.old, map([r.d_upc], [struct_pack(
+        stock := r.old[r.d_upc].stock + r.d_qty, rop := r.old[r.d_upc].rop,
+        q := r.old[r.d_upc].q, flag := false)]))
+      WHEN r.ok THEN map_concat(r.old, map_from_entries(list_transform(r.dem, lambda d: struct_pack(
+        k := d.upc, v := struct_pack(
+          stock := r.old[d.upc].stock - d.qty, rop := r.old[d.upc].rop, q := r.old[d.upc].q,
+          flag := r.old[d.upc].flag OR r.old[d.upc].stock - d.qty < r.old[d.upc].rop)))))
+      ELSE r.old
+    END,
+    CASE WHEN r.kind = 1 THEN r.valid ELSE r.ok END,
+    CASE WHEN r.ok THEN list_transform(list_filter(r.dem, lambda d:
+        NOT r.old[d.upc].flag AND r.old[d.upc].stock - d.qty < r.old[d.upc].rop),
+      lambda d: d.upc)
+    ELSE []::VARCHAR[] END
+  FROM (
+    SELECT f.retail_id, e.seq, e.kind, e.id, e.arrival, f.items AS old, e.dem, e.valid,
+      e.upc AS d_upc, e.quantity AS d_qty,
+      e.kind = 2 AND e.valid
+        AND coalesce(list_bool_and(list_transform(e.dem, lambda d: f.items[d.upc].stock >= d.qty)),
+                     true) AS ok
+    FROM fold f JOIN events e ON e.retail_id = f.retail_id AND e.seq = f.seq + 1
+  ) r
+), decisions AS (
+  SELECT id AS txn_id, retail_id, arrival, accepted FROM fold WHERE kind = 2
+  UNION ALL
+  SELECT txn_id, retail_id, arrival, false FROM transactions
+  WHERE retail_id NOT IN (SELECT retail_id FROM init)
+), closing AS (
+  SELECT retail_id, u.it.key AS upc, u.it.value.stock AS stock_level,
+         u.it.value.flag AS in_restock
+  FROM (SELECT * FROM fold QUALIFY row_number() OVER (PARTITION BY retail_id ORDER BY seq DESC) = 1) f,
+       LATERAL (SELECT unnest(map_entries(f.items)) AS it) u
+)
+"""
+
+BASKET_DECISIONS = _FOLD + "SELECT txn_id, retail_id, arrival, accepted FROM decisions"
+
+ACCEPTED_BASKETS = _FOLD + """
+SELECT t.txn_id, t.retail_id, t.city, t.arrival, t.date, t.client_id, t.total_cost, t.shopping_list
+FROM transactions t JOIN decisions d USING (txn_id) WHERE d.accepted
+"""
+
+CLOSING_STOCK = _FOLD + """
+SELECT s.retail_id, s.upc, c.stock_level, s.reorder_quantity, s.rop, c.in_restock, s.lead_time
+FROM stock s JOIN closing c USING (retail_id, upc)
+"""
+
+STOCK_BALANCE = _FOLD + """
+, sold AS (
+  SELECT l.retail_id, l.upc, sum(l.quantity) AS sold
+  FROM lines l JOIN decisions d USING (txn_id) WHERE d.accepted GROUP BY 1, 2
+), received AS (
+  SELECT retail_id, e.upc, sum(e.quantity) AS received
+  FROM fold f JOIN events e USING (retail_id, seq) WHERE f.kind = 1 AND f.accepted GROUP BY 1, 2
+), ordered AS (
+  SELECT retail_id, u.upc, count(*) AS orders
+  FROM fold, LATERAL (SELECT unnest(raised) AS upc) u GROUP BY 1, 2
+)
+SELECT s.retail_id, s.upc, s.stock_level AS opening,
+       CAST(coalesce(so.sold, 0) AS BIGINT) AS sold,
+       CAST(coalesce(r.received, 0) AS BIGINT) AS received,
+       c.stock_level AS closing, CAST(coalesce(o.orders, 0) AS BIGINT) AS orders
+FROM stock s JOIN closing c USING (retail_id, upc)
+LEFT JOIN sold so USING (retail_id, upc)
+LEFT JOIN received r USING (retail_id, upc)
+LEFT JOIN ordered o USING (retail_id, upc)
+"""
