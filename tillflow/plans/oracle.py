@@ -563,3 +563,172 @@ LEFT JOIN sold so USING (retail_id, upc)
 LEFT JOIN received r USING (retail_id, upc)
 LEFT JOIN ordered o USING (retail_id, upc)
 """
+
+
+def _uuid_sql(namespace: str, *keys: str) -> str:
+    """DuckDB form of the package's repeatable ids: an md5 of the keys, UUID-shaped."""
+    digest = f"md5(concat_ws(chr(1), '{namespace}', {', '.join(keys)}))"
+    parts = [(1, 8), (9, 4), (13, 4), (17, 4), (21, 12)]
+    return " || '-' || ".join(f"substr({digest}, {a}, {n})" for a, n in parts)
+
+
+_RAISED = """
+, raised AS (
+  SELECT f.retail_id, u.upc, f.id AS txn_id, f.arrival, s.reorder_quantity AS quantity
+  FROM fold f, LATERAL (SELECT unnest(f.raised) AS upc) u
+  JOIN stock s ON s.retail_id = f.retail_id AND s.upc = u.upc
+)
+"""
+
+REORDER_REQUESTS = _FOLD + _RAISED + f"""
+SELECT {_uuid_sql('reorder', 'retail_id', 'upc', 'txn_id')} AS order_id,
+       retail_id, upc, quantity, txn_id, arrival
+FROM raised
+"""
+
+ORDER_FLOW = _FOLD + _RAISED + f"""
+SELECT {_uuid_sql('reorder', 'retail_id', 'upc', 'txn_id')} AS order_id, retail_id, upc, quantity,
+       quantity > 0 AND upc IN (SELECT upc FROM warehouse_stock) AS reserved,
+       CASE WHEN quantity > 0 AND upc IN (SELECT upc FROM warehouse_stock)
+            THEN retail_id || '.receiveorder' END AS topic
+FROM raised
+"""
+
+ARCHIVED_SALES = _FOLD + """
+SELECT CAST(coalesce(t.date, t.arrival) AS DATE) AS business_date, t.txn_id, t.retail_id,
+       t.arrival, t.date, t.client_id, t.total_cost, t.shopping_list
+FROM transactions t JOIN decisions d USING (txn_id) WHERE d.accepted
+"""
+
+VALID_SALES_VELOCITY = _FOLD + """
+SELECT l.upc, CAST(sum(l.quantity) AS BIGINT) AS velocity
+FROM lines l JOIN decisions d USING (txn_id)
+WHERE d.accepted AND l.upc IS NOT NULL GROUP BY l.upc
+"""
+
+_DAY_INDICATORS = """
+, sales AS (
+  SELECT t.*, CAST(coalesce(t.date, t.arrival) AS DATE) AS business_date
+  FROM transactions t JOIN decisions d USING (txn_id) WHERE d.accepted
+), sale_lines AS (
+  SELECT s.business_date, u.line.upc AS upc, u.line.description AS description,
+         u.line.price AS price, u.line.quantity AS quantity
+  FROM sales s, LATERAL (SELECT unnest(s.shopping_list) AS line) u
+), clients AS (
+  SELECT business_date, client_id, max(total_cost) AS max_total FROM sales
+  WHERE client_id IS NOT NULL AND total_cost IS NOT NULL GROUP BY 1, 2
+), top_client AS (
+  SELECT * FROM clients
+  QUALIFY row_number() OVER (PARTITION BY business_date ORDER BY max_total DESC, client_id) = 1
+), groups AS (
+  SELECT business_date, upc, description, price, CAST(sum(quantity) AS BIGINT) AS units
+  FROM sale_lines WHERE upc IS NOT NULL GROUP BY 1, 2, 3, 4
+), best AS (
+  SELECT * FROM groups QUALIFY row_number() OVER (PARTITION BY business_date
+    ORDER BY units DESC, upc, description NULLS FIRST, price NULLS FIRST) = 1
+), revenue AS (
+  SELECT *, CAST(round(price * units, 2) AS DECIMAL(22,2)) AS revenue FROM groups
+  WHERE price IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY business_date
+    ORDER BY round(price * units, 2) DESC, upc, description NULLS FIRST, price) = 1
+)
+"""
+
+CLOSED_DAYS = _FOLD + _DAY_INDICATORS + """
+SELECT s.business_date, CAST(s.business_date AS TIMESTAMP) + INTERVAL '23:59:59' AS run_at,
+       c.client_id AS top_client_id, c.max_total AS top_client_total,
+       b.upc AS best_seller_upc, b.units AS best_seller_units,
+       r.upc AS top_revenue_upc, r.revenue AS top_revenue
+FROM (SELECT DISTINCT business_date FROM sales) s
+LEFT JOIN top_client c USING (business_date)
+LEFT JOIN best b USING (business_date)
+LEFT JOIN revenue r USING (business_date)
+"""
+
+SAVED_STATISTICS = _DECODED + """
+, clients AS (
+  SELECT client_id, max(total_cost) AS max_total FROM transactions
+  WHERE client_id IS NOT NULL AND total_cost IS NOT NULL GROUP BY 1
+), groups AS (
+  SELECT upc, description, price, CAST(sum(quantity) AS BIGINT) AS units
+  FROM lines WHERE upc IS NOT NULL GROUP BY 1, 2, 3
+), c AS (SELECT * FROM clients ORDER BY max_total DESC, client_id LIMIT 1
+), b AS (SELECT * FROM groups
+  ORDER BY units DESC, upc, description NULLS FIRST, price NULLS FIRST LIMIT 1
+), r AS (SELECT upc, CAST(round(price * units, 2) AS DECIMAL(22,2)) AS revenue FROM groups
+  WHERE price IS NOT NULL
+  ORDER BY round(price * units, 2) DESC, upc, description NULLS FIRST, price LIMIT 1
+)
+SELECT TIMESTAMP '2026-12-08 23:59:59' AS run_at, '1' AS trial_number,
+       (SELECT client_id FROM c) AS top_client_id, (SELECT max_total FROM c) AS top_client_total,
+       (SELECT upc FROM b) AS best_seller_upc, (SELECT units FROM b) AS best_seller_units,
+       (SELECT upc FROM r) AS top_revenue_upc, (SELECT revenue FROM r) AS top_revenue
+"""
+
+UNPROCESSED_SALES = _DECODED + """
+SELECT txn_id, retail_id, arrival, date, client_id, total_cost, shopping_list FROM transactions
+"""
+
+FIRST_STOCK_ITEM = """
+WITH stock AS (SELECT DISTINCT * EXCLUDE (updated_at) FROM stock_levels),
+first AS (SELECT retail_id, upc FROM stock ORDER BY retail_id, upc LIMIT 1)
+SELECT s.retail_id, s.upc, s.description, s.stock_level, s.reorder_quantity, s.rop, s.in_restock,
+       s.lead_time
+FROM stock s JOIN first USING (retail_id, upc)
+"""
+
+FIRST_STORE_STOCK = """
+SELECT DISTINCT retail_id, upc, stock_level FROM stock_levels
+WHERE retail_id = (SELECT min(retail_id) FROM stock_levels)
+"""
+
+STORES_BY_CITY = """
+SELECT city, list(struct_pack(retail_id := retail_id, name := name, address := address,
+                              phone := phone) ORDER BY retail_id) AS retails
+FROM stores GROUP BY city
+"""
+
+_EDGE = "'^[ \\t\\n\\r\\f\\v]+|[ \\t\\n\\r\\f\\v]+$'"
+
+_STORE_BLOCKS = f"""
+WITH named AS (
+  SELECT lower(regexp_extract(path, '^negozi-(.*)\\.htm$', 1)) AS city, page_id, fetched_at, html
+  FROM store_pages
+), latest AS (
+  SELECT city, arg_max(html, (fetched_at, page_id)) AS html FROM named WHERE city <> ''
+  GROUP BY city
+), blocks AS (
+  SELECT city, unnest(string_split(html, '<strong>')[2:]) AS block FROM latest
+), parsed AS (
+  SELECT city,
+    regexp_replace(split_part(block, '</strong>', 1), {_EDGE}, '', 'g') AS name,
+    regexp_replace(regexp_extract(regexp_extract(block, '<a\\b[^\\n]*\\n([^\\n]*)', 1),
+                                  '^(.*?)(<br\\s*/?>|$)', 1), {_EDGE}, '', 'g') AS address,
+    regexp_replace(regexp_extract(block, 'Telefono:([^\\n]*\\d)', 1), {_EDGE}, '', 'g') AS phone
+  FROM blocks
+), store_rows AS (
+  SELECT DISTINCT city, name, nullif(address, '') AS address, nullif(phone, '') AS phone
+  FROM parsed
+), linked AS (
+  SELECT DISTINCT lower(slug) AS city FROM (
+    SELECT unnest(regexp_extract_all(html, 'href\\s*=\\s*["'']negozi-([^"''/]*)\\.htm["'']', 1))
+      AS slug
+    FROM store_pages WHERE path = 'index.htm') WHERE slug <> ''
+), new_stores AS (
+  SELECT {_uuid_sql('store', 'city', 'name', 'address', 'phone')} AS retail_id,
+         city, name, address, phone
+  FROM store_rows
+  WHERE lower(city) IN (SELECT city FROM linked)
+    AND lower(city) NOT IN (SELECT lower(city) FROM stores)
+)
+"""
+
+STORE_BLOCKS = _STORE_BLOCKS + "SELECT city, name, address, phone FROM store_rows"
+
+NEW_STORES = _STORE_BLOCKS + "SELECT retail_id, city, name, address, phone FROM new_stores"
+
+STORE_DIRECTORY = _STORE_BLOCKS + """
+SELECT retail_id, city, name, address, phone FROM stores
+UNION ALL
+SELECT retail_id, city, name, address, phone FROM new_stores
+"""
