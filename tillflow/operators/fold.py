@@ -42,11 +42,12 @@ from __future__ import annotations
 from typing import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillflow.functions.columns import stable_uuid
+from tillflow.operators.scans import chunked_running
 
 OPENING, DELIVERY, BASKET = 0, 1, 2
 
@@ -240,6 +241,15 @@ def parallel_prefix_threshold(spark) -> int:
     return int(spark.conf.get(PARALLEL_PREFIX_CONF, str(PARALLEL_PREFIX_DEFAULT)))
 
 
+# Session setting: the time unit that cuts one item's events into chunks for
+# the running balances (``date_trunc`` units: hour, day, ...).
+SCAN_CHUNK_CONF = "tillflow.fold.scanChunk"
+
+
+def scan_chunk(spark) -> str:
+    return spark.conf.get(SCAN_CHUNK_CONF, "hour")
+
+
 def fold_stores(transactions: DataFrame, deliveries: DataFrame, stock: DataFrame,
                 atomic: bool = True, partitions: int | None = None,
                 parallel_prefix: bool | None = None) -> DataFrame:
@@ -295,18 +305,30 @@ def _fold_with_parallel_prefix(transactions: DataFrame, deliveries: DataFrame, s
         F.col("quantity").alias("delta"))
     events = dec.unionByName(add).join(items, ["retail_id", "upc"])
     order = [*EVENT_KEY, "line_no"]
-    upto = Window.partitionBy("retail_id", "upc").orderBy(*order).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
+    key = F.struct(*order)
+    item = ["retail_id", "upc"]
+    chunk = F.date_trunc(scan_chunk(transactions.sparkSession), "arrival")
+    # Balance after each event, and the key of the last delivery so far.
+    events = chunked_running(events, item, order, chunk, {
+        "net": ("sum", F.col("delta"), True),
+        "last_delivery": ("max", F.when(F.col("kind") == DELIVERY, key), True),
+    }).withColumn("balance", F.col("opening") + F.col("net"))
+    # A decrement that leaves stock below the reorder point crosses it.  An
+    # order is raised at the first crossing after the last delivery (or from
+    # the start, unless an order was already open); it stays open until the
+    # next delivery.
+    crossed = (F.col("kind") == BASKET) & (F.col("balance") < F.col("rop"))
+    events = chunked_running(events.withColumn("crossed", crossed), item, order, chunk, {
+        "crossed_before": ("max", F.when(F.col("crossed"), key), False),
+        "crossed_upto": ("max", F.when(F.col("crossed"), key), True),
+    })
+    ld, before, upto = F.col("last_delivery"), F.col("crossed_before"), F.col("crossed_upto")
+    start_flag = F.when(ld.isNull(), F.col("initial_flag")).otherwise(F.lit(False))
+    first_in_segment = before.isNull() | (ld.isNotNull() & (before < ld))
+    open_in_segment = upto.isNotNull() & (ld.isNull() | (upto > ld))
     events = (events
-              .withColumn("balance", F.col("opening") + F.sum("delta").over(upto))
-              .withColumn("seg", F.sum((F.col("kind") == DELIVERY).cast("int")).over(upto))
-              .withColumn("crossed", (F.col("kind") == BASKET) & (F.col("balance") < F.col("rop"))))
-    in_seg = Window.partitionBy("retail_id", "upc", "seg").orderBy(*order).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    start_flag = F.when(F.col("seg") == 0, F.col("initial_flag")).otherwise(F.lit(False))
-    events = (events.withColumn("n_crossed", F.sum(F.col("crossed").cast("int")).over(in_seg))
-              .withColumn("raise", F.col("crossed") & (F.col("n_crossed") == 1) & ~start_flag)
-              .withColumn("flag_after", start_flag | (F.col("n_crossed") >= 1))
+              .withColumn("raise", F.col("crossed") & first_in_segment & ~start_flag)
+              .withColumn("flag_after", start_flag | open_in_segment)
               .checkpoint(eager=True))
 
     # Each store's first line its stock would not cover; from there on, order matters.
