@@ -160,3 +160,53 @@ def test_fixture_on_parallel_prefix(spark):
     assert sorted(fast.collect()) == sorted(slow.collect())
     assert {r.txn_id for r in fold.decisions(fast).collect() if r.accepted} == {
         "t1", "t3", "t4", "t7", "t8"}
+
+
+def _random_stores(spark, stores=300, seed=11):
+    """Made-up stores with adversarial event mixes, one scenario per store."""
+    import datetime as dt
+    import random
+
+    rng = random.Random(seed)
+    stock_rows, txns, deliveries = [], [], []
+    t0 = dt.datetime(2026, 12, 1)
+    for s in range(stores):
+        rid = f"r{s:03d}"
+        upcs = [f"u{i}" for i in range(rng.randint(1, 4))]
+        for u in upcs:
+            level = rng.choice([0, 1, 2, 5, 10, 30])
+            q = rng.choice([2, 5, 10])
+            stock_rows.append((rid, u, level, q, q / 2, rng.random() < 0.2, 1))
+        for e in range(rng.randint(0, 25)):
+            at = t0 + dt.timedelta(minutes=rng.randint(0, 30))
+            if rng.random() < 0.2:
+                deliveries.append({"order_id": f"o{s}-{e}", "retail_id": rid,
+                                   "upc": rng.choice(upcs + ["zz"]),
+                                   "quantity": rng.choice([0, 1, 3, 8, -1, None]), "arrival": at})
+            else:
+                lines = [{"upc": rng.choice(upcs + (["zz"] if rng.random() < 0.05 else [])),
+                          "description": None, "price": None,
+                          "quantity": rng.choice([1, 1, 2, 3, 5, 0, -1, None]
+                                                 if rng.random() < 0.1 else [1, 1, 2, 3])}
+                         for _ in range(rng.randint(0, 4))]
+                txns.append({"txn_id": f"t{s}-{e}", "retail_id": rid, "city": "c", "arrival": at,
+                             "date": None, "client_id": None, "total_cost": None,
+                             "shopping_list": lines})
+    from tillflow import schemas
+    t_df = spark.createDataFrame(txns, schemas.TRANSACTION)
+    d_df = spark.createDataFrame(deliveries, "order_id string, retail_id string, upc string, "
+                                 "quantity bigint, arrival timestamp")
+    return t_df, d_df, stock_df(spark, stock_rows), txns, deliveries, stock_rows
+
+
+def test_random_stores_both_paths_match_replay(spark):
+    t_df, d_df, s_df, txns, deliveries, stock_rows = _random_stores(spark)
+    stock = [{"retail_id": r, "upc": u, "stock_level": lv, "reorder_quantity": q, "rop": rop,
+              "in_restock": f} for r, u, lv, q, rop, f, _ in stock_rows]
+    want_dec, want_orders, want_closing = replay(txns, deliveries, stock)
+    for parallel in (True, False):
+        log = fold.fold_stores(t_df, d_df, s_df, parallel_prefix=parallel).cache()
+        assert {r.txn_id: r.accepted for r in fold.decisions(log).collect()} == want_dec
+        assert sorted((r.retail_id, r.upc, r.txn_id) for r in fold.orders(log).collect()) == want_orders
+        assert {(r.retail_id, r.upc): r.stock_level
+                for r in fold.closing_stock(log).collect()} == want_closing
