@@ -403,3 +403,27 @@ def _fold_with_parallel_prefix(transactions: DataFrame, deliveries: DataFrame, s
     for part in early:
         out = out.unionByName(part)
     return out
+
+
+def rejection_reasons(transactions: DataFrame, stock: DataFrame, log: DataFrame) -> DataFrame:
+    """Why each rejected basket was rejected.
+
+    ``unknown_store`` (the store has no stock rows), else ``unknown_item`` (a
+    line names an item the store does not stock), else ``bad_quantity`` (a
+    line's quantity is missing or below 1), else ``insufficient_stock`` (the
+    stock at that moment did not cover a line).
+    """
+    keys = stock.select("retail_id", "upc").distinct().withColumn("stocked", F.lit(True))
+    stores = stock.select("retail_id").distinct().withColumn("known", F.lit(True))
+    lines = transactions.select("txn_id", "retail_id", F.explode("shopping_list").alias("l")).select(
+        "txn_id", "retail_id", F.col("l.upc").alias("upc"), F.col("l.quantity").alias("quantity"))
+    checks = lines.join(keys, ["retail_id", "upc"], "left").groupBy("txn_id").agg(
+        F.bool_or(F.col("stocked").isNull()).alias("unknown_item"),
+        F.bool_or(F.coalesce(F.col("quantity") < 1, F.lit(True))).alias("bad_quantity"))
+    rejected = decisions(log).where(~F.col("accepted"))
+    joined = (rejected.join(stores, "retail_id", "left").join(checks, "txn_id", "left"))
+    reason = (F.when(F.col("known").isNull(), F.lit("unknown_store"))
+              .when(F.coalesce(F.col("unknown_item"), F.lit(False)), F.lit("unknown_item"))
+              .when(F.coalesce(F.col("bad_quantity"), F.lit(False)), F.lit("bad_quantity"))
+              .otherwise(F.lit("insufficient_stock")))
+    return joined.select("txn_id", "retail_id", "arrival", reason.alias("reason"))

@@ -732,3 +732,19 @@ SELECT retail_id, city, name, address, phone FROM stores
 UNION ALL
 SELECT retail_id, city, name, address, phone FROM new_stores
 """
+
+REJECTION_REASONS = _FOLD + """
+, line_checks AS (
+  SELECT l.txn_id, bool_or(s.upc IS NULL) AS unknown_item,
+         bool_or(coalesce(l.quantity < 1, true)) AS bad_quantity
+  FROM lines l LEFT JOIN stock s ON s.retail_id = l.retail_id AND s.upc = l.upc
+  GROUP BY l.txn_id
+)
+SELECT d.txn_id, d.retail_id, d.arrival,
+  CASE WHEN d.retail_id NOT IN (SELECT retail_id FROM stock) THEN 'unknown_store'
+       WHEN coalesce(c.unknown_item, false) THEN 'unknown_item'
+       WHEN coalesce(c.bad_quantity, false) THEN 'bad_quantity'
+       ELSE 'insufficient_stock' END AS reason
+FROM decisions d LEFT JOIN line_checks c USING (txn_id)
+WHERE NOT d.accepted
+"""

@@ -59,15 +59,16 @@ def accepted_transactions(inputs: Inputs, log: DataFrame) -> DataFrame:
 def valid_sales(spark: SparkSession, root: str) -> DataFrame:
     """Accepted baskets, unchanged; published to their valid-sales topics.
 
-    Rejected baskets go to their own table with the decision.
+    Rejected baskets go to their own table with the reason.
     """
     inputs = Inputs(spark, root)
     ws = Workspace(spark, new_run_folder(spark, "valid-sales"))
     log = run_fold(inputs, ws)
     valid = accepted_transactions(inputs, log)
     publish_valid_sales(ws, valid)
-    rejected = fold.decisions(log).where(~F.col("accepted")).select("txn_id")
-    ws.append("rejected_sales", inputs.transactions.join(rejected, "txn_id", "left_semi"))
+    reasons = fold.rejection_reasons(inputs.transactions, inputs.stock, log).select(
+        "txn_id", "reason")
+    ws.append("rejected_sales", inputs.transactions.join(reasons, "txn_id"))
     return valid
 
 
@@ -88,6 +89,14 @@ def publish_valid_sales(ws: Workspace, valid: DataFrame) -> None:
     ws.append("messages", valid_sales_messages(valid), partition_by=["topic"])
 
 
+def rejected_baskets(spark: SparkSession, root: str) -> DataFrame:
+    """Every rejected basket with the reason it was rejected."""
+    inputs = Inputs(spark, root)
+    ws = Workspace(spark, new_run_folder(spark, "rejections"))
+    log = run_fold(inputs, ws)
+    return fold.rejection_reasons(inputs.transactions, inputs.stock, log)
+
+
 def apply_restocks(spark: SparkSession, root: str) -> DataFrame:
     """Store stock after every delivery and no sales.
 

@@ -100,14 +100,29 @@ class Workspace:
         return sorted(found)
 
     def has(self, name: str) -> bool:
-        return bool(self.versions(name))
+        return self.latest_version(name) is not None
+
+    def has_version(self, name: str, version: int) -> bool:
+        return path_exists(self.spark, f"{self.path(name)}/snapshot={version}/_SUCCESS")
+
+    def latest_version(self, name: str, at_most: int | None = None) -> int | None:
+        """The newest complete version (optionally not above ``at_most``).
+
+        One listing, then completeness checks from the newest down, so the
+        cost does not grow with the number of versions kept.
+        """
+        found = sorted((int(c.split("=", 1)[1]) for c in list_children(self.spark, self.path(name))
+                        if c.startswith("snapshot=")), reverse=True)
+        for n in found:
+            if (at_most is None or n <= at_most) and self.has_version(name, n):
+                return n
+        return None
 
     def snapshot_path(self, name: str, version: int | None = None) -> str:
-        versions = self.versions(name)
         if version is None:
-            if not versions:
+            version = self.latest_version(name)
+            if version is None:
                 raise FileNotFoundError(f"no snapshot of {name!r} in {self.root}")
-            version = versions[-1]
         return f"{self.path(name)}/snapshot={version}"
 
     def read(self, name: str, schema: T.StructType | None = None,
@@ -121,9 +136,9 @@ class Workspace:
 
     def write(self, name: str, df: DataFrame, version: int | None = None) -> DataFrame:
         """Write ``df`` as the next snapshot and return it read back."""
-        versions = self.versions(name)
         if version is None:
-            version = (versions[-1] + 1) if versions else 0
+            latest = self.latest_version(name)
+            version = 0 if latest is None else latest + 1
         target = f"{self.path(name)}/snapshot={version}"
         df.write.mode("overwrite").parquet(target)
         return self.spark.read.parquet(target)

@@ -73,8 +73,7 @@ def _write_batch(ws: Workspace, name: str, batch: int, df: DataFrame) -> None:
 
 def _state_version(ws: Workspace, name: str, batch: int) -> DataFrame:
     """State before ``batch``: the latest snapshot at or below its version."""
-    versions = [v for v in ws.versions(name) if v <= batch]
-    return ws.read(name, version=max(versions))
+    return ws.read(name, version=ws.latest_version(name, at_most=batch))
 
 
 def _new_events(ws: Workspace, name: str, events: DataFrame, key: str, batch: int) -> DataFrame:
@@ -94,7 +93,7 @@ class StoreFoldStream:
 
     def process(self, batch_df: DataFrame, batch_id: int) -> None:
         ws = self.ws
-        if batch_id + 1 in ws.versions("stock"):
+        if ws.has_version("stock", batch_id + 1):
             return
         batch_df = batch_df.persist()
         _write_batch(ws, "quarantine", batch_id, msg.quarantine_bad_messages(batch_df))
@@ -153,7 +152,7 @@ class RestockStream:
 
     def process(self, batch_df: DataFrame, batch_id: int) -> None:
         ws = self.ws
-        if batch_id + 1 in ws.versions("receipt_stock"):
+        if ws.has_version("receipt_stock", batch_id + 1):
             return
         deliveries = _new_events(ws, "receipt", msg.read_deliveries(batch_df), "order_id", batch_id)
         stock = _state_version(ws, "receipt_stock", batch_id)
