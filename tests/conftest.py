@@ -15,9 +15,9 @@ from tillflow import schemas
 REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 
 
-def data_dir(scale: str) -> str:
-    base = os.environ["TEST_DATA_DIR"]
-    return os.path.join(base, scale)
+def data_dir(name: str) -> str:
+    """A folder of the test data: ``sf0.001``, ``sf0.01`` or ``odd`` (nulls and repeats)."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
 @pytest.fixture(scope="session")

@@ -145,8 +145,7 @@ def test_fold_laws_and_partitioning(spark):
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_parallel_prefix_equals_ordered_pass(spark, folder):
-    root = data_dir(folder) if folder != "odd" else data_dir("sf0.01").replace("sf0.01", "odd")
-    inputs = Inputs(spark, root)
+    inputs = Inputs(spark, data_dir(folder))
     args = (inputs.transactions, inputs.deliveries, inputs.stock)
     fast = fold.fold_stores(*args, parallel_prefix=True)
     slow = fold.fold_stores(*args, parallel_prefix=False)

@@ -13,7 +13,7 @@ from tillflow.schemas import WAREHOUSE_STOCK
 from tillflow.sources import messages as msg
 
 # Made-up baskets: (txn_id, client, lines (upc, quantity, price), total).
-F4 = [
+BASKETS = [
     ("t1", "c1", [("A", 2, 1.50), ("B", 1, 4.00)], 7.00),
     ("t2", "c1", [("A", 2, 1.50), ("C", 1, 3.00)], 6.00),
     ("t3", "c2", [("B", 2, 4.00)], 8.00),
@@ -25,7 +25,7 @@ F4 = [
 @pytest.fixture()
 def log(spark):
     rows = [("alba.s1", 0, i, basket(t, lines, c, total), at(i))
-            for i, (t, c, lines, total) in enumerate(F4)]
+            for i, (t, c, lines, total) in enumerate(BASKETS)]
     return messages_df(spark, rows)
 
 
@@ -93,7 +93,7 @@ def test_bad_messages_are_set_aside(spark, log):
     assert reasons == {0: "corrupt", 1: "incomplete", 2: "corrupt", 3: "corrupt",
                        4: "incomplete", 5: "incomplete", 6: "corrupt", 7: "corrupt"}
     good = msg.read_messages(both)
-    assert good.count() == len(F4)
+    assert good.count() == len(BASKETS)
     raw = msg.quarantine_bad_messages(both).where("offset = 7").collect()[0].raw
     assert raw == "��{"
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) stating what the jobs of this package return.
+"""DuckDB SQL stating, independently, what the jobs of this package return.
 
 Each constant is a complete DuckDB query over views named as the input
 tables.  They are independent restatements used to test the Spark jobs, not
