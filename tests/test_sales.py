@@ -59,7 +59,7 @@ def test_kpis_of_no_sales_are_null(spark, log):
 
 
 def test_totals_are_exact_decimals(spark):
-    # Made-up basket whose float sum would round differently: 3 x 0.1 + 0.005.
+    # Made-up basket: 3 x 0.10, 1 x 0.01 and a line without a price; stated total 0.40.
     value = (b'{"txn_id": "d1", "shopping_list": [{"upc": "A", "price": 0.10, "quantity": 3},'
              b' {"upc": "B", "price": 0.01, "quantity": 1}, {"upc": "C", "quantity": 2}],'
              b' "total_cost": 0.40}')
