@@ -130,14 +130,7 @@ def _fold_partition(batches: Iterator[pd.DataFrame], atomic: bool) -> Iterator[p
                 items[upc] = {"stock": int(level), "reorder": int(reorder), "rop": float(rop),
                               "flag": bool(flag), "sold": 0, "dec": 0, "recv": 0, "orders": 0}
             elif kind == DELIVERY:
-                it = items.get(upc)
-                ok = it is not None and qty is not None and not pd.isna(qty) and int(qty) > 0
-                if ok:
-                    it["stock"] += int(qty)
-                    it["recv"] += int(qty)
-                    it["flag"] = False
-                out.append(("delivery", store, eid, arrival, ok, upc, None if qty is None or pd.isna(qty) else int(qty),
-                            None, None, None, None, None, None))
+                _apply_delivery(store, eid, arrival, upc, qty, items, out)
             else:
                 _apply_basket(store, eid, arrival, lines, items, atomic, out)
         if len(out) >= 4096:
@@ -149,6 +142,18 @@ def _fold_partition(batches: Iterator[pd.DataFrame], atomic: bool) -> Iterator[p
         yield pd.DataFrame(out, columns=FOLD_LOG.fieldNames())
 
 
+def _apply_delivery(store, order_id, arrival, upc, qty, items, out):
+    qty = None if qty is None or pd.isna(qty) else int(qty)
+    it = items.get(upc)
+    ok = it is not None and qty is not None and qty > 0
+    if ok:
+        it["stock"] += qty
+        it["recv"] += qty
+        it["flag"] = False
+    out.append(("delivery", store, order_id, arrival, ok, upc, qty, None, None, None, None, None,
+                None))
+
+
 def _apply_basket(store, txn_id, arrival, lines, items, atomic, out):
     lines = [] if lines is None else list(lines)
     ok = bool(items)

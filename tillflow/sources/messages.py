@@ -193,6 +193,20 @@ def dedupe_redelivered_baskets(messages: DataFrame) -> DataFrame:
             .select("txn_id", "retail_id", "copies", "first_arrival", "last_arrival"))
 
 
+def decode_deliveries(messages: DataFrame) -> DataFrame:
+    """Well-formed deliveries of the receive topics, every copy (no deduplication)."""
+    receipts = messages.where(topic_parts(F.col("topic")).getItem(1) == "receiveorder")
+    decoded = _parse_once(receipts, ["topic", "partition", "offset", "timestamp"],
+                          value_text(F.col("value")), schemas.ORDER_VALUE)
+    good = decoded.where(
+        F.col("v").isNotNull() & F.col("v._corrupt_record").isNull()
+        & F.col("v.order_id").isNotNull() & F.col("v.retail_id").isNotNull()
+        & F.col("v.upc").isNotNull() & F.col("v.quantity").isNotNull())
+    return good.select("topic", "partition", "offset", "timestamp",
+                       F.col("v.order_id").alias("order_id"), F.col("v.retail_id").alias("retail_id"),
+                       F.col("v.upc").alias("upc"), F.col("v.quantity").alias("quantity"))
+
+
 def read_deliveries(messages: DataFrame) -> DataFrame:
     """Warehouse deliveries from the receive topics, one per ``order_id``.
 

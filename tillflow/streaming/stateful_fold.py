@@ -1,0 +1,126 @@
+"""The store fold on Spark's state store (``transformWithStateInPandas``).
+
+State is kept per store key in the streaming state store (RocksDB): a map of
+the store's items (opening stock is the initial state) and a map of the basket
+and delivery ids already applied, so a redelivery in any later micro-batch
+counts once.  Each micro-batch brings one store's new events to one handler
+call; they are applied in (arrival, deliveries first, id) order with the same
+rules as the batch fold.  Outputs are the fold log rows plus, for decisions,
+the original basket message, so accepted baskets are forwarded unchanged.
+State checkpoints are incremental, so a micro-batch costs in proportion to
+the stores it touches, not to all stock.
+"""
+
+from __future__ import annotations
+
+from typing import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
+
+from tillflow import schemas
+from tillflow.operators import fold
+from tillflow.sources import messages as msg
+
+ITEM_FIELDS = ["stock", "reorder", "rop", "flag", "sold", "dec", "recv", "orders"]
+ITEM_STATE = ("stock long, reorder long, rop double, flag boolean, sold long, dec long, "
+              "recv long, orders long")
+
+EVENT = T.StructType([
+    T.StructField("retail_id", T.StringType()),
+    T.StructField("arrival", T.TimestampType()),
+    T.StructField("kind", T.IntegerType()),
+    T.StructField("event_id", T.StringType()),
+    T.StructField("upc", T.StringType()),
+    T.StructField("quantity", T.LongType()),
+    T.StructField("lines", T.ArrayType(fold.EVENT_LINE)),
+    T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()),
+    T.StructField("topic", T.StringType()),
+    T.StructField("value", T.BinaryType()),
+])
+
+OUTPUT = T.StructType([*fold.FOLD_LOG.fields, T.StructField("topic", T.StringType()),
+                       T.StructField("value", T.BinaryType())])
+
+
+def stream_events(messages: DataFrame) -> DataFrame:
+    """Baskets and deliveries of a message stream as fold events (no aggregation)."""
+    baskets = msg.decode_baskets(messages, dedupe_positions=False).where(F.col("reason").isNull())
+    basket_events = baskets.select(
+        "retail_id", F.col("timestamp").alias("arrival"), F.lit(fold.BASKET).alias("kind"),
+        F.col("txn_id").alias("event_id"), F.lit(None).cast("string").alias("upc"),
+        F.lit(None).cast("bigint").alias("quantity"),
+        F.transform("shopping_list", lambda x: F.struct(
+            x["upc"].alias("upc"), x["quantity"].alias("quantity"))).alias("lines"),
+        "partition", "offset", "topic", F.encode(F.col("raw"), "UTF-8").alias("value"))
+    deliveries = msg.decode_deliveries(messages).select(
+        "retail_id", F.col("timestamp").alias("arrival"), F.lit(fold.DELIVERY).alias("kind"),
+        F.col("order_id").alias("event_id"), "upc", "quantity",
+        F.lit(None).cast(T.ArrayType(fold.EVENT_LINE)).alias("lines"), "partition", "offset",
+        "topic", F.lit(None).cast("binary").alias("value"))
+    return basket_events.unionByName(deliveries)
+
+
+class StoreFoldProcessor(StatefulProcessor):
+    """Applies one store's events of a micro-batch to its state."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.items = handle.getMapState("items", "upc string", ITEM_STATE)
+        self.applied = handle.getMapState("applied", "event_id string", "kind int")
+
+    def handleInitialState(self, key, initialState: pd.DataFrame, timerValues) -> None:
+        for row in initialState.itertuples(index=False):
+            self.items.updateValue((row.upc,), (int(row.stock_level), int(row.reorder_quantity),
+                                                float(row.rop), bool(row.in_restock), 0, 0, 0, 0))
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        (store,) = key
+        events = pd.concat(list(rows), ignore_index=True).sort_values(
+            ["arrival", "kind", "event_id", "partition", "offset"], kind="mergesort")
+        items = {k[0]: dict(zip(ITEM_FIELDS, v)) for k, v in self.items.iterator()}
+        before = {u: dict(v) for u, v in items.items()}
+        out: list[tuple] = []
+        payload: dict[str, tuple] = {}
+        for e in events.itertuples(index=False):
+            if self.applied.containsKey((e.event_id,)):
+                continue
+            self.applied.updateValue((e.event_id,), (int(e.kind),))
+            arrival = None if e.arrival is pd.NaT else e.arrival
+            if e.kind == fold.DELIVERY:
+                fold._apply_delivery(store, e.event_id, arrival, e.upc, e.quantity, items, out)
+            else:
+                payload[e.event_id] = (e.topic, e.value)
+                fold._apply_basket(store, e.event_id, arrival, e.lines, items, True, out)
+        for upc, it in items.items():
+            if it != before.get(upc):
+                self.items.updateValue((upc,), tuple(it[f] for f in ITEM_FIELDS))
+                out.append(("stock", store, None, None, None, upc, None, it["stock"], it["flag"],
+                            it["sold"], it["dec"], it["recv"], it["orders"]))
+        rows_out = [r + payload.get(r[2], (None, None)) if r[0] == "decision" else r + (None, None)
+                    for r in out]
+        yield pd.DataFrame(rows_out, columns=OUTPUT.fieldNames())
+
+    def close(self) -> None:
+        pass
+
+
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def fold_stream(spark: SparkSession, messages: DataFrame, opening_stock: DataFrame) -> DataFrame:
+    """The fold log of a message stream, with state in the state store."""
+    configured = spark.conf.get("spark.sql.streaming.stateStore.providerClass", None)
+    if configured is None:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    elif configured != STATE_STORE:
+        raise RuntimeError("the state-store fold needs spark.sql.streaming.stateStore."
+                           f"providerClass={STATE_STORE}, found {configured}")
+    initial = opening_stock.dropDuplicates(["retail_id", "upc"]).select(
+        "retail_id", "upc", "stock_level", "reorder_quantity", "rop", "in_restock")
+    return stream_events(messages).groupBy("retail_id").transformWithStateInPandas(
+        statefulProcessor=StoreFoldProcessor(), outputStructType=OUTPUT, outputMode="Append",
+        timeMode="None", initialState=initial.groupBy("retail_id"))

@@ -272,3 +272,88 @@ def preview_stream(spark: SparkSession, ws: Workspace, location: str, rows: int
              .option("checkpointLocation", ws.path("checkpoints/preview"))
              .trigger(availableNow=True).start())
     query.awaitTermination()
+
+
+def stream_store_baskets_in_state_store(spark: SparkSession, ws: Workspace, location: str,
+                                        opening_stock: DataFrame,
+                                        max_files: int | None = None) -> DataFrame:
+    """The store fold as a stream with per-store state in the state store.
+
+    Each micro-batch's fold log, decisions, reorder requests and accepted
+    baskets (forwarded unchanged to ``<city>.<retail_id>.validtxns``) are
+    written under its batch number with overwrite; a second query sets bad
+    messages aside.  Returns the closing stock once caught up.
+    """
+    from tillflow.streaming import stateful_fold
+
+    log = stateful_fold.fold_stream(spark, message_stream(spark, location, max_files),
+                                    opening_stock)
+
+    def write(batch_df: DataFrame, batch_id: int) -> None:
+        batch_df = batch_df.persist()
+        _write_batch(ws, "fold_log", batch_id, batch_df.drop("topic", "value"))
+        decisions = fold.decisions(batch_df)
+        _write_batch(ws, "decisions", batch_id, decisions)
+        _write_batch(ws, "reorder_requests", batch_id, fold.orders(batch_df))
+        accepted = batch_df.where((F.col("tag") == "decision") & F.col("accepted"))
+        _write_batch(ws, "valid_messages", batch_id, accepted.select(
+            F.concat(F.col("topic"), F.lit(".validtxns")).alias("topic"),
+            F.encode(F.col("retail_id"), "UTF-8").alias("key"), "value",
+            F.col("arrival").alias("timestamp")))
+        batch_df.unpersist()
+
+    run_until_caught_up(log, ws.path("checkpoints/state_fold"), write)
+    bad = msg.quarantine_bad_messages(message_stream(spark, location, max_files))
+    (bad.writeStream.format("parquet").option("path", ws.path("quarantine"))
+     .option("checkpointLocation", ws.path("checkpoints/quarantine"))
+     .trigger(availableNow=True).start().awaitTermination())
+    changes = spark.read.parquet(ws.path("fold_log")).where(F.col("tag") == "stock")
+    latest = changes.groupBy("retail_id", "upc").agg(
+        F.max_by(F.struct("stock_level", "in_restock"), "batch").alias("s"))
+    stock = opening_stock.dropDuplicates(["retail_id", "upc"])
+    joined = stock.join(latest, ["retail_id", "upc"], "left")
+    return joined.select(
+        "retail_id", "upc",
+        F.coalesce(F.col("s.stock_level"), F.col("stock_level")).alias("stock_level"),
+        "reorder_quantity", "rop",
+        F.coalesce(F.col("s.in_restock"), F.col("in_restock")).alias("in_restock"), "lead_time")
+
+
+RECEIVED = T.StructType([T.StructField("retail_id", T.StringType()),
+                         T.StructField("upc", T.StringType()),
+                         T.StructField("received", T.LongType()),
+                         T.StructField("batch", T.IntegerType())])
+
+
+def stream_restock_receipts_in_state_store(spark: SparkSession, ws: Workspace, location: str,
+                                           opening_stock: DataFrame,
+                                           max_files: int | None = None) -> DataFrame:
+    """Deliveries applied to store stock as they arrive, with the state store.
+
+    Deliveries are deduplicated by order id in the state store, joined to the
+    stocked items (a stream-static join), and summed per item in update mode;
+    each micro-batch's updated totals are written under its batch number.
+    Deliveries only add stock, so the totals give the stock after them.
+    """
+    stock = opening_stock.dropDuplicates(["retail_id", "upc"])
+    deliveries = msg.decode_deliveries(message_stream(spark, location, max_files))
+    good = (deliveries.dropDuplicates(["order_id"]).where(F.col("quantity") > 0)
+            .join(stock.select("retail_id", "upc"), ["retail_id", "upc"], "left_semi"))
+    totals = good.groupBy("retail_id", "upc").agg(F.sum("quantity").cast("bigint").alias("received"))
+
+    def write(batch_df: DataFrame, batch_id: int) -> None:
+        _write_batch(ws, "receipt_totals", batch_id, batch_df)
+
+    query = (totals.writeStream.outputMode("update").foreachBatch(write)
+             .option("checkpointLocation", ws.path("checkpoints/receipt_totals"))
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    latest = (ws.read_log("receipt_totals", RECEIVED).groupBy("retail_id", "upc")
+              .agg(F.max_by("received", "batch").alias("received")))
+    joined = stock.join(latest, ["retail_id", "upc"], "left")
+    got = F.col("received").isNotNull()
+    return joined.select(
+        "retail_id", "upc",
+        (F.col("stock_level") + F.coalesce("received", F.lit(0))).cast("bigint").alias("stock_level"),
+        F.when(got, F.lit(False)).otherwise(F.col("in_restock")).alias("in_restock"),
+        F.coalesce("received", F.lit(0)).cast("bigint").alias("received"))
