@@ -748,3 +748,23 @@ SELECT d.txn_id, d.retail_id, d.arrival,
 FROM decisions d LEFT JOIN line_checks c USING (txn_id)
 WHERE NOT d.accepted
 """
+
+ASSEMBLED_BASKETS = _DECODED + """
+, catalog AS (
+  SELECT upc, arg_max(struct_pack(description, price), (updated_at, product_id)) AS p
+  FROM products GROUP BY upc
+), priced AS (
+  SELECT l.txn_id, l.line_no, l.upc,
+    CASE WHEN c.upc IS NOT NULL THEN c.p.description ELSE l.description END AS description,
+    CASE WHEN c.upc IS NOT NULL THEN c.p.price ELSE l.price END AS price, l.quantity
+  FROM lines l LEFT JOIN catalog c USING (upc)
+)
+SELECT t.txn_id, t.retail_id, t.date, t.client_id,
+  coalesce(list(struct_pack(upc := p.upc, description := p.description, price := p.price,
+                            quantity := p.quantity) ORDER BY p.line_no)
+           FILTER (WHERE p.txn_id IS NOT NULL), []) AS shopping_list,
+  CAST(round(coalesce(sum(CAST(p.quantity * p.price AS DECIMAL(38,2))), 0), 2) AS DECIMAL(12,2))
+    AS total_cost
+FROM transactions t LEFT JOIN priced p USING (txn_id)
+GROUP BY t.txn_id, t.retail_id, t.date, t.client_id
+"""
