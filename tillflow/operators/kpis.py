@@ -99,29 +99,45 @@ KPI_COLUMNS = ["top_client_id", "top_client_total", "best_seller_upc", "best_sel
 def kpis_by(transactions: DataFrame, keys: list[str]) -> DataFrame:
     """The three k = 1 indicators per group of ``keys`` (a store, a day).
 
-    Each winner is picked with ``min_by`` over a sort key, an aggregate with
-    partial aggregation, so no group's rows are gathered into one list.
+    One pass over the baskets: a generator emits, per basket, one client row
+    and one row per line; one aggregate gives each client's largest basket
+    and each product group's units; a second aggregate picks the winners
+    with ``min_by`` over sort keys (rows of the other kind have a null key and
+    are skipped).  Both aggregates combine map-side, so no group's rows are
+    gathered into one list.
     """
-    clients = (transactions.where(F.col("client_id").isNotNull() & F.col("total_cost").isNotNull())
-               .groupBy(*keys, "client_id").agg(F.max("total_cost").alias("max_total")))
-    top_client = clients.groupBy(*keys).agg(
-        F.min_by(F.struct("client_id", "max_total"),
-                 F.struct((-F.col("max_total")).alias("neg"), F.col("client_id"))).alias("c"))
-    groups = product_groups(transactions, tuple(keys))
+    entry = "struct<kind:string,client_id:string,total_cost:decimal(12,2),upc:string," \
+            "description:string,price:decimal(12,2),quantity:bigint>"
+    client_row = F.struct(F.lit("c").alias("kind"), F.col("client_id"), F.col("total_cost"),
+                          *[F.lit(None).alias(c) for c in ("upc", "description", "price",
+                                                             "quantity")]).cast(entry)
+    line_rows = F.transform("shopping_list", lambda x: F.struct(
+        F.lit("p").alias("kind"), F.lit(None).alias("client_id"), F.lit(None).alias("total_cost"),
+        x["upc"].alias("upc"), x["description"].alias("description"), x["price"].alias("price"),
+        x["quantity"].alias("quantity")).cast(entry))
+    rows = transactions.select(*keys, F.explode(F.concat(F.array(client_row),
+                                                         F.coalesce(line_rows, F.array().cast(
+                                                             f"array<{entry}>")))).alias("e"))
+    rows = rows.select(*keys, "e.*")
+    per_group = rows.groupBy(*keys, "kind", "client_id", "upc", "description", "price").agg(
+        F.max("total_cost").alias("max_total"), F.sum("quantity").cast("bigint").alias("units"))
+    is_client = (F.col("kind") == "c") & F.col("client_id").isNotNull() & F.col("max_total").isNotNull()
+    is_group = (F.col("kind") == "p") & F.col("upc").isNotNull()
+    revenue = F.round(F.col("price") * F.col("units"), 2).cast(REVENUE)
     null_first = lambda c: F.struct(F.col(c).isNotNull().alias("present"), F.col(c).alias("v"))
-    best = groups.groupBy(*keys).agg(
+    winners = per_group.groupBy(*keys).agg(
+        F.min_by(F.struct("client_id", "max_total"),
+                 F.when(is_client, F.struct((-F.col("max_total")).alias("neg"), F.col("client_id"))))
+        .alias("c"),
         F.min_by(F.struct("upc", "units"),
-                 F.struct((-F.col("units")).alias("neg"), F.col("upc"),
-                          null_first("description").alias("d"),
-                          null_first("price").alias("p"))).alias("b"))
-    revenue = _with_revenue(groups).groupBy(*keys).agg(
-        F.min_by(F.struct("upc", "revenue"),
-                 F.struct((-F.col("revenue")).alias("neg"), F.col("upc"),
-                          null_first("description").alias("d"), F.col("price"))).alias("r"))
-    base = transactions.select(*keys).distinct()
-    out = (base.join(top_client, keys, "left").join(best, keys, "left")
-           .join(revenue, keys, "left"))
-    return out.select(
+                 F.when(is_group, F.struct((-F.col("units")).alias("neg"), F.col("upc"),
+                                           null_first("description").alias("d"),
+                                           null_first("price").alias("p")))).alias("b"),
+        F.min_by(F.struct(F.col("upc"), revenue.alias("revenue")),
+                 F.when(is_group & F.col("price").isNotNull(),
+                        F.struct((-revenue).alias("neg"), F.col("upc"),
+                                 null_first("description").alias("d"), F.col("price")))).alias("r"))
+    return winners.select(
         *keys,
         F.col("c.client_id").alias("top_client_id"), F.col("c.max_total").alias("top_client_total"),
         F.col("b.upc").alias("best_seller_upc"), F.col("b.units").alias("best_seller_units"),

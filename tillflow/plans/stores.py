@@ -170,5 +170,10 @@ def stock_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def below_reorder_point(spark: SparkSession, root: str) -> DataFrame:
-    """Store items below their reorder point with no order open."""
-    return warehouse.below_reorder_point(Inputs(spark, root).stock)
+    """Store items below their reorder point with no order open.
+
+    Copies of a store item agree on stock and policy, so the filter runs
+    before the copies collapse and reaches the table scan.
+    """
+    stock = Inputs(spark, root).table("stock_levels")
+    return warehouse.below_reorder_point(stock).dropDuplicates(["retail_id", "upc"])
