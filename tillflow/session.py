@@ -10,6 +10,7 @@ executor, unlike a machine-local temporary folder.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -61,9 +62,13 @@ def checkpoint_root(spark: SparkSession, required: bool = True) -> str | None:
         if opt.isDefined():
             found = opt.get()
     if not found and required:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: jobs that write tables or "
-            "checkpoints need a folder shared by all executors")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set: jobs that write tables or "
+                "checkpoints need a folder shared by all executors")
+        # In local mode every task runs on this machine, so a local folder is shared.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tillflow-checkpoints-"))
+        found = spark.sparkContext._jsc.sc().getCheckpointDir().get()
     return found
 
 
