@@ -205,6 +205,18 @@ def test_random_stores_both_paths_match_replay(spark):
     want_dec, want_orders, want_closing = replay(txns, deliveries, stock)
     for parallel in (True, False):
         log = fold.fold_stores(t_df, d_df, s_df, parallel_prefix=parallel).cache()
+        # At most one open order per store item: between two orders of an item
+        # an applied delivery of it must come.
+        events = sorted([("o", r.retail_id, r.upc, r.arrival, r.event_id)
+                         for r in log.where("tag = 'order'").collect()]
+                        + [("d", r.retail_id, r.upc, r.arrival, r.event_id)
+                           for r in log.where("tag = 'delivery' AND accepted").collect()],
+                        key=lambda e: (e[1], e[2], e[3], 0 if e[0] == "d" else 1, e[4]))
+        last = {}
+        for kind, rid, upc, _, _ in events:
+            if kind == "o":
+                assert last.get((rid, upc)) != "o"
+            last[(rid, upc)] = kind
         assert {r.txn_id: r.accepted for r in fold.decisions(log).collect()} == want_dec
         assert sorted((r.retail_id, r.upc, r.txn_id) for r in fold.orders(log).collect()) == want_orders
         assert {(r.retail_id, r.upc): r.stock_level

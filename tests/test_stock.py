@@ -154,3 +154,21 @@ def test_nested_item_update_matches_flat_update(spark):
     want = sorted((r.retail_id, r.upc, r.stock_level)
                   for r in tables.set_stock_level(stock, upc="A", quantity=5).collect())
     assert flat == want
+
+
+def test_nested_increments_and_lookup(spark):
+    # Made-up shop holding two items of quantity 100.
+    stock = stock_df(spark, [("shop", "A", 100, 100, 50, False, 1), ("shop", "B", 100, 100, 50, False, 1)])
+    nested = prov.nest_inventories(stock)
+    first = lambda item: item["upc"] == "A"
+    up = nested
+    for _ in range(10):
+        up = prov.update_nested_items(up, first, stock_level=lambda item: item["stock_level"] + 1)
+    assert prov.find_nested_item(up, "shop", "A").collect()[0].stock_level == 110
+    down = up
+    for _ in range(10):
+        down = prov.update_nested_items(down, first, stock_level=lambda item: item["stock_level"] - 1)
+    levels = {r.upc: r.stock_level for r in prov.flatten_inventories(down).collect()}
+    assert levels == {"A": 100, "B": 100}
+    assert prov.find_nested_item(down, "shop", "Z").count() == 0
+    assert prov.find_nested_item(down, "other", "A").count() == 0

@@ -142,13 +142,25 @@ def update_nested_items(nested: DataFrame, match, **changes) -> DataFrame:
     """Change the embedded items that pass ``match`` in every store's inventory.
 
     ``match`` maps an item (a struct column) to a boolean column; ``changes``
-    maps field names to new values.  Items that do not match stay as they are.
+    maps field names to new values: a constant, a column, or a function of the
+    item (``lambda item: item["stock_level"] + 1`` increments).  Items that do
+    not match stay as they are.
     """
     def change(item):
         updated = item
         for field, value in changes.items():
-            updated = updated.withField(field, F.lit(value) if not isinstance(value, F.Column)
-                                        else value)
+            if callable(value):
+                value = value(item)
+            updated = updated.withField(field, value if isinstance(value, F.Column)
+                                        else F.lit(value))
         return F.when(F.coalesce(match(item), F.lit(False)), updated).otherwise(item)
 
     return nested.withColumn("inventory", F.transform("inventory", change))
+
+
+def find_nested_item(nested: DataFrame, retail_id: str, upc: str) -> DataFrame:
+    """The embedded item ``upc`` of store ``retail_id``, from the nested form."""
+    found = F.get(F.filter("inventory", lambda item: item["upc"] == F.lit(upc)), 0)
+    return (nested.where((F.col("retail_id") == F.lit(retail_id))
+                         & F.exists("inventory", lambda item: item["upc"] == F.lit(upc)))
+            .select("retail_id", found.alias("item")).select("retail_id", "item.*"))
