@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame operators: catalog, directory, provisioning, baskets, KPIs, the store fold, warehouse."""

@@ -55,7 +55,7 @@ class Inputs:
     def keep_in(self, ws) -> None:
         """Decode the log once: write transactions and deliveries to ``ws`` and
         read them from there for the rest of the job."""
-        if "transactions" in self.__dict__ and getattr(self, "_kept", False):
+        if getattr(self, "_kept", False):
             return
         self.__dict__["transactions"] = ws.write("transactions", self.transactions)
         self.__dict__["deliveries"] = ws.write("deliveries", self.deliveries)
