@@ -141,3 +141,22 @@ def test_assemble_prices_lines_from_catalog(spark, log):
     assert out["t1"].total_cost == Decimal("8.00")
     assert [l.description for l in out["t1"].shopping_list] == ["Apples", "item B"]
     assert out["t5"].shopping_list == [] and out["t5"].total_cost == Decimal("0.00")
+
+
+def test_accepted_and_quarantined_cover_every_position_once(spark):
+    import random
+    rng = random.Random(5)
+    # Made-up values: good baskets, truncations, random bytes and odd JSON.
+    pool = [basket(f"p{i}", [("A", 1, 1.0)]) for i in range(20)]
+    pool += [v[: rng.randint(0, len(v))] for v in pool[:10]]
+    pool += [bytes(rng.randrange(256) for _ in range(rng.randint(0, 30))) for _ in range(20)]
+    pool += [b"[]", b"7", b'"text"', b'{"txn_id": null, "shopping_list": []}', None]
+    rows = [("alba.s1", i % 2, i, v, at(i)) for i, v in enumerate(pool)]
+    rows += [("s1.receiveorder", 0, 0, b"{}", at(0)), ("alba.s1.validtxns", 0, 0, pool[0], at(0))]
+    log = messages_df(spark, rows + rows[:7])
+    good = {(r.topic, r.partition, r.offset) for r in msg.read_messages(log).collect()}
+    bad = {(r.topic, r.partition, r.offset) for r in msg.quarantine_bad_messages(log).collect()}
+    basket_positions = {(t, p, o) for t, p, o, _, _ in rows if t == "alba.s1"}
+    assert not good & bad
+    assert good | bad == basket_positions
+    assert msg.read_messages(log).count() == len(good)

@@ -29,3 +29,16 @@ def test_chunked_scans_match_windows(spark):
                      F.max(F.when(F.col("mark"), F.col("t"))).over(before).alias("m_ex"))
     cols = ["key", "t", "s", "m_in", "m_ex"]
     assert sorted(got.select(*cols).collect()) == sorted(want.select(*cols).collect())
+
+
+def test_global_rank_matches_row_number(spark):
+    from tillflow.operators.ranking import with_global_rank
+
+    rng = random.Random(3)
+    # Made-up keys, most rows on one value of the first key.
+    rows = [(0 if rng.random() < 0.6 else rng.randrange(50), i) for i in range(2000)]
+    df = spark.createDataFrame(rows, "a long, b long")
+    got = {(r.a, r.b): r.position for r in with_global_rank(df, ["a", "b"], partitions=7).collect()}
+    want = {(r.a, r.b): r.p for r in df.select(
+        "a", "b", (F.row_number().over(Window.orderBy("a", "b")) - 1).alias("p")).collect()}
+    assert got == want
