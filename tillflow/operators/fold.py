@@ -42,7 +42,7 @@ from __future__ import annotations
 from typing import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -255,6 +255,15 @@ def scan_chunk(spark) -> str:
     return spark.conf.get(SCAN_CHUNK_CONF, "hour")
 
 
+# Session setting: rounds of parallel basket decisions before the ordered pass
+# takes over from each store's first undecided basket.
+DECISION_ROUNDS_CONF = "tillflow.fold.decisionRounds"
+
+
+def decision_rounds(spark) -> int:
+    return int(spark.conf.get(DECISION_ROUNDS_CONF, "2"))
+
+
 def fold_stores(transactions: DataFrame, deliveries: DataFrame, stock: DataFrame,
                 atomic: bool = True, partitions: int | None = None,
                 parallel_prefix: bool | None = None) -> DataFrame:
@@ -300,7 +309,8 @@ def _fold_with_parallel_prefix(transactions: DataFrame, deliveries: DataFrame, s
         "valid", F.coalesce(F.col("stocked"), F.lit(False))
         & F.coalesce(F.col("quantity") > 0, F.lit(False)))
 
-    # Running balance per store item, as if every valid basket were accepted.
+    # Stock changes per store item: decrements of structurally valid baskets'
+    # lines and valid deliveries.
     dec = lines.join(baskets.where("valid").select("txn_id"), "txn_id", "left_semi").select(
         "retail_id", "upc", "arrival", F.lit(BASKET).alias("kind"),
         F.col("txn_id").alias("event_id"), "line_no", (-F.col("quantity")).alias("delta"))
@@ -308,12 +318,50 @@ def _fold_with_parallel_prefix(transactions: DataFrame, deliveries: DataFrame, s
         "retail_id", "upc", "arrival", F.lit(DELIVERY).alias("kind"),
         F.col("order_id").alias("event_id"), F.lit(0).alias("line_no"),
         F.col("quantity").alias("delta"))
-    events = dec.unionByName(add).join(items, ["retail_id", "upc"])
+    changes = dec.unionByName(add).join(items, ["retail_id", "upc"])
     order = [*EVENT_KEY, "line_no"]
     key = F.struct(*order)
     item = ["retail_id", "upc"]
     chunk = F.date_trunc(scan_chunk(transactions.sparkSession), "arrival")
-    # Balance after each event, and the key of the last delivery so far.
+
+    def with_guess(guess: DataFrame) -> DataFrame:
+        joined = changes.join(guess.select(F.col("txn_id").alias("event_id"), "accepted"),
+                              "event_id", "left")
+        applied = (F.col("kind") == DELIVERY) | F.coalesce(F.col("accepted"), F.lit(False))
+        return joined.withColumn("applied", applied)
+
+    def stock_checks(guess: DataFrame) -> DataFrame:
+        """Decisions implied by ``guess``: each basket checked against the stock
+        its earlier events leave when the guessed decisions are applied."""
+        ev = with_guess(guess)
+        ev = chunked_running(ev, item, order, chunk, {
+            "net": ("sum", F.when(F.col("applied"), F.col("delta")).otherwise(F.lit(0)), True)})
+        within = F.sum(-F.col("delta")).over(
+            Window.partitionBy("retail_id", "upc", "event_id").orderBy("line_no")
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        baskets_only = ev.where(F.col("kind") == BASKET).withColumn("within", within)
+        before = (F.col("opening") + F.col("net")
+                  + F.when(F.col("applied"), F.col("within")).otherwise(F.lit(0)))
+        return (baskets_only.groupBy(F.col("event_id").alias("txn_id"))
+                .agg(F.bool_and(before - F.col("within") >= 0).alias("accepted")))
+
+    # Decisions by rounds: each round re-checks every basket against the stock
+    # the previous round's decisions leave.  A decision depends only on
+    # earlier ones, so the prefix of a store where a round reproduces its
+    # input is the ordered answer, and every round extends it.
+    guess = baskets.where("valid").select("txn_id", F.lit(True).alias("accepted"))
+    for _ in range(decision_rounds(transactions.sparkSession)):
+        guess = stock_checks(guess).checkpoint(eager=True)
+    again = stock_checks(guess)
+    disagree = (guess.join(again.withColumnRenamed("accepted", "again"), "txn_id")
+                .where(F.col("accepted") != F.col("again")).select("txn_id"))
+    conflicts = (baskets.join(disagree, "txn_id", "left_semi")
+                 .groupBy("retail_id").agg(F.min(F.struct(
+                     "arrival", F.lit(BASKET).alias("kind"), F.col("txn_id").alias("event_id")))
+                     .alias("conflict")))
+
+    # With those decisions: balance after each applied event, and reorders.
+    events = with_guess(guess).where("applied")
     events = chunked_running(events, item, order, chunk, {
         "net": ("sum", F.col("delta"), True),
         "last_delivery": ("max", F.when(F.col("kind") == DELIVERY, key), True),
@@ -327,18 +375,16 @@ def _fold_with_parallel_prefix(transactions: DataFrame, deliveries: DataFrame, s
         "crossed_before": ("max", F.when(F.col("crossed"), key), False),
         "crossed_upto": ("max", F.when(F.col("crossed"), key), True),
     })
-    ld, before, upto = F.col("last_delivery"), F.col("crossed_before"), F.col("crossed_upto")
+    ld, before_key, upto = F.col("last_delivery"), F.col("crossed_before"), F.col("crossed_upto")
     start_flag = F.when(ld.isNull(), F.col("initial_flag")).otherwise(F.lit(False))
-    first_in_segment = before.isNull() | (ld.isNotNull() & (before < ld))
+    first_in_segment = before_key.isNull() | (ld.isNotNull() & (before_key < ld))
     open_in_segment = upto.isNotNull() & (ld.isNull() | (upto > ld))
     events = (events
               .withColumn("raise", F.col("crossed") & first_in_segment & ~start_flag)
               .withColumn("flag_after", start_flag | open_in_segment)
               .checkpoint(eager=True))
-
-    # Each store's first line its stock would not cover; from there on, order matters.
-    conflicts = (events.where((F.col("kind") == BASKET) & (F.col("balance") < 0))
-                 .groupBy("retail_id").agg(F.min(F.struct(*EVENT_KEY)).alias("conflict")))
+    conflicts = conflicts.checkpoint(eager=True)
+    baskets = baskets.join(guess.withColumnRenamed("accepted", "guessed"), "txn_id", "left")
 
     def split(df: DataFrame, key) -> tuple[DataFrame, DataFrame]:
         marked = df.join(conflicts, "retail_id", "left").withColumn(
@@ -392,7 +438,8 @@ def _fold_with_parallel_prefix(transactions: DataFrame, deliveries: DataFrame, s
 
     early = [
         tagged(early_baskets, "decision", retail_id=F.col("retail_id"),
-               event_id=F.col("txn_id"), arrival=F.col("arrival"), accepted=F.col("valid")),
+               event_id=F.col("txn_id"), arrival=F.col("arrival"),
+               accepted=F.col("valid") & F.coalesce(F.col("guessed"), F.lit(True))),
         tagged(early_events.where("raise"), "order", retail_id=F.col("retail_id"),
                event_id=F.col("event_id"), arrival=F.col("arrival"), upc=F.col("upc"),
                quantity=F.col("reorder_quantity")),
