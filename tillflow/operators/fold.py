@@ -28,13 +28,15 @@ The output is one tagged log: ``decision`` rows per basket, ``order`` rows per
 reorder raised, ``delivery`` rows per delivery and ``stock`` rows with each
 item's closing state.
 
-In atomic mode most of the work runs without the ordered pass.  Until the
-first line of a store whose stock would not cover it (its *conflict*), every
-structurally valid basket is accepted, so running balances per store *item*
-(window sums, a hot store spread over its items) give exact decisions, the
-reorders (at most one per item between deliveries) and the stock at that
-point.  Only each store's events from its conflict on go through the ordered
-pass, starting from that stock.
+For large stores (atomic mode) decisions are first made in parallel rounds:
+given guessed decisions, running balances per store *item* (chunked window
+sums, so a hot store and a hot item spread over many tasks) check every
+basket at once, giving the next guess.  A decision depends only on earlier
+ones, so the prefix of a store where a round reproduces its input is exactly
+the ordered answer; reorders in that prefix (at most one per item between
+deliveries) follow from the same scans.  Only each store's events from its
+first undecided basket go through the ordered pass, starting from the stock
+at that point.
 """
 
 from __future__ import annotations
