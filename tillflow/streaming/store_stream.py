@@ -2,7 +2,11 @@
 
 The message log is read as a file stream with the declared message schema
 (a Kafka source gives the same columns).  Offsets live in the query's
-checkpoint.  Stateful work runs in ``foreachBatch``:
+checkpoint.  The default fold stream keeps per-store state in the state store
+(``stream_store_baskets_in_state_store``, see ``stateful_fold``), and restock
+receipts are a streaming deduplication and sum.  The alternative
+``StoreFoldStream`` and ``RestockStream`` keep state as snapshot tables in
+``foreachBatch``:
 
 * the state after micro-batch ``b`` is a snapshot written under version
   ``b + 1``; every output of batch ``b`` is written under batch number ``b``
