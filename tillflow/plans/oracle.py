@@ -768,3 +768,14 @@ SELECT t.txn_id, t.retail_id, t.date, t.client_id,
 FROM transactions t LEFT JOIN priced p USING (txn_id)
 GROUP BY t.txn_id, t.retail_id, t.date, t.client_id
 """
+
+NESTED_INVENTORIES = f"""
+SELECT retail_id,
+  list(struct_pack(upc := upc, description := description, category := category, price := price,
+                   qty := qty, price_per_kg := price_per_kg, stock_level := stock_level,
+                   reorder_quantity := reorder_quantity, rop := rop, in_restock := in_restock,
+                   lead_time := lead_time)
+       ORDER BY upc, description, category, price, qty, price_per_kg, stock_level,
+                reorder_quantity, rop, in_restock, lead_time) AS inventory
+FROM {_STOCK} GROUP BY retail_id
+"""

@@ -86,6 +86,11 @@ def find_stock_item(spark: SparkSession, root: str, retail_id: str | None = None
         "in_restock", "lead_time")
 
 
+def nest_inventories(spark: SparkSession, root: str) -> DataFrame:
+    """Store stock nested per store: one row per store with its items by upc."""
+    return prov.nest_inventories(Inputs(spark, root).stock)
+
+
 def flatten_inventories(spark: SparkSession, root: str) -> DataFrame:
     """Nest store stock per store, then flatten it back: the table comes back unchanged."""
     nested = prov.nest_inventories(Inputs(spark, root).stock)
