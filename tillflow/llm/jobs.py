@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.llm import packing, simhash, tokens
+from tillflow.llm import language, packing, pseudonyms, quality, simhash, tokens, url_filter
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -36,3 +36,29 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's fingerprint and its group of near-duplicates."""
     return simhash.near_duplicates(_table(spark, folder, "documents"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language, by a model learned from the documents that are not held out."""
+    documents = _table(spark, folder, "documents")
+    model = language.train(documents.where(~language.held_out()))
+    return documents.select("doc_id", language.held_out().alias("held_out"),
+                            language.identify(F.col("text"), model).alias("found")) \
+        .select("doc_id", "held_out", "found.*")
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's importance weight, and whether it was drawn as resembling good documents."""
+    return quality.resample(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's text with pseudonyms in place of personal data, and their number."""
+    return _table(spark, folder, "documents").select(
+        "doc_id", pseudonyms.pseudonymised(F.col("text"), pseudonyms.session_key(spark)).alias("found")) \
+        .select("doc_id", "found.*")
+
+
+def judged_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's address is allowed or blocked, by rule or by the character models."""
+    return url_filter.judge(_table(spark, folder, "pages")).select("page_id", "host", "path", "rule", "verdict", "score")
