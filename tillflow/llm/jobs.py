@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.llm import language, packing, pseudonyms, quality, simhash, tokens, url_filter
+from tillflow.llm import language, packing, pseudonyms, quality, simhash, tokens, url_filter, warc
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -62,3 +62,10 @@ def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
 def judged_addresses(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's address is allowed or blocked, by rule or by the character models."""
     return url_filter.judge(_table(spark, folder, "pages")).select("page_id", "host", "path", "rule", "verdict", "score")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all pages, then look each up in the capture index and read its record back."""
+    archive = warc.write_archive(_table(spark, folder, "pages"))
+    return warc.read_records(archive, warc.look_up(archive, _table(spark, folder, "pages"))).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+
+from pyarrow import fs
 from pyspark.sql import DataFrame
 
 from tillflow.session import new_run_folder
@@ -16,3 +19,10 @@ def written(df: DataFrame, job: str) -> DataFrame:
     folder = new_run_folder(df.sparkSession, job)
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def shared_files(folder: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a shared folder, for files that tasks write and read in parts, and the path in it."""
+    if "://" not in folder and not folder.startswith("file:"):
+        return fs.LocalFileSystem(), folder
+    return fs.FileSystem.from_uri(re.sub("^file:/+", "file:///", folder).replace("s3a://", "s3://", 1))

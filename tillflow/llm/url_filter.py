@@ -27,7 +27,7 @@ from tillflow.llm.storage import written
 
 #: Characters of context.
 ORDERS = 5
-#: Slots for contexts with their next character: bounds the table that every task gets.
+#: Slots for contexts with their next character: the size of the model that every task gets.
 SLOTS = 1 << 17
 #: Observations that a shorter context counts for.
 TRUST = 4.0
@@ -62,56 +62,55 @@ def matching_rule(host: Column, path: Column, rules: list[Rule]) -> Column:
     return found
 
 
-def _characters(address: Column) -> Column:
-    """Each character with the contexts before it: structs of place, order and hashed slot.
+def _slot(text: Column, kind: int) -> Column:
+    return F.pmod(F.xxhash64(text, F.lit(kind)), F.lit(SLOTS)).cast("int")
 
-    A start mark pads the first contexts.
-    """
-    padded = F.concat(F.lit("^" * ORDERS), address, F.lit("$"))
-    return F.flatten(F.transform(
-        F.sequence(F.lit(1), F.length(address) + 1),
-        lambda i: F.array(*(
-            F.struct(i.alias("place"), F.lit(n).alias("order"),
-                     _slot(F.substring(padded, i + ORDERS - n, F.lit(n + 1)), n).alias("slot"),
-                     _slot(F.substring(padded, i + ORDERS - n, F.lit(n)), n + 100).alias("context"))
-            for n in range(ORDERS + 1)))))
+
+def _places(addresses: DataFrame, *columns: str) -> DataFrame:
+    """A row for each character and the end of each address: the place, and the padded address."""
+    padded = F.concat(F.lit("^" * ORDERS), "address", F.lit("$"))
+    return addresses.select(*columns, padded.alias("padded"),
+                            F.explode(F.sequence(F.lit(1), F.length("address") + 1)).alias("place"))
 
 
-def _slot(text: Column, order: int) -> Column:
-    return F.pmod(F.xxhash64(text, F.lit(order)), F.lit(SLOTS)).cast("int")
+def _contexts(order: int) -> tuple[Column, Column]:
+    """Slots of a character with so many before it, and of those before it alone."""
+    text = F.substring("padded", F.col("place") + (ORDERS - order), F.lit(order + 1))
+    return _slot(text, order), _slot(F.substring(text, 1, order), order + ORDERS + 1)
 
 
 def train(addresses: DataFrame) -> DataFrame:
-    """Counts by slot: of next characters (``slot``) and contexts, in accepted and rejected addresses.
+    """One row with four arrays of SLOTS counts.
 
-    ``addresses``: address, allows, n (how often it was seen).  The result has at
-    most 2 * SLOTS rows.
+    ``accepted`` and ``rejected`` count characters with their context,
+    ``accepted_contexts`` and ``rejected_contexts`` the contexts.
+    ``addresses``: address, allows, n (how often it was seen).
     """
-    seen = addresses.select("allows", "n", F.inline(_characters(F.col("address"))))
-    accepted, rejected = (F.sum(F.when(F.col("allows") == a, F.col("n")).otherwise(0)) for a in (True, False))
-    counts = [seen.groupBy(F.col(c).alias("slot")).agg(accepted.alias("accepted"), rejected.alias("rejected"))
-              .withColumn("is_context", F.lit(c == "context")) for c in ("slot", "context")]
-    return written(counts[0].union(counts[1]), "address-model")
+    slots = F.array(*(F.struct(slot.alias("slot"), F.lit(kind).alias("kind"))
+                      for n in range(ORDERS + 1) for slot, kind in zip(_contexts(n), ("", "_contexts"))))
+    counts = _places(addresses, "allows", "n").select("allows", "n", F.inline(slots)).groupBy("slot").agg(*(
+        F.sum(F.when((F.col("allows") == allows) & (F.col("kind") == kind), F.col("n")).otherwise(0)).alias(side + kind)
+        for side, allows in (("accepted", True), ("rejected", False)) for kind in ("", "_contexts")))
+    names = [c for c in counts.columns if c != "slot"]
+    every = addresses.sparkSession.range(SLOTS).select(F.col("id").cast("int").alias("slot")).join(counts, "slot", "left")
+    rows = every.agg(F.array_sort(F.collect_list(F.struct("slot", *(
+        F.coalesce(c, F.lit(0)).cast("double").alias(c) for c in names)))).alias("rows"))
+    return written(rows.select(*(F.col("rows")[c].alias(c) for c in names)), "address-model")
 
 
 def score(addresses: DataFrame, model: DataFrame) -> DataFrame:
     """Difference of the log-likelihoods for each character, for distinct ``address`` values."""
-    tables = [F.broadcast(model.where(F.col("is_context") == c)  # SLOTS rows at most
-                          .select(F.col("slot").alias(name), F.struct("accepted", "rejected").alias(f"{name}_n")))
-              for c, name in ((False, "slot"), (True, "context"))]
-    counts = addresses.select("address", F.inline(_characters(F.col("address")))) \
-        .join(tables[0], "slot", "left").join(tables[1], "context", "left")
-    by_place = counts.groupBy("address", "place").agg(
-        F.array_sort(F.collect_list(F.struct("order", "slot_n", "context_n"))).alias("orders"))
 
     def chance(side: str) -> Column:
         """From the shortest context to the longest: its own counts, and the estimate so far."""
-        return F.aggregate("orders", F.lit(1 / 64), lambda shorter, x:
-                           (F.coalesce(x["slot_n"][side], F.lit(0)) + TRUST * shorter)
-                           / (F.greatest(F.coalesce(x["context_n"][side], F.lit(0)),
-                                         F.coalesce(x["slot_n"][side], F.lit(0))) + TRUST))
-
-    return by_place.groupBy("address").agg(F.avg(F.log(chance("accepted")) - F.log(chance("rejected"))).alias("score"))
+        seen, contexts = (model.select(side + kind).scalar() for kind in ("", "_contexts"))
+        found = F.lit(1 / 64)
+        for n in range(ORDERS + 1):
+            slot, context = _contexts(n)
+            found = (F.get(seen, slot) + TRUST * found) / (F.greatest(F.get(contexts, context), F.get(seen, slot)) + TRUST)
+        return F.log(found)
+
+    return _places(addresses, "address").groupBy("address").agg(F.avg(chance("accepted") - chance("rejected")).alias("score"))
 
 
 def _threshold(scored: DataFrame) -> float:
