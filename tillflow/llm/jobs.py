@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.llm import language, packing, pseudonyms, quality, simhash, tokens, top_scores, url_filter, warc
+from tillflow.llm import language, neighbours, packing, pseudonyms, quality, simhash, tokens, top_scores, url_filter, warc
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -74,3 +74,8 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def highest_inner_products(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 vectors with the highest inner product, for every vector whose id is divisible by 20."""
     return top_scores.top_scores(_table(spark, folder, "embeddings"), F.col("id") % 20 == 0, 20)
+
+
+def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 5 nearest vectors found by cosine, for every vector whose id is divisible by 50."""
+    return neighbours.nearest(_table(spark, folder, "embeddings"), F.col("id") % 50 == 0, 5)
