@@ -2,12 +2,12 @@
 
 The addresses that rules allow or block train two character models, one of
 accepted and one of rejected addresses.  A character's probability depends on
-up to five characters before it: each longer context refines the estimate of
+up to four characters before it: each longer context refines the estimate of
 the shorter one, the more so the more often it was seen.  The difference of the
 two log-likelihoods, divided by the length, is the score.  The threshold is the
 score that best separates addresses set aside from training.
 
-Everything runs as DataFrame expressions.  Contexts are hashed to a fixed number
+Everything runs as DataFrame expressions.  Strings are hashed to a fixed number
 of slots, which bounds the models' size.
 
 Defined cases: a null address, or one without ``://``, has an empty host and path
@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from tillflow.llm.storage import written
 
 #: Characters of context.
-ORDERS = 5
-#: Slots for contexts with their next character: the size of the model that every task gets.
+ORDERS = 4
+#: Slots for strings of characters: the most rows of the model, which every task gets.
 SLOTS = 1 << 17
 #: Observations that a shorter context counts for.
 TRUST = 4.0
@@ -62,10 +62,6 @@ def matching_rule(host: Column, path: Column, rules: list[Rule]) -> Column:
     return found
 
 
-def _slot(text: Column, kind: int) -> Column:
-    return F.pmod(F.xxhash64(text, F.lit(kind)), F.lit(SLOTS)).cast("int")
-
-
 def _places(addresses: DataFrame, *columns: str) -> DataFrame:
     """A row for each character and the end of each address: the place, and the padded address."""
     padded = F.concat(F.lit("^" * ORDERS), "address", F.lit("$"))
@@ -73,44 +69,46 @@ def _places(addresses: DataFrame, *columns: str) -> DataFrame:
                             F.explode(F.sequence(F.lit(1), F.length("address") + 1)).alias("place"))
 
 
-def _contexts(order: int) -> tuple[Column, Column]:
-    """Slots of a character with so many before it, and of those before it alone."""
-    text = F.substring("padded", F.col("place") + (ORDERS - order), F.lit(order + 1))
-    return _slot(text, order), _slot(F.substring(text, 1, order), order + ORDERS + 1)
+def _ending(length: int, before: int = 0) -> Column:
+    """Slot of the string of ``length`` characters that ends at the place, or so many characters before it."""
+    text = F.substring("padded", F.col("place") + (ORDERS + 1 - length - before), F.lit(length))
+    return F.pmod(F.xxhash64(text, F.lit(length)), F.lit(SLOTS)).cast("int")
 
 
 def train(addresses: DataFrame) -> DataFrame:
-    """One row with four arrays of SLOTS counts.
+    """How often strings of each ``slot`` occur in accepted and in rejected addresses: SLOTS rows at most.
 
-    ``accepted`` and ``rejected`` count characters with their context,
-    ``accepted_contexts`` and ``rejected_contexts`` the contexts.
     ``addresses``: address, allows, n (how often it was seen).
     """
-    slots = F.array(*(F.struct(slot.alias("slot"), F.lit(kind).alias("kind"))
-                      for n in range(ORDERS + 1) for slot, kind in zip(_contexts(n), ("", "_contexts"))))
-    counts = _places(addresses, "allows", "n").select("allows", "n", F.inline(slots)).groupBy("slot").agg(*(
-        F.sum(F.when((F.col("allows") == allows) & (F.col("kind") == kind), F.col("n")).otherwise(0)).alias(side + kind)
-        for side, allows in (("accepted", True), ("rejected", False)) for kind in ("", "_contexts")))
-    names = [c for c in counts.columns if c != "slot"]
-    every = addresses.sparkSession.range(SLOTS).select(F.col("id").cast("int").alias("slot")).join(counts, "slot", "left")
-    rows = every.agg(F.array_sort(F.collect_list(F.struct("slot", *(
-        F.coalesce(c, F.lit(0)).cast("double").alias(c) for c in names)))).alias("rows"))
-    return written(rows.select(*(F.col("rows")[c].alias(c) for c in names)), "address-model")
+    slots = F.array(*(_ending(length) for length in range(1, ORDERS + 2)))
+    seen = lambda allows: F.sum(F.when(F.col("allows") == allows, F.col("n")).otherwise(0))
+    return written(_places(addresses, "allows", "n").select("allows", "n", F.explode(slots).alias("slot"))
+                   .groupBy("slot").agg(seen(True).alias("accepted"), seen(False).alias("rejected")), "address-model")
 
 
 def score(addresses: DataFrame, model: DataFrame) -> DataFrame:
     """Difference of the log-likelihoods for each character, for distinct ``address`` values."""
-
-    def chance(side: str) -> Column:
-        """From the shortest context to the longest: its own counts, and the estimate so far."""
-        seen, contexts = (model.select(side + kind).scalar() for kind in ("", "_contexts"))
-        found = F.lit(1 / 64)
-        for n in range(ORDERS + 1):
-            slot, context = _contexts(n)
-            found = (F.get(seen, slot) + TRUST * found) / (F.greatest(F.get(contexts, context), F.get(seen, slot)) + TRUST)
+    # Each character was counted once for every length of string.
+    totals = model.agg(F.sum("accepted") / (ORDERS + 1), F.sum("rejected") / (ORDERS + 1)).first()
+    places = _places(addresses, "address")
+    strings = {f"with_{n}": _ending(n) for n in range(1, ORDERS + 2)} \
+        | {f"context_{n}": _ending(n, before=1) for n in range(1, ORDERS + 1)}
+    places = places.select("address", *(slot.alias(name) for name, slot in strings.items()))
+    for name in strings:
+        places = places.join(F.broadcast(model.select(F.col("slot").alias(name), F.col("accepted").alias(f"{name}_accepted"),
+                                                      F.col("rejected").alias(f"{name}_rejected"))), name, "left")
+
+    def chance(side: str, total: float) -> Column:
+        """From no context to the longest: its own counts, and the estimate so far."""
+        seen = lambda name: F.coalesce(f"{name}_{side}", F.lit(0))
+        found = (seen("with_1") + TRUST / 64) / (total + TRUST)
+        for n in range(1, ORDERS + 1):
+            found = (seen(f"with_{n + 1}") + TRUST * found) \
+                / (F.greatest(seen(f"context_{n}"), seen(f"with_{n + 1}")) + TRUST)
         return F.log(found)
 
-    return _places(addresses, "address").groupBy("address").agg(F.avg(chance("accepted") - chance("rejected")).alias("score"))
+    return places.groupBy("address").agg(
+        F.avg(chance("accepted", totals[0]) - chance("rejected", totals[1])).alias("score"))
 
 
 def _threshold(scored: DataFrame) -> float:
