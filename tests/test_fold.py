@@ -143,24 +143,6 @@ def test_fold_laws_and_partitioning(spark):
     assert sorted(fold.decisions(other).collect()) == sorted(fold.decisions(log).collect())
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_parallel_prefix_equals_ordered_pass(spark, folder):
-    inputs = Inputs(spark, data_dir(folder))
-    args = (inputs.transactions, inputs.deliveries, inputs.stock)
-    fast = fold.fold_stores(*args, parallel_prefix=True)
-    slow = fold.fold_stores(*args, parallel_prefix=False)
-    assert sorted(fast.collect()) == sorted(slow.collect())
-
-
-def test_fixture_on_parallel_prefix(spark):
-    txns, deliveries, stock = _events(spark)
-    fast = fold.fold_stores(txns, deliveries, stock, parallel_prefix=True)
-    slow = fold.fold_stores(txns, deliveries, stock, parallel_prefix=False)
-    assert sorted(fast.collect()) == sorted(slow.collect())
-    assert {r.txn_id for r in fold.decisions(fast).collect() if r.accepted} == {
-        "t1", "t3", "t4", "t7", "t8"}
-
-
 def _random_stores(spark, stores=300, seed=11):
     """Made-up stores with adversarial event mixes, one scenario per store."""
     import datetime as dt
@@ -198,13 +180,13 @@ def _random_stores(spark, stores=300, seed=11):
     return t_df, d_df, stock_df(spark, stock_rows), txns, deliveries, stock_rows
 
 
-def test_random_stores_both_paths_match_replay(spark):
+def test_random_stores_match_replay(spark):
     t_df, d_df, s_df, txns, deliveries, stock_rows = _random_stores(spark)
     stock = [{"retail_id": r, "upc": u, "stock_level": lv, "reorder_quantity": q, "rop": rop,
               "in_restock": f} for r, u, lv, q, rop, f, _ in stock_rows]
     want_dec, want_orders, want_closing = replay(txns, deliveries, stock)
-    for parallel in (True, False):
-        log = fold.fold_stores(t_df, d_df, s_df, parallel_prefix=parallel).cache()
+    for partitions in (1, 5):
+        log = fold.fold_stores(t_df, d_df, s_df, partitions=partitions).cache()
         # At most one open order per store item: between two orders of an item
         # an applied delivery of it must come.
         events = sorted([("o", r.retail_id, r.upc, r.arrival, r.event_id)

@@ -36,7 +36,7 @@ def price_per_kg(label: Column) -> Column:
     factor = F.lit(1)
     for name, scale in UNIT_SCALE.items():
         factor = F.when(unit == name, F.lit(scale)).otherwise(factor)
-    scaled = (number * factor).cast("decimal(18,4)")
+    scaled = (number * factor).try_cast("decimal(18,4)")
     return (F.when(label.isNull() | ~matched, F.lit(None))
             .when(unit == UNIT_WITHOUT_WEIGHT, F.lit(None))
             .otherwise(scaled)).cast("decimal(18,4)")
@@ -50,8 +50,8 @@ def stable_digits(*keys: Column, seed: int = 0, width: int = 12) -> Column:
 
 
 def stable_uuid(*keys: Column, namespace: str) -> Column:
-    """A UUID-shaped id from the md5 of the keys; equal input, equal id."""
-    digest = F.md5(F.concat_ws("\u0001", F.lit(namespace), *[k.cast("string") for k in keys]))
+    """A UUID-shaped id from the md5 of the keys; equal input, equal id, and a null is a key of its own."""
+    digest = F.md5(F.concat_ws("\u0001", F.lit(namespace), *[F.coalesce(k.cast("string"), F.lit("\u0002")) for k in keys]))
     return F.concat_ws(
         "-", F.substring(digest, 1, 8), F.substring(digest, 9, 4), F.substring(digest, 13, 4),
         F.substring(digest, 17, 4), F.substring(digest, 21, 12))
@@ -69,4 +69,4 @@ def make_upc(position: Column, product_id: Column, seed: int = 0) -> Column:
 
 def money_round(col: Column, dtype: str = "decimal(12,2)") -> Column:
     """Round half up to cents and fix the decimal type."""
-    return F.round(col, 2).cast(dtype)
+    return F.round(col, 2).try_cast(dtype)

@@ -27,16 +27,6 @@ Rules:
 The output is one tagged log: ``decision`` rows per basket, ``order`` rows per
 reorder raised, ``delivery`` rows per delivery and ``stock`` rows with each
 item's closing state.
-
-For large stores (atomic mode) decisions are first made in parallel rounds:
-given guessed decisions, running balances per store *item* (chunked window
-sums, so a hot store and a hot item spread over many tasks) check every
-basket at once, giving the next guess.  A decision depends only on earlier
-ones, so the prefix of a store where a round reproduces its input is exactly
-the ordered answer; reorders in that prefix (at most one per item between
-deliveries) follow from the same scans.  Only each store's events from its
-first undecided basket go through the ordered pass, starting from the stock
-at that point.
 """
 
 from __future__ import annotations
@@ -44,12 +34,11 @@ from __future__ import annotations
 from typing import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillflow.functions.columns import stable_uuid
-from tillflow.operators.scans import chunked_running
 
 OPENING, DELIVERY, BASKET = 0, 1, 2
 
@@ -199,9 +188,9 @@ def _apply_basket(store, txn_id, arrival, lines, items, atomic, out):
                 None, None))
 
 
-def fold_sequential(transactions: DataFrame, deliveries: DataFrame, stock: DataFrame,
-                    atomic: bool = True, partitions: int | None = None) -> DataFrame:
-    """The fold with every store's events in one ordered pass; the tagged log."""
+def fold_stores(transactions: DataFrame, deliveries: DataFrame, stock: DataFrame,
+                atomic: bool = True, partitions: int | None = None) -> DataFrame:
+    """Run the store fold, each store's events in one ordered pass; the tagged log (see module doc)."""
     events = fold_events(transactions, deliveries, stock)
     spark = events.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -236,229 +225,6 @@ def delivery_outcomes(log: DataFrame) -> DataFrame:
         F.col("accepted").alias("applied"))
 
 
-EVENT_KEY = ["arrival", "kind", "event_id"]
-
-# Session setting: a store with more baskets than this is folded with the
-# parallel prefix; below it one ordered pass per store is cheaper.
-PARALLEL_PREFIX_CONF = "tillflow.fold.parallelPrefixMinBaskets"
-PARALLEL_PREFIX_DEFAULT = 1_000_000
-
-
-def parallel_prefix_threshold(spark) -> int:
-    return int(spark.conf.get(PARALLEL_PREFIX_CONF, str(PARALLEL_PREFIX_DEFAULT)))
-
-
-# Session setting: the time unit that cuts one item's events into chunks for
-# the running balances (``date_trunc`` units: hour, day, ...).
-SCAN_CHUNK_CONF = "tillflow.fold.scanChunk"
-
-
-def scan_chunk(spark) -> str:
-    return spark.conf.get(SCAN_CHUNK_CONF, "hour")
-
-
-# Session setting: rounds of parallel basket decisions before the ordered pass
-# takes over from each store's first undecided basket.
-DECISION_ROUNDS_CONF = "tillflow.fold.decisionRounds"
-
-
-def decision_rounds(spark) -> int:
-    return int(spark.conf.get(DECISION_ROUNDS_CONF, "2"))
-
-
-def fold_stores(transactions: DataFrame, deliveries: DataFrame, stock: DataFrame,
-                atomic: bool = True, partitions: int | None = None,
-                parallel_prefix: bool | None = None) -> DataFrame:
-    """Run the store fold; returns the tagged fold log (see module doc).
-
-    ``parallel_prefix=None`` decides from the largest store's basket count
-    (one aggregate, one number read back) against the session threshold.
-    """
-    if atomic and parallel_prefix is None:
-        hottest = (transactions.groupBy("retail_id").count()
-                   .agg(F.max("count")).first()[0]) or 0
-        parallel_prefix = hottest > parallel_prefix_threshold(transactions.sparkSession)
-    if atomic and parallel_prefix:
-        return _fold_with_parallel_prefix(transactions, deliveries, stock, partitions)
-    return fold_sequential(transactions, deliveries, stock, atomic, partitions)
-
-
-def _fold_with_parallel_prefix(transactions: DataFrame, deliveries: DataFrame, stock: DataFrame,
-                               partitions: int | None) -> DataFrame:
-    stock = stock.dropDuplicates(STOCK_KEY)
-    items = stock.select(
-        "retail_id", "upc", F.col("stock_level").cast("bigint").alias("opening"),
-        F.col("reorder_quantity").cast("bigint").alias("reorder_quantity"),
-        F.col("rop").cast("double").alias("rop"),
-        F.col("in_restock").cast("boolean").alias("initial_flag"))
-    keys = stock.select("retail_id", "upc", F.lit(True).alias("stocked"))
-    stores = stock.select("retail_id").distinct().withColumn("store_known", F.lit(True))
-
-    # Structural checks that do not depend on stock levels.
-    lines = transactions.select(
-        "retail_id", "txn_id", "arrival",
-        F.posexplode("shopping_list").alias("line_no", "line")
-    ).select("retail_id", "txn_id", "arrival", "line_no", F.col("line.upc").alias("upc"),
-             F.col("line.quantity").alias("quantity")).join(keys, ["retail_id", "upc"], "left")
-    line_ok = F.coalesce(F.col("stocked"), F.lit(False)) & F.coalesce(F.col("quantity") >= 1,
-                                                                      F.lit(False))
-    per_basket = lines.groupBy("txn_id").agg(F.bool_and(line_ok).alias("lines_ok"))
-    baskets = (transactions.select("txn_id", "retail_id", "arrival", "shopping_list")
-               .join(per_basket, "txn_id", "left").join(stores, "retail_id", "left")
-               .withColumn("valid", F.coalesce(F.col("store_known"), F.lit(False))
-                           & F.coalesce(F.col("lines_ok"), F.lit(True))))
-    received = deliveries.join(keys, ["retail_id", "upc"], "left").withColumn(
-        "valid", F.coalesce(F.col("stocked"), F.lit(False))
-        & F.coalesce(F.col("quantity") > 0, F.lit(False)))
-
-    # Stock changes per store item: decrements of structurally valid baskets'
-    # lines and valid deliveries.
-    dec = lines.join(baskets.where("valid").select("txn_id"), "txn_id", "left_semi").select(
-        "retail_id", "upc", "arrival", F.lit(BASKET).alias("kind"),
-        F.col("txn_id").alias("event_id"), "line_no", (-F.col("quantity")).alias("delta"))
-    add = received.where("valid").select(
-        "retail_id", "upc", "arrival", F.lit(DELIVERY).alias("kind"),
-        F.col("order_id").alias("event_id"), F.lit(0).alias("line_no"),
-        F.col("quantity").alias("delta"))
-    changes = dec.unionByName(add).join(items, ["retail_id", "upc"])
-    order = [*EVENT_KEY, "line_no"]
-    key = F.struct(*order)
-    item = ["retail_id", "upc"]
-    chunk = F.date_trunc(scan_chunk(transactions.sparkSession), "arrival")
-
-    def with_guess(guess: DataFrame) -> DataFrame:
-        joined = changes.join(guess.select(F.col("txn_id").alias("event_id"), "accepted"),
-                              "event_id", "left")
-        applied = (F.col("kind") == DELIVERY) | F.coalesce(F.col("accepted"), F.lit(False))
-        return joined.withColumn("applied", applied)
-
-    def stock_checks(guess: DataFrame) -> DataFrame:
-        """Decisions implied by ``guess``: each basket checked against the stock
-        its earlier events leave when the guessed decisions are applied."""
-        ev = with_guess(guess)
-        ev = chunked_running(ev, item, order, chunk, {
-            "net": ("sum", F.when(F.col("applied"), F.col("delta")).otherwise(F.lit(0)), True)})
-        within = F.sum(-F.col("delta")).over(
-            Window.partitionBy("retail_id", "upc", "event_id").orderBy("line_no")
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        baskets_only = ev.where(F.col("kind") == BASKET).withColumn("within", within)
-        before = (F.col("opening") + F.col("net")
-                  + F.when(F.col("applied"), F.col("within")).otherwise(F.lit(0)))
-        return (baskets_only.groupBy(F.col("event_id").alias("txn_id"))
-                .agg(F.bool_and(before - F.col("within") >= 0).alias("accepted")))
-
-    # Decisions by rounds: each round re-checks every basket against the stock
-    # the previous round's decisions leave.  A decision depends only on
-    # earlier ones, so the prefix of a store where a round reproduces its
-    # input is the ordered answer, and every round extends it.
-    guess = baskets.where("valid").select("txn_id", F.lit(True).alias("accepted"))
-    for _ in range(decision_rounds(transactions.sparkSession)):
-        guess = stock_checks(guess).checkpoint(eager=True)
-    again = stock_checks(guess)
-    disagree = (guess.join(again.withColumnRenamed("accepted", "again"), "txn_id")
-                .where(F.col("accepted") != F.col("again")).select("txn_id"))
-    conflicts = (baskets.join(disagree, "txn_id", "left_semi")
-                 .groupBy("retail_id").agg(F.min(F.struct(
-                     "arrival", F.lit(BASKET).alias("kind"), F.col("txn_id").alias("event_id")))
-                     .alias("conflict")))
-
-    # With those decisions: balance after each applied event, and reorders.
-    events = with_guess(guess).where("applied")
-    events = chunked_running(events, item, order, chunk, {
-        "net": ("sum", F.col("delta"), True),
-        "last_delivery": ("max", F.when(F.col("kind") == DELIVERY, key), True),
-    }).withColumn("balance", F.col("opening") + F.col("net"))
-    # A decrement that leaves stock below the reorder point crosses it.  An
-    # order is raised at the first crossing after the last delivery (or from
-    # the start, unless an order was already open); it stays open until the
-    # next delivery.
-    crossed = (F.col("kind") == BASKET) & (F.col("balance") < F.col("rop"))
-    events = chunked_running(events.withColumn("crossed", crossed), item, order, chunk, {
-        "crossed_before": ("max", F.when(F.col("crossed"), key), False),
-        "crossed_upto": ("max", F.when(F.col("crossed"), key), True),
-    })
-    ld, before_key, upto = F.col("last_delivery"), F.col("crossed_before"), F.col("crossed_upto")
-    start_flag = F.when(ld.isNull(), F.col("initial_flag")).otherwise(F.lit(False))
-    first_in_segment = before_key.isNull() | (ld.isNotNull() & (before_key < ld))
-    open_in_segment = upto.isNotNull() & (ld.isNull() | (upto > ld))
-    events = (events
-              .withColumn("raise", F.col("crossed") & first_in_segment & ~start_flag)
-              .withColumn("flag_after", start_flag | open_in_segment)
-              .checkpoint(eager=True))
-    conflicts = conflicts.checkpoint(eager=True)
-    baskets = baskets.join(guess.withColumnRenamed("accepted", "guessed"), "txn_id", "left")
-
-    def split(df: DataFrame, key) -> tuple[DataFrame, DataFrame]:
-        marked = df.join(conflicts, "retail_id", "left").withColumn(
-            "in_prefix", F.col("conflict").isNull() | (key < F.col("conflict")))
-        return (marked.where("in_prefix").drop("conflict", "in_prefix"),
-                marked.where(~F.col("in_prefix")).drop("conflict", "in_prefix"))
-
-    basket_key = F.struct("arrival", F.lit(BASKET).alias("kind"), F.col("txn_id").alias("event_id"))
-    delivery_key = F.struct("arrival", F.lit(DELIVERY).alias("kind"),
-                            F.col("order_id").alias("event_id"))
-    early_baskets, late_baskets = split(baskets, basket_key)
-    early_deliveries, late_deliveries = split(received, delivery_key)
-    early_events, _ = split(events, F.struct(*EVENT_KEY))
-
-    # Stock, flag and counters at the conflict (or at the end for stores without one).
-    last = F.struct(*order)
-    reached = early_events.groupBy("retail_id", "upc").agg(
-        F.max_by(F.struct("balance", "flag_after"), last).alias("s"),
-        F.sum(F.when(F.col("kind") == BASKET, -F.col("delta")).otherwise(0)).alias("sold"),
-        F.sum(F.when(F.col("kind") == DELIVERY, F.col("delta")).otherwise(0)).alias("received"),
-        F.sum(F.col("raise").cast("int")).alias("orders"))
-    state = items.join(reached, ["retail_id", "upc"], "left").select(
-        "retail_id", "upc", "reorder_quantity", "rop",
-        F.coalesce(F.col("s.balance"), F.col("opening")).alias("stock_level"),
-        F.coalesce(F.col("s.flag_after"), F.col("initial_flag")).alias("in_restock"),
-        F.coalesce("sold", F.lit(0)).cast("bigint").alias("sold"),
-        F.coalesce("received", F.lit(0)).cast("bigint").alias("received"),
-        F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders"))
-    settled = state.join(conflicts, "retail_id", "left_anti")
-    handed = state.join(conflicts.select("retail_id"), "retail_id", "left_semi")
-
-    tail = fold_sequential(late_baskets.select("txn_id", "retail_id", "arrival", "shopping_list"),
-                           late_deliveries.select("order_id", "retail_id", "upc", "quantity",
-                                                  "arrival"),
-                           handed, atomic=True, partitions=partitions)
-    tail_stock = tail.where(F.col("tag") == "stock").alias("t").join(
-        handed.select("retail_id", "upc", F.col("sold").alias("p_sold"),
-                      F.col("received").alias("p_received"), F.col("orders").alias("p_orders")),
-        ["retail_id", "upc"]).select(
-        "tag", "retail_id", "event_id", "arrival", "accepted", "upc", "quantity", "stock_level",
-        "in_restock", (F.col("sold") + F.col("p_sold")).alias("sold"),
-        (F.col("decremented") + F.col("p_sold")).alias("decremented"),
-        (F.col("received") + F.col("p_received")).alias("received"),
-        (F.col("orders") + F.col("p_orders")).alias("orders"))
-
-    null = {f.name: F.lit(None).cast(f.dataType) for f in FOLD_LOG.fields}
-
-    def tagged(df: DataFrame, tag: str, **cols) -> DataFrame:
-        values = {**null, "tag": F.lit(tag), **cols}
-        return df.select(*[values[f.name].alias(f.name) for f in FOLD_LOG.fields])
-
-    early = [
-        tagged(early_baskets, "decision", retail_id=F.col("retail_id"),
-               event_id=F.col("txn_id"), arrival=F.col("arrival"),
-               accepted=F.col("valid") & F.coalesce(F.col("guessed"), F.lit(True))),
-        tagged(early_events.where("raise"), "order", retail_id=F.col("retail_id"),
-               event_id=F.col("event_id"), arrival=F.col("arrival"), upc=F.col("upc"),
-               quantity=F.col("reorder_quantity")),
-        tagged(early_deliveries, "delivery", retail_id=F.col("retail_id"),
-               event_id=F.col("order_id"), arrival=F.col("arrival"), accepted=F.col("valid"),
-               upc=F.col("upc"), quantity=F.col("quantity")),
-        tagged(settled, "stock", retail_id=F.col("retail_id"), upc=F.col("upc"),
-               stock_level=F.col("stock_level"), in_restock=F.col("in_restock"),
-               sold=F.col("sold"), decremented=F.col("sold"), received=F.col("received"),
-               orders=F.col("orders")),
-    ]
-    out = tail.where(F.col("tag") != "stock").unionByName(tail_stock)
-    for part in early:
-        out = out.unionByName(part)
-    return out
-
-
 def rejection_reasons(transactions: DataFrame, stock: DataFrame, log: DataFrame) -> DataFrame:
     """Why each rejected basket was rejected.
 

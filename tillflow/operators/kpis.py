@@ -33,14 +33,14 @@ def sold_lines(transactions: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame
 def sales_velocity(transactions: DataFrame) -> DataFrame:
     """Units sold per upc over all given baskets."""
     return (sold_lines(transactions).groupBy("upc")
-            .agg(F.sum("quantity").cast("bigint").alias("velocity")))
+            .agg(F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("velocity")))
 
 
 def daily_store_velocity(transactions: DataFrame) -> DataFrame:
     """Units sold per business day, store and upc."""
     lines = sold_lines(transactions).withColumn("business_date", business_date())
     return (lines.groupBy("business_date", "retail_id", "upc")
-            .agg(F.sum("quantity").cast("bigint").alias("velocity")))
+            .agg(F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("velocity")))
 
 
 def _ranked(df: DataFrame, order: list, k: int) -> DataFrame:
@@ -60,7 +60,7 @@ def top_customer(transactions: DataFrame, k: int = 1) -> DataFrame:
 def product_groups(transactions: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     """Units per ``(upc, description, price)`` group, optionally per extra keys."""
     return (sold_lines(transactions, keys).groupBy(*keys, "upc", "description", "price")
-            .agg(F.sum("quantity").cast("bigint").alias("units")))
+            .agg(F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("units")))
 
 
 def best_order() -> list:
@@ -120,7 +120,7 @@ def kpis_by(transactions: DataFrame, keys: list[str]) -> DataFrame:
                                                              f"array<{entry}>")))).alias("e"))
     rows = rows.select(*keys, "e.*")
     per_group = rows.groupBy(*keys, "kind", "client_id", "upc", "description", "price").agg(
-        F.max("total_cost").alias("max_total"), F.sum("quantity").cast("bigint").alias("units"))
+        F.max("total_cost").alias("max_total"), F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("units"))
     is_client = (F.col("kind") == "c") & F.col("client_id").isNotNull() & F.col("max_total").isNotNull()
     is_group = (F.col("kind") == "p") & F.col("upc").isNotNull()
     revenue = F.round(F.col("price") * F.col("units"), 2).cast(REVENUE)

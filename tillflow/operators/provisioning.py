@@ -35,11 +35,9 @@ def attach_category_bands(products: DataFrame, bands: DataFrame) -> DataFrame:
     joined = products.join(bands.select("category", "min_qty", "max_qty"), "category", "left")
     missing = F.raise_error(F.concat(F.lit("no quantity band for category "),
                                      F.coalesce(F.col("category"), F.lit("<null>"))))
-    checked = F.when(F.col("min_qty").isNull() | F.col("max_qty").isNull(), missing)
-    return joined.select(
-        *[c for c in products.columns],
-        F.coalesce(checked.cast("int"), F.col("min_qty")).alias("min_qty"),
-        F.col("max_qty"))
+    # In a filter, which no later choice of columns can leave out.
+    checked = F.when(F.col("min_qty").isNull() | F.col("max_qty").isNull(), missing.cast("boolean"))
+    return joined.where(F.coalesce(checked, F.lit(True))).select(*products.columns, "min_qty", "max_qty")
 
 
 def catalog_positions(products: DataFrame) -> DataFrame:

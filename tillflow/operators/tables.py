@@ -16,14 +16,12 @@ STOCK_VIEW = ["retail_id", "upc", "stock_level", "reorder_quantity", "rop", "in_
 
 
 def inventories_for(stock: DataFrame, retail_ids: list[str] | DataFrame | None = None) -> DataFrame:
-    """All stock rows, or those of the given stores (a semi join, so repeats add nothing)."""
+    """All stock rows, or those of the given stores; a list of ids reaches the scan as a filter."""
     if retail_ids is None or (isinstance(retail_ids, list) and not retail_ids):
         return stock
     if isinstance(retail_ids, list):
-        ids = stock.sparkSession.createDataFrame([(r,) for r in retail_ids], "retail_id string")
-    else:
-        ids = retail_ids.select("retail_id")
-    return stock.join(ids, "retail_id", "left_semi")
+        return stock.where(F.col("retail_id").isin(retail_ids))
+    return stock.join(retail_ids.select("retail_id"), "retail_id", "left_semi")
 
 
 def find_stock_item(stock: DataFrame, keys: DataFrame) -> DataFrame:

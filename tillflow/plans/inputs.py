@@ -33,8 +33,8 @@ class Inputs:
 
     @property
     def stock(self) -> DataFrame:
-        """Store stock, one row per store item (copies of a row collapse)."""
-        return self.table("stock_levels").dropDuplicates(["retail_id", "upc"])
+        """Store stock, one row per store item."""
+        return self.table("stock_levels")
 
     @property
     def warehouse(self) -> DataFrame:

@@ -567,7 +567,7 @@ LEFT JOIN ordered o USING (retail_id, upc)
 
 def _uuid_sql(namespace: str, *keys: str) -> str:
     """DuckDB form of the package's repeatable ids: an md5 of the keys, UUID-shaped."""
-    digest = f"md5(concat_ws(chr(1), '{namespace}', {', '.join(keys)}))"
+    digest = f"md5(concat_ws(chr(1), '{namespace}', {', '.join(f'coalesce({k}, chr(2))' for k in keys)}))"
     parts = [(1, 8), (9, 4), (13, 4), (17, 4), (21, 12)]
     return " || '-' || ".join(f"substr({digest}, {a}, {n})" for a, n in parts)
 

@@ -123,10 +123,10 @@ def save_stats(spark: SparkSession, root: str, trial_number: str = "1",
     """
     inputs = Inputs(spark, root)
     ws = workspace or Workspace(spark, new_run_folder(spark, "stats"))
-    run_at = run_at or dt.datetime(2026, 12, 8, 23, 59, 59)
+    stamp = F.current_timestamp() if run_at is None else F.lit(run_at).cast("timestamp")
     txns = inputs.transactions
     record = kpis.kpi_record(txns).select(
-        F.lit(run_at).cast("timestamp").alias("run_at"),
+        stamp.alias("run_at"),
         F.lit(trial_number).alias("trial_number"), *kpis.KPI_COLUMNS)
     ws.append("statistics", record)
     ws.append("velocity", kpis.sales_velocity(txns).withColumn("trial_number", F.lit(trial_number)),

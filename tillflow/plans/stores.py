@@ -24,23 +24,12 @@ def run_fold(inputs: Inputs, ws: Workspace | None, atomic: bool = True) -> DataF
     """
     if ws is not None:
         inputs.keep_in(ws)
-    log = fold.fold_stores(inputs.transactions, inputs.deliveries, inputs.stock, atomic=atomic,
-                           parallel_prefix=hot_store(inputs))
+    log = fold.fold_stores(inputs.transactions, inputs.deliveries, inputs.stock, atomic=atomic)
     if ws is None:
         return log
     return ws.write("fold_log", log)
 
 
-def hot_store(inputs: Inputs) -> bool:
-    """Whether the busiest store topic is above the parallel-prefix threshold.
-
-    Counts messages per basket topic, reading only the topic column.
-    """
-    per_topic = inputs.messages.select("topic").where(msg.is_basket_topic(F.col("topic")))
-    hottest = per_topic.groupBy("topic").count().agg(F.max("count")).first()[0] or 0
-    return hottest > fold.parallel_prefix_threshold(inputs.spark)
-
-
 def apply_sales(spark: SparkSession, root: str, atomic: bool = True) -> DataFrame:
     """Accept or reject each basket against its store's running stock."""
     return fold.decisions(run_fold(Inputs(spark, root), None, atomic))
@@ -75,7 +64,7 @@ def valid_sales(spark: SparkSession, root: str) -> DataFrame:
 def valid_sales_messages(valid: DataFrame) -> DataFrame:
     """Accepted baskets as messages on ``<city>.<retail_id>.validtxns``.
 
-    The value is the basket as it arrived; the message time is its arrival.
+    The value is the decoded basket written as JSON again; the message time is its arrival.
     """
     topic = F.concat_ws(".", "city", "retail_id", F.lit("validtxns"))
     value = F.to_json(F.struct("txn_id", "date", "client_id", "shopping_list", "total_cost"),

@@ -80,27 +80,49 @@ def is_valid_topic(topic: Column) -> Column:
     return (F.size(parts) == 3) & (parts.getItem(2) == "validtxns")
 
 
-def _is_json_object(text: Column, corrupt: Column, parsed: Column) -> Column:
-    # A value that decoded cleanly is an object.  Values the reader flagged are
-    # re-parsed (only those rows) to tell a malformed or non-object value from
-    # an object with a field of the wrong type.
-    reparsed = F.try_parse_json(text).isNotNull() & F.ltrim(text).startswith("{")
-    return (F.when(text.isNull() | (F.trim(text) == ""), F.lit(False))
-            .when(parsed.isNull(), F.lit(False))
-            .when(corrupt.isNull(), F.lit(True))
-            .otherwise(reparsed))
+def _field(name: str, dtype: str = "variant") -> Column:
+    """A field of the message's object; null if it is absent or no such type."""
+    return F.try_variant_get("doc", f"$[0].{name}", dtype)
+
+
+def _has_type(name: str, dtype: str) -> Column:
+    """Whether the message gives the field with this JSON type."""
+    return F.coalesce(F.schema_of_variant(_field(name)) == dtype, F.lit(False))
+
+
+def _is_json_object() -> Column:
+    """Whether the value is one JSON object and nothing else.
+
+    ``doc`` is the text parsed between brackets, so text behind an object makes
+    it malformed or gives it a second element.
+    """
+    single = F.size(F.try_variant_get("doc", "$", "array<variant>")) == 1
+    return F.coalesce(single & F.try_variant_get("doc", "$[0]", "map<string,variant>").isNotNull(), F.lit(False))
 
 
 def _parse_once(df: DataFrame, keep: list[str], text: Column, schema) -> DataFrame:
-    """Add ``raw`` (the text) and ``v`` (the decoded struct), parsing each value once.
+    """Add ``raw`` (the text), ``v`` (the decoded struct) and ``doc`` (the value with its own types).
 
     The parse sits inside a generator, so a later filter on the decoded
     fields cannot be pushed beneath it and re-evaluate the parse.
     """
-    parsed = F.struct(text.alias("raw"), F.from_json(text, schema, JSON_OPTIONS).alias("v"))
+    parsed = F.struct(text.alias("raw"), F.from_json(text, schema, JSON_OPTIONS).alias("v"),
+                      F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).alias("doc"))
     return df.select(*keep, F.inline(F.array(parsed)))
 
 
+def _basket_lines() -> Column:
+    """The lines one by one, for lists that do not decode as a whole (a quantity like 2.0, a line that is no object)."""
+    return F.transform(_field("shopping_list", "array<variant>"), lambda line: F.struct(*(
+        F.try_variant_get(line, f"$.{f.name}", f.dataType.simpleString()).alias(f.name)
+        for f in schemas.BASKET_LINE.fields)))
+
+
+def parse_date(text: Column) -> Column:
+    """Zone-less ISO text as a timestamp; null without a full date."""
+    return F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}"), F.try_to_timestamp(text))
+
+
 def decode_baskets(messages: DataFrame, dedupe_positions: bool = True) -> DataFrame:
     """Decode basket-topic values; ``reason`` is null for accepted ones.
 
@@ -117,18 +139,18 @@ def decode_baskets(messages: DataFrame, dedupe_positions: bool = True) -> DataFr
                               cols["city"].alias("city"), cols["retail_id"].alias("retail_id"))
     decoded = _parse_once(routed, [*POSITION, "timestamp", "city", "retail_id"],
                           value_text(F.col("value")), schemas.BASKET_VALUE)
-    is_object = _is_json_object(F.col("raw"), F.col("v._corrupt_record"), F.col("v"))
-    complete = (F.col("v.txn_id").isNotNull() & (F.col("v.txn_id") != "")
-                & F.col("v.shopping_list").isNotNull())
-    reason = (F.when(~is_object, F.lit("corrupt"))
+    complete = (_has_type("txn_id", "STRING") & (_field("txn_id", "string") != "")
+                & _field("shopping_list", "array<variant>").isNotNull())
+    clean = F.col("v._corrupt_record").isNull() & F.col("v.shopping_list").isNotNull()
+    reason = (F.when(~_is_json_object(), F.lit("corrupt"))
               .when(~complete, F.lit("incomplete")))
     return decoded.select(
         *POSITION, "timestamp", "city", "retail_id", "raw",
-        F.col("v.txn_id").alias("txn_id"),
-        F.try_to_timestamp(F.col("v.date")).alias("date"),
-        F.col("v.client_id").alias("client_id"),
-        F.col("v.total_cost").alias("total_cost"),
-        F.col("v.shopping_list").alias("shopping_list"),
+        F.coalesce("v.txn_id", _field("txn_id", "string")).alias("txn_id"),
+        parse_date(F.coalesce("v.date", _field("date", "string"))).alias("date"),
+        F.coalesce("v.client_id", _field("client_id", "string")).alias("client_id"),
+        F.coalesce("v.total_cost", _field("total_cost", "decimal(12,2)")).alias("total_cost"),
+        F.when(clean, F.col("v.shopping_list")).otherwise(_basket_lines()).alias("shopping_list"),
         reason.alias("reason"),
     )
 
@@ -144,10 +166,13 @@ def read_messages(messages: DataFrame) -> DataFrame:
 
 
 def quarantine_bad_messages(messages: DataFrame) -> DataFrame:
-    """Basket messages set aside, with the reason and the raw text."""
-    decoded = decode_baskets(messages)
+    """Basket messages set aside, with the reason and the raw text.
+
+    Copies are removed among the bad messages only, so the good ones are not shuffled.
+    """
+    decoded = decode_baskets(messages, dedupe_positions=False)
     return decoded.where(F.col("reason").isNotNull()).select(
-        *POSITION, "timestamp", "raw", "reason")
+        *POSITION, "timestamp", "raw", "reason").dropDuplicates(POSITION)
 
 
 TRANSACTION_COLUMNS = ["txn_id", "retail_id", "city", "arrival", "date", "client_id",
@@ -199,9 +224,8 @@ def decode_deliveries(messages: DataFrame) -> DataFrame:
     decoded = _parse_once(receipts, ["topic", "partition", "offset", "timestamp"],
                           value_text(F.col("value")), schemas.ORDER_VALUE)
     good = decoded.where(
-        F.col("v").isNotNull() & F.col("v._corrupt_record").isNull()
-        & F.col("v.order_id").isNotNull() & F.col("v.retail_id").isNotNull()
-        & F.col("v.upc").isNotNull() & F.col("v.quantity").isNotNull())
+        _is_json_object() & _has_type("order_id", "STRING") & _has_type("retail_id", "STRING")
+        & _has_type("upc", "STRING") & _has_type("quantity", "BIGINT") & F.col("v.quantity").isNotNull())
     return good.select("topic", "partition", "offset", "timestamp",
                        F.col("v.order_id").alias("order_id"), F.col("v.retail_id").alias("retail_id"),
                        F.col("v.upc").alias("upc"), F.col("v.quantity").alias("quantity"))
@@ -214,18 +238,9 @@ def read_deliveries(messages: DataFrame) -> DataFrame:
     ``upc`` and an integer ``quantity``; the first copy by arrival position
     counts, arriving at its timestamp.  The store is the value's retail_id.
     """
-    receipts = messages.where(topic_parts(F.col("topic")).getItem(1) == "receiveorder")
-    decoded = _parse_once(receipts, ["topic", "partition", "offset", "timestamp"],
-                          value_text(F.col("value")), schemas.ORDER_VALUE)
-    good = decoded.where(
-        F.col("v").isNotNull() & F.col("v._corrupt_record").isNull()
-        & F.col("v.order_id").isNotNull() & F.col("v.retail_id").isNotNull()
-        & F.col("v.upc").isNotNull() & F.col("v.quantity").isNotNull())
     order = F.struct("timestamp", "partition", "offset")
-    payload = F.struct(F.col("v.retail_id").alias("retail_id"), F.col("v.upc").alias("upc"),
-                       F.col("v.quantity").alias("quantity"),
-                       F.col("timestamp").alias("arrival"))
-    return (good.groupBy(F.col("v.order_id").alias("order_id"))
+    payload = F.struct("retail_id", "upc", "quantity", F.col("timestamp").alias("arrival"))
+    return (decode_deliveries(messages).groupBy("order_id")
             .agg(F.min_by(payload, order).alias("d"))
             .select("order_id", "d.retail_id", "d.upc", "d.quantity", "d.arrival"))
 
@@ -258,7 +273,7 @@ def decode_transactions_from_valid_topics(messages: DataFrame) -> DataFrame:
     return decoded.where(F.col("v.txn_id").isNotNull()).select(
         "timestamp", "city", "retail_id",
         F.col("v.txn_id").alias("txn_id"),
-        F.try_to_timestamp(F.col("v.date")).alias("date"),
+        parse_date(F.col("v.date")).alias("date"),
         F.col("v.client_id").alias("client_id"),
         F.col("v.total_cost").alias("total_cost"),
         F.col("v.shopping_list").alias("shopping_list"))

@@ -2,20 +2,11 @@
 
 The message log is read as a file stream with the declared message schema
 (a Kafka source gives the same columns).  Offsets live in the query's
-checkpoint.  The default fold stream keeps per-store state in the state store
-(``stream_store_baskets_in_state_store``, see ``stateful_fold``), and restock
-receipts are a streaming deduplication and sum.  The alternative
-``StoreFoldStream`` and ``RestockStream`` keep state as snapshot tables in
-``foreachBatch``:
-
-* the state after micro-batch ``b`` is a snapshot written under version
-  ``b + 1``; every output of batch ``b`` is written under batch number ``b``
-  with overwrite, and the state snapshot is written last.  A batch replayed
-  after a failure therefore rewrites the same outputs and never applies twice;
-* basket and delivery ids already applied are kept in a *seen* table, so a
-  redelivery in a later micro-batch counts once;
-* events inside a micro-batch are folded in arrival order; a row that reaches
-  the stream after rows with a later arrival is applied when it arrives.
+checkpoint.  The fold keeps each store's items and the ids already applied in
+the state store (see ``stateful_fold``), so a redelivery in a later micro-batch
+counts once; restock receipts are a streaming deduplication and sum.  Every
+output of a micro-batch is written under its number with overwrite, so a batch
+replayed after a failure rewrites the same rows.
 
 Downstream streams (velocity, archive) read the valid-sales messages the fold
 publishes, deduplicating by ``txn_id`` in the state store.
@@ -31,7 +22,6 @@ from pyspark.sql import types as T
 
 from tillflow import schemas
 from tillflow.operators import baskets, fold, kpis
-from tillflow.plans.stores import closing_stock_table, valid_sales_messages
 from tillflow.sources import messages as msg
 from tillflow.sources.tables import Workspace, path_exists
 
@@ -75,118 +65,16 @@ def _write_batch(ws: Workspace, name: str, batch: int, df: DataFrame) -> None:
     df.write.mode("overwrite").parquet(_batch_path(ws, name, batch))
 
 
-def _state_version(ws: Workspace, name: str, batch: int) -> DataFrame:
-    """State before ``batch``: the latest snapshot at or below its version."""
-    return ws.read(name, version=ws.latest_version(name, at_most=batch))
-
-
 def _new_events(ws: Workspace, name: str, events: DataFrame, key: str, batch: int) -> DataFrame:
     """Events of this batch whose id no earlier batch applied."""
     earlier = ws.read_log(f"{name}_seen", SEEN).where(F.col("batch") != batch)
     return events.join(earlier.select(F.col("event_id").alias(key)), key, "left_anti")
 
 
-class StoreFoldStream:
-    """The store fold over a message stream, starting from an opening stock table."""
-
-    def __init__(self, spark: SparkSession, ws: Workspace, opening_stock: DataFrame,
-                 atomic: bool = True):
-        self.spark, self.ws, self.atomic = spark, ws, atomic
-        if not ws.has("stock"):
-            ws.write("stock", opening_stock, version=0)
-
-    def process(self, batch_df: DataFrame, batch_id: int) -> None:
-        ws = self.ws
-        if ws.has_version("stock", batch_id + 1):
-            return
-        batch_df = batch_df.persist()
-        _write_batch(ws, "quarantine", batch_id, msg.quarantine_bad_messages(batch_df))
-        # Decoded once per micro-batch and read back for every later step.
-        _write_batch(ws, "batch_txns", batch_id,
-                     _new_events(ws, "txn", msg.read_transactions(batch_df), "txn_id", batch_id))
-        _write_batch(ws, "batch_deliveries", batch_id,
-                     _new_events(ws, "order", msg.read_deliveries(batch_df), "order_id", batch_id))
-        txns = self.spark.read.parquet(_batch_path(ws, "batch_txns", batch_id))
-        deliveries = self.spark.read.parquet(_batch_path(ws, "batch_deliveries", batch_id))
-        stock = _state_version(ws, "stock", batch_id)
-        log_path = _batch_path(ws, "fold_log", batch_id)
-        fold.fold_stores(txns, deliveries, stock, atomic=self.atomic).write.mode(
-            "overwrite").parquet(log_path)
-        log = self.spark.read.parquet(log_path)
-        decisions = fold.decisions(log)
-        _write_batch(ws, "decisions", batch_id, decisions)
-        _write_batch(ws, "reorder_requests", batch_id, fold.orders(log))
-        accepted = txns.join(decisions.where("accepted").select("txn_id"), "txn_id", "left_semi")
-        _write_batch(ws, "valid_messages", batch_id, valid_sales_messages(accepted))
-        _write_batch(ws, "txn_seen", batch_id, txns.select(F.col("txn_id").alias("event_id")))
-        _write_batch(ws, "order_seen", batch_id,
-                     deliveries.select(F.col("order_id").alias("event_id")))
-        # Written last: this snapshot marks the batch applied.
-        ws.write("stock", closing_stock_table(stock, log), version=batch_id + 1)
-        batch_df.unpersist()
-
-    def run(self, source: DataFrame) -> None:
-        run_until_caught_up(source, self.ws.path("checkpoints/fold"), self.process)
-
-    def closing_stock(self) -> DataFrame:
-        return self.ws.read("stock")
-
-
 STOCK_OUT = ["retail_id", "upc", "stock_level", "reorder_quantity", "rop", "in_restock",
              "lead_time"]
 
 
-def stream_store_baskets(spark: SparkSession, ws: Workspace, location: str,
-                         opening_stock: DataFrame, max_files: int | None = None) -> DataFrame:
-    """Run the streaming fold until caught up; returns the closing stock."""
-    job = StoreFoldStream(spark, ws, opening_stock)
-    job.run(message_stream(spark, location, max_files))
-    return job.closing_stock().select(*STOCK_OUT)
-
-
-class RestockStream:
-    """Deliveries applied to store stock as they arrive on the receive topics."""
-
-    def __init__(self, spark: SparkSession, ws: Workspace, opening_stock: DataFrame):
-        self.spark, self.ws = spark, ws
-        if not ws.has("receipt_stock"):
-            ws.write("receipt_stock", opening_stock.select(
-                "retail_id", "upc", "stock_level", "in_restock",
-                F.lit(0).cast("bigint").alias("received")), version=0)
-
-    def process(self, batch_df: DataFrame, batch_id: int) -> None:
-        ws = self.ws
-        if ws.has_version("receipt_stock", batch_id + 1):
-            return
-        deliveries = _new_events(ws, "receipt", msg.read_deliveries(batch_df), "order_id", batch_id)
-        stock = _state_version(ws, "receipt_stock", batch_id)
-        keys = stock.select("retail_id", "upc")
-        good = (deliveries.join(keys, ["retail_id", "upc"], "left_semi")
-                .where(F.col("quantity") > 0)
-                .groupBy("retail_id", "upc").agg(F.sum("quantity").cast("bigint").alias("_add")))
-        joined = stock.join(good, ["retail_id", "upc"], "left")
-        got = F.col("_add").isNotNull()
-        updated = joined.select(
-            "retail_id", "upc",
-            (F.col("stock_level") + F.coalesce("_add", F.lit(0))).cast("bigint").alias("stock_level"),
-            F.when(got, F.lit(False)).otherwise(F.col("in_restock")).alias("in_restock"),
-            (F.col("received") + F.coalesce("_add", F.lit(0))).cast("bigint").alias("received"))
-        _write_batch(ws, "receipt_seen", batch_id,
-                     deliveries.select(F.col("order_id").alias("event_id")))
-        ws.write("receipt_stock", updated, version=batch_id + 1)
-
-    def run(self, source: DataFrame) -> None:
-        receipts = source.where(msg.topic_parts(F.col("topic")).getItem(1) == "receiveorder")
-        run_until_caught_up(receipts, self.ws.path("checkpoints/receipts"), self.process)
-
-
-def stream_restock_receipts(spark: SparkSession, ws: Workspace, location: str,
-                            opening_stock: DataFrame, max_files: int | None = None) -> DataFrame:
-    job = RestockStream(spark, ws, opening_stock)
-    job.run(message_stream(spark, location, max_files))
-    return ws.read("receipt_stock")
-
-
 def valid_sales_stream(spark: SparkSession, ws: Workspace, city: str | None = None) -> DataFrame:
     """Accepted baskets read back from the valid-sales topics, each once."""
     stream = spark.readStream.schema(T.StructType([
@@ -278,7 +166,7 @@ def preview_stream(spark: SparkSession, ws: Workspace, location: str, rows: int
     query.awaitTermination()
 
 
-def stream_store_baskets_in_state_store(spark: SparkSession, ws: Workspace, location: str,
+def stream_store_baskets(spark: SparkSession, ws: Workspace, location: str,
                                         opening_stock: DataFrame,
                                         max_files: int | None = None) -> DataFrame:
     """The store fold as a stream with per-store state in the state store.
@@ -329,7 +217,7 @@ RECEIVED = T.StructType([T.StructField("retail_id", T.StringType()),
                          T.StructField("batch", T.IntegerType())])
 
 
-def stream_restock_receipts_in_state_store(spark: SparkSession, ws: Workspace, location: str,
+def stream_restock_receipts(spark: SparkSession, ws: Workspace, location: str,
                                            opening_stock: DataFrame,
                                            max_files: int | None = None) -> DataFrame:
     """Deliveries applied to store stock as they arrive, with the state store.
