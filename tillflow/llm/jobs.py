@@ -18,12 +18,10 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Encode and decode every document; digests of both results."""
-    encoded = _table(spark, folder, "documents").select(
-        "doc_id", tokens.encode(spark, F.col("text")).alias("ids"))
-    return encoded.select(
+    return tokens.round_trip(_table(spark, folder, "documents")).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(tokens.decode(spark, F.col("ids")), 256).alias("decoded_sha256"))
+        F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:

@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.taskcontext import TaskContext
 
 from tillflow.llm.storage import written
+from tillflow.llm.text import slices
 from tillflow.llm.tokens import vocabulary, vocabulary_text
 
 SEQUENCE_LENGTH = 4096
@@ -95,7 +96,7 @@ def tokenized(documents: DataFrame, vocabulary_file: str | None = None) -> DataF
         names = vocabulary(shared.value)
         part, before = TaskContext.get().partitionId(), defaultdict(int)
         end = np.array([END_OF_DOCUMENT], names.dtype)
-        for batch in batches:
+        for batch in slices(batches):
             ids = [np.concatenate([x, end]) for x in names.encode_batch(batch["text"])]
             places = []
             for source, x in zip(batch["source"], ids):
@@ -149,7 +150,7 @@ def pack(documents: DataFrame, length: int = SEQUENCE_LENGTH,
                      "token-places")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in slices(batches):
             rows = []
             for doc, queue, at, n, ids in zip(batch["doc_id"], batch["queue"], batch["at"], batch["n"],
                                               batch["ids"]):

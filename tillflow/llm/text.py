@@ -6,10 +6,14 @@ import functools
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 
 #: Characters handled at once.
 BLOCK_CHARS = 1 << 20
 
+#: Rows whose results are held at once, where results are much larger than the rows.
+SLICE_ROWS = 500
+
 SPACE, LETTER, DIGIT, SIGN = 0, 1, 2, 3
 
 
@@ -31,3 +35,10 @@ def blocks(texts: list[str]) -> Iterator[list[str]]:
             block, size = [], 0
     if block:
         yield block
+
+
+def slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Spark's batches in slices of SLICE_ROWS rows."""
+    for batch in batches:
+        for at in range(0, len(batch), SLICE_ROWS):
+            yield batch.iloc[at:at + SLICE_ROWS]

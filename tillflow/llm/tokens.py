@@ -24,18 +24,20 @@ import json
 import os
 import re
 import unicodedata
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
 import regex
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillflow.llm.text import slices
+
 DEFAULT_FILE = "word_bpe_49k.json"
 
 #: Words, and characters of words, that each Python worker keeps with their ids.
-REMEMBERED_WORDS, REMEMBERED_CHARS = 800_000, 20_000_000
+REMEMBERED_WORDS, REMEMBERED_CHARS = 500_000, 12_000_000
 #: Token pairs kept with the answer whether they may meet.
 REMEMBERED_PAIRS = 1_000_000
 #: Characters encoded at once.
@@ -303,3 +305,18 @@ def decode(spark: SparkSession, ids: Column, path: str | None = None) -> Column:
                          index=batch.index, dtype=object)
 
     return text(ids)
+
+
+def round_trip(documents: DataFrame, path: str | None = None) -> DataFrame:
+    """Each document's ids and the text decoded from them: ``doc_id``, ``ids``, ``decoded``."""
+    shared = documents.sparkSession.sparkContext.broadcast(vocabulary_text(path))
+
+    def both(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        names = vocabulary(shared.value)
+        for batch in slices(batches):
+            ids = names.encode_batch(batch["text"])
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "ids": [x.astype(np.int32) for x in ids],
+                                "decoded": [names.decode(x.tolist()) for x in ids]})
+
+    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text") \
+        .mapInPandas(both, "doc_id long, ids array<int>, decoded string")
