@@ -159,7 +159,7 @@ def _random_stores(spark, stores=300, seed=11):
             q = rng.choice([2, 5, 10])
             stock_rows.append((rid, u, level, q, q / 2, rng.random() < 0.2, 1))
         for e in range(rng.randint(0, 25)):
-            at = t0 + dt.timedelta(minutes=rng.randint(0, 30))
+            at = t0 + dt.timedelta(days=rng.randint(0, 3), minutes=rng.randint(0, 8))
             if rng.random() < 0.2:
                 deliveries.append({"order_id": f"o{s}-{e}", "retail_id": rid,
                                    "upc": rng.choice(upcs + ["zz"]),

@@ -2,10 +2,10 @@
 
 Accepting a basket depends on every earlier decision of its store (a rejected
 basket leaves stock for a later, smaller one), and a basket ties its items
-together, so the decisions of one store form a sequence.  The fold runs as one
-shuffle by ``retail_id``, a sort inside each partition by the event order, and
-an Arrow-batched ``mapInPandas`` pass that keeps only the current store's item
-stock in memory.  Stores fold in parallel.
+together, so the decisions of one store form a sequence.  ``stock_bounds`` finds
+the stock at the start of every day without reading that sequence in one task.
+Then each store's day is one ordered ``mapInPandas`` pass that keeps only the
+items of that day in memory, so the days of a busy store run in parallel.
 
 Event order per store: arrival time, deliveries before baskets at equal
 arrival, then ``txn_id`` or ``order_id``.  Opening stock rows sort first.
@@ -18,9 +18,11 @@ Rules:
   basket is accepted.  Stock may reach 0.
 * ``atomic=True``: a rejected basket changes nothing.  ``atomic=False``: lines
   before the first failing one keep their decrements (and any orders they
-  raised); the basket is still rejected.
+  raised); the basket is still rejected.  Each store is then one ordered pass.
 * After each applied decrement, ``stock_level < rop`` with no open order
-  raises one order for ``reorder_quantity`` and sets ``in_restock``.
+  raises one order for ``reorder_quantity`` and sets ``in_restock``.  A day is
+  read without knowing whether an order was open when it began; its first order
+  of an item is dropped afterwards if one was.
 * A delivery succeeds when its item is stocked and quantity > 0: it adds the
   quantity and clears ``in_restock``.  Other deliveries change nothing.
 
@@ -34,13 +36,18 @@ from __future__ import annotations
 from typing import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillflow.functions.columns import stable_uuid
+from tillflow.operators.stock_bounds import (
+    BASKET, DELIVERY, OPENING, PERIOD_KEY, STOCK_KEY, in_order, period, stock_at_starts)
+from tillflow.session import new_run_folder
+from tillflow.sources.tables import Workspace
 
-OPENING, DELIVERY, BASKET = 0, 1, 2
+#: Key of the row that tells a pass that its store has stock.
+HAS_STOCK = ()
 
 EVENT_LINE = T.StructType([
     T.StructField("upc", T.StringType()),
@@ -63,72 +70,53 @@ FOLD_LOG = T.StructType([
     T.StructField("orders", T.LongType()),
 ])
 
-STOCK_KEY = ["retail_id", "upc"]
-
-
-def fold_events(transactions: DataFrame, deliveries: DataFrame, stock: DataFrame) -> DataFrame:
-    """The union of opening stock, deliveries and baskets in one event shape."""
-    no_lines = F.lit(None).cast(T.ArrayType(EVENT_LINE))
-    null_long, null_double = F.lit(None).cast("bigint"), F.lit(None).cast("double")
-    null_bool = F.lit(None).cast("boolean")
-    opening = stock.dropDuplicates(STOCK_KEY).select(
-        "retail_id", F.lit(None).cast("timestamp").alias("arrival"),
-        F.lit(OPENING).alias("kind"), F.lit(None).cast("string").alias("event_id"),
-        "upc", F.lit(None).cast("bigint").alias("quantity"),
-        F.col("stock_level").cast("bigint").alias("stock_level"),
-        F.col("reorder_quantity").cast("bigint").alias("reorder_quantity"),
-        F.col("rop").cast("double").alias("rop"),
-        F.col("in_restock").cast("boolean").alias("in_restock"),
-        no_lines.alias("lines"))
+
+def fold_events(transactions: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """The union of deliveries and baskets in one event shape."""
     received = deliveries.select(
-        "retail_id", "arrival", F.lit(DELIVERY).alias("kind"),
-        F.col("order_id").alias("event_id"), "upc", F.col("quantity").cast("bigint"),
-        null_long.alias("stock_level"), null_long.alias("reorder_quantity"),
-        null_double.alias("rop"), null_bool.alias("in_restock"), no_lines.alias("lines"))
+        "retail_id", "arrival", F.lit(DELIVERY).alias("kind"), F.col("order_id").alias("event_id"),
+        "upc", F.col("quantity").cast("bigint"), F.lit(None).cast(T.ArrayType(EVENT_LINE)).alias("lines"))
     baskets = transactions.select(
-        "retail_id", "arrival", F.lit(BASKET).alias("kind"),
-        F.col("txn_id").alias("event_id"), F.lit(None).cast("string").alias("upc"),
-        null_long.alias("quantity"), null_long.alias("stock_level"),
-        null_long.alias("reorder_quantity"), null_double.alias("rop"),
-        null_bool.alias("in_restock"),
+        "retail_id", "arrival", F.lit(BASKET).alias("kind"), F.col("txn_id").alias("event_id"),
+        F.lit(None).cast("string").alias("upc"), F.lit(None).cast("bigint").alias("quantity"),
         F.transform("shopping_list", lambda x: F.struct(
             x["upc"].alias("upc"), x["quantity"].alias("quantity"))).alias("lines"))
-    return opening.unionByName(received).unionByName(baskets)
+    return received.unionByName(baskets)
 
 
 def _fold_partition(batches: Iterator[pd.DataFrame], atomic: bool) -> Iterator[pd.DataFrame]:
     out: list[tuple] = []
-    store = None
-    items: dict = {}
+    key, items = None, {}
+    columns = ["retail_id", "period", "arrival", "kind", "event_id", "upc", "quantity",
+               "stock_level", "reorder_quantity", "rop", "lines"]
 
-    def flush_store():
+    def close_period():
         for upc, it in items.items():
-            out.append(("stock", store, None, None, None, upc, None, it["stock"], it["flag"],
-                        it["sold"], it["dec"], it["recv"], it["orders"]))
+            if upc != HAS_STOCK:
+                out.append(("stock", key[0], None, key[1], None, upc, None, it["stock"], it["flag"],
+                            it["sold"], it["dec"], it["recv"], it["orders"]))
 
     for pdf in batches:
-        cols = [pdf[c].tolist() for c in ("retail_id", "arrival", "kind", "event_id", "upc",
-                                          "quantity", "stock_level", "reorder_quantity",
-                                          "rop", "in_restock", "lines")]
-        for rid, arrival, kind, eid, upc, qty, level, reorder, rop, flag, lines in zip(*cols):
-            if rid != store:
-                if store is not None:
-                    flush_store()
-                store, items = rid, {}
+        for rid, start, arrival, kind, eid, upc, qty, level, reorder, rop, lines in zip(
+                *(pdf[c].tolist() for c in columns)):
+            if (rid, start) != key:
+                close_period()
+                key, items = (rid, start), {}
             if arrival is pd.NaT:
                 arrival = None
-            if kind == OPENING:
+            if kind == OPENING and upc is None:
+                items[HAS_STOCK] = {}
+            elif kind == OPENING:
                 items[upc] = {"stock": int(level), "reorder": int(reorder), "rop": float(rop),
-                              "flag": bool(flag), "sold": 0, "dec": 0, "recv": 0, "orders": 0}
+                              "flag": None, "sold": 0, "dec": 0, "recv": 0, "orders": 0}
             elif kind == DELIVERY:
-                _apply_delivery(store, eid, arrival, upc, qty, items, out)
+                _apply_delivery(rid, eid, arrival, upc, qty, items, out)
             else:
-                _apply_basket(store, eid, arrival, lines, items, atomic, out)
-        if len(out) >= 4096:
-            yield pd.DataFrame(out, columns=FOLD_LOG.fieldNames())
-            out = []
-    if store is not None:
-        flush_store()
+                _apply_basket(rid, eid, arrival, lines, items, atomic, out)
+            if len(out) >= 4096:
+                yield pd.DataFrame(out, columns=FOLD_LOG.fieldNames())
+                out.clear()
+    close_period()
     if out:
         yield pd.DataFrame(out, columns=FOLD_LOG.fieldNames())
 
@@ -170,9 +158,9 @@ def _apply_basket(store, txn_id, arrival, lines, items, atomic, out):
             cur["stock"] -= qty
             cur["dec"] += qty
             if cur["stock"] < it["rop"] and not cur["flag"]:
+                orders.append((upc, it["reorder"], cur["flag"]))
                 cur["flag"] = True
                 cur["orders"] += 1
-                orders.append((upc, it["reorder"]))
     if ok or not atomic:
         for upc, cur in pending.items():
             it = items[upc]
@@ -181,23 +169,63 @@ def _apply_basket(store, txn_id, arrival, lines, items, atomic, out):
             it["orders"] += cur["orders"]
             if ok:
                 it["sold"] += cur["dec"]
-        for upc, reorder in orders:
-            out.append(("order", store, txn_id, arrival, None, upc, reorder, None, None,
+        for upc, reorder, flag in orders:
+            out.append(("order", store, txn_id, arrival, None, upc, reorder, None, flag,
                         None, None, None, None))
     out.append(("decision", store, txn_id, arrival, ok, None, None, None, None, None, None,
                 None, None))
 
 
 def fold_stores(transactions: DataFrame, deliveries: DataFrame, stock: DataFrame,
-                atomic: bool = True, partitions: int | None = None) -> DataFrame:
-    """Run the store fold, each store's events in one ordered pass; the tagged log (see module doc)."""
-    events = fold_events(transactions, deliveries, stock)
-    spark = events.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (events.repartition(n, "retail_id")
-               .sortWithinPartitions("retail_id", F.col("arrival").asc_nulls_first(),
-                                     "kind", "event_id"))
-    return ordered.mapInPandas(lambda it: _fold_partition(it, atomic), FOLD_LOG)
+                atomic: bool = True, partitions: int | None = None, one_day: bool = False) -> DataFrame:
+    """Run the store fold and return its tagged log (see module doc).
+
+    ``one_day`` says that all events are of one day, so that the given stock is the day's opening stock.
+    """
+    by_day = atomic and not one_day
+    run = Workspace(stock.sparkSession, new_run_folder(stock.sparkSession, "fold"))
+    stock = stock.dropDuplicates(STOCK_KEY)
+    start = period(F.col("arrival") if by_day else F.lit(None).cast("timestamp"))
+    events = run.write("events", fold_events(transactions, deliveries).withColumn("period", start))
+    if by_day:
+        levels = stock_at_starts(events, stock, partitions)
+    else:
+        levels = stock.select(*STOCK_KEY, start.alias("period"), F.col("stock_level").cast("long"))
+    policy = stock.select(*STOCK_KEY, F.col("reorder_quantity").cast("long"), F.col("rop").cast("double"))
+    stocked = events.select(*PERIOD_KEY).distinct().join(stock.select("retail_id"), "retail_id", "left_semi")
+    opening = levels.join(policy, STOCK_KEY).unionByName(stocked, allowMissingColumns=True) \
+        .withColumn("kind", F.lit(OPENING))
+    log = run.write("log", in_order(events.unionByName(opening, allowMissingColumns=True), partitions)
+                    .mapInPandas(lambda it: _fold_partition(it, atomic), FOLD_LOG))
+    return _joined_periods(log, stock, start)
+
+
+def _joined_periods(log: DataFrame, stock: DataFrame, start: Column) -> DataFrame:
+    """One log from those of all periods: without orders for items already on order, with the closing stock."""
+    items = log.where(F.col("tag") == "stock")
+    earlier = Window.partitionBy(*STOCK_KEY).orderBy("arrival").rowsBetween(Window.unboundedPreceding, -1)
+    on_order = items.select(*STOCK_KEY, F.col("arrival").alias("period"),
+                            F.last("in_restock", ignorenulls=True).over(earlier).alias("flag")) \
+        .join(stock.select(*STOCK_KEY, "in_restock"), STOCK_KEY) \
+        .where(F.coalesce("flag", "in_restock")).select(*STOCK_KEY, "period", F.lit(True).alias("unsure"))
+    raised = log.where(F.col("tag") == "order").withColumn("period", start) \
+        .withColumn("unsure", F.col("in_restock").isNull()) \
+        .join(on_order, [*STOCK_KEY, "period", "unsure"], "left_anti") \
+        .withColumn("in_restock", F.lit(None).cast("boolean")).select(*FOLD_LOG.fieldNames())
+    last_flag = F.max(F.when(F.col("in_restock").isNotNull(), F.struct("arrival", "in_restock")))
+    totals = items.groupBy(*STOCK_KEY).agg(last_flag["in_restock"].alias("flag"), *(
+        F.sum(c).alias(c) for c in ("sold", "decremented", "received")))
+    counts = raised.groupBy(*STOCK_KEY).agg(F.count("*").alias("orders"))
+    closing = stock.select(*STOCK_KEY, "stock_level", "in_restock") \
+        .join(totals, STOCK_KEY, "left").join(counts, STOCK_KEY, "left") \
+        .na.fill(0, ["sold", "decremented", "received", "orders"])
+    values = {"tag": F.lit("stock"), "in_restock": F.coalesce("flag", "in_restock"),
+              "stock_level": F.col("stock_level") + F.col("received") - F.col("decremented")}
+    kept = {*STOCK_KEY, "sold", "decremented", "received", "orders"}
+    closing = closing.select(*(
+        (values[f.name] if f.name in values else F.col(f.name) if f.name in kept else F.lit(None))
+        .cast(f.dataType).alias(f.name) for f in FOLD_LOG))
+    return log.where(F.col("tag").isin("decision", "delivery")).unionByName(raised).unionByName(closing)
 
 
 def decisions(log: DataFrame) -> DataFrame:
