@@ -9,12 +9,19 @@ number with a wrong check digit or the 31st of February, is not personal data
 and stays.
 
 Formats: payment cards (check digit), IBANs (check digits), phone numbers,
-social security numbers, IPv4 addresses, dates from 1900 to 2099 in ISO or
-day-first order, the name part of mail addresses, and passwords, tokens and
-access keys.
-
-Defined cases: a null text stays null and an empty one empty; texts are read
-whole; rows may repeat; other columns pass through.
+social security numbers, IPv4 addresses, dates from 1900 to 2099 in ISO,
+day-first or month-first order, the name part of mail addresses, and passwords,
+tokens and access keys.
+
+Other numbers or words may stand next to a card number or an IBAN, such as a
+security code or a bank's name.  A card is then told by the groups it is printed
+in, and an IBAN by its country's length.
+
+Defined cases: a date that fits both orders is read day-first; if a pseudonym
+would be read in another way next to the numbers around it, the line's values
+are permuted again, so that the text can be turned back; a null text stays null
+and an empty one empty; texts are read whole; rows may repeat; other columns
+pass through.
 """
 
 from __future__ import annotations
@@ -22,9 +29,10 @@ from __future__ import annotations
 import datetime as dt
 import functools
 import hashlib
+import itertools
 import re
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import Column, SparkSession
@@ -39,7 +47,18 @@ TRIAL_KEY = "no secret"
 RESULT = "text string, replaced int"
 
 #: Every format has one of these characters, and none goes over a line's end.
-_SIGNALS = re.compile("[0-9@=]")
+_SIGNALS = re.compile("[0-9@=]|AKIA|ASIA")
+
+#: A card number in the groups it is printed in; other numbers may follow.
+_PRINTED_CARD = re.compile(r"(?<![\w-])(?=([2-6](?:[0-9]{3}([ -])[0-9]{4}\2[0-9]{4}\2[0-9]{4}"
+                           r"|[0-9]{3}([ -])[0-9]{6}\3[0-9]{4,5}|[0-9]{12,18}))(?!\w))", re.ASCII)
+_GROUP = re.compile("[0-9A-Z]+")
+#: Letters and digits of an IBAN, by country.
+_IBAN_LENGTHS = {country: int(length) for length, countries in (x.split(":") for x in (
+    "15:NO 16:BE 18:DK,FI,FK,FO,GL,NL,SD 19:MK,SI 20:AT,BA,EE,KZ,LT,LU,MN,XK 21:CH,HR,LI,LV "
+    "22:BG,BH,CR,DE,GB,GE,IE,ME,RS,VA 23:AE,GI,IL,IQ,OM,SO,TL 24:AD,CZ,ES,MD,PK,RO,SA,SE,SK,TN,VG 25:LY,PT,ST "
+    "26:IS,TR 27:BI,DJ,FR,GR,IT,MC,MR,SM 28:AL,AZ,BY,CY,DO,GT,HN,HU,LB,NI,PL,SV 29:BR,EG,PS,QA,UA 30:JO,KW,MU,YE "
+    "31:MT,SC 32:LC 33:RU").split()) for country in countries.split(",")}
 
 _FIRST_DAY = dt.date(1900, 1, 1).toordinal()
 _DAYS = dt.date(2099, 12, 31).toordinal() - _FIRST_DAY + 1
@@ -163,14 +182,22 @@ class Pseudonyms:
         return ".".join(map(str, number.to_bytes(4, "big")))
 
     def _date(self, value: str) -> str | None:
-        form = "%Y-%m-%d" if value[4] == "-" else f"%d{value[2]}%m{value[5]}%Y"
-        try:
-            day = dt.datetime.strptime(value, form).toordinal() - _FIRST_DAY
-        except ValueError:
-            return None
-        if not 0 <= day < _DAYS:
-            return None
-        return dt.date.fromordinal(self._permute(day, _DAYS, "date") + _FIRST_DAY).strftime(form)
+        """Days up to the 12th and later ones stay such: that tells the order of day and month."""
+        forms = ["%Y-%m-%d"] if value[4] == "-" else [f"%{a}{value[2]}%{b}{value[5]}%Y" for a, b in ("dm", "md")]
+        for form in forms:
+            try:
+                old = dt.datetime.strptime(value, form).date()
+            except ValueError:
+                continue
+            day = old.toordinal() - _FIRST_DAY
+            if not 0 <= day < _DAYS:
+                return None
+            while True:
+                day = self._permute(day, _DAYS, "date")
+                new = dt.date.fromordinal(day + _FIRST_DAY)
+                if (new.day > 12) == (old.day > 12):
+                    return new.strftime(form)
+        return None
 
     def _social(self, value: str) -> str | None:
         """Area, group and serial number; some areas and all zeros are never given out."""
@@ -192,20 +219,61 @@ class Pseudonyms:
             return None
         return country + self._shaped(rest, self._digits(digits, "phone " + country))
 
+    def _valid(self, kind: str, value: str) -> bool:
+        return self._cached(kind, value) is not None
+
+    def _ends(self, kind: str, line: str, start: int, end: int, whole: bool) -> Iterator[int]:
+        """Where a value that starts there may end, the likeliest first; ``whole``: also at the match's own end."""
+        if kind == "iban":
+            signs = [i for i in range(start, end) if line[i] != " "]
+            length = _IBAN_LENGTHS.get(line[start:start + 2], len(signs))
+            if length < len(signs) and not line[signs[length - 1] + 1].isalnum():
+                yield signs[length - 1] + 1
+        if kind == "card":
+            printed = itertools.takewhile(lambda m: m.start() < end, _PRINTED_CARD.finditer(line, start))
+            first = next((m for m in printed if self._valid(kind, m[1])), None)
+            if first:
+                if first.start() == start:
+                    yield first.end(1)
+                return
+        if whole:
+            yield end
+
+    def _read(self, line: str) -> tuple[list[str], list[tuple[str, str]]]:
+        """The texts between a line's personal data, and the data as kind and value."""
+        texts, found, done, at, tried = [], [], 0, 0, 0
+        while match := self._pattern.search(line, at):
+            kind, (start, end) = match.lastgroup, match.span()
+            ends = self._ends(kind, line, start, end, kind != "card" or start >= tried)
+            stop = next((e for e in ends if self._valid(kind, line[start:e])), None)
+            if stop is not None:
+                texts.append(line[done:start])
+                found.append((kind, line[start:stop]))
+                done = at = stop
+            elif kind in ("card", "iban"):
+                # Other data may begin at a later group.
+                at = _GROUP.match(line, start).end()
+                tried = max(tried, end) if kind == "card" else tried
+            else:
+                at = end
+        return [*texts, line[done:]], found
+
+    def _replace_line(self, line: str) -> tuple[str, int]:
+        texts, found = self._read(line)
+        new = found
+        while found:
+            new = [(kind, self._cached(kind, value)) for kind, value in new]
+            line = "".join(text + value for text, (_, value) in zip(texts, new)) + texts[-1]
+            if self._read(line) == (texts, new):
+                break
+        return line, len(found)
+
     def replace(self, text: str) -> tuple[str, int]:
         """The text with pseudonyms, and their number."""
-        count = 0
-
-        def new(match: re.Match) -> str:
-            nonlocal count
-            found = self._cached(match.lastgroup, match.group())
-            count += found is not None
-            return match.group() if found is None else found
-
         if not _SIGNALS.search(text):
             return text, 0
-        lines = [self._pattern.sub(new, line) if _SIGNALS.search(line) else line for line in text.split("\n")]
-        return "\n".join(lines), count
+        lines = [self._replace_line(line) if _SIGNALS.search(line) else (line, 0) for line in text.split("\n")]
+        return "\n".join(line for line, _ in lines), sum(count for _, count in lines)
 
 
 @functools.lru_cache(maxsize=4)
