@@ -15,8 +15,9 @@ tables name count; a lost task leaves an unused file at most.
 
 Defined cases: null content is empty; a null address is archived as an empty one;
 addresses that repeat are captures of their own, told apart by the page's id;
-pages with equal content refer to the smallest id; an empty table gives an empty
-archive; columns other than id, url and html are ignored.
+pages with equal content refer to the smallest id; a page without an id is
+archived in full and found by its address among those without one; an empty table
+gives an empty archive; columns other than id, url and html are ignored.
 """
 
 from __future__ import annotations
@@ -48,6 +49,8 @@ READ_BYTES = 4 << 20
 LEAST_REVISIT_BYTES = 0
 
 _REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+#: Stands for a missing id in the index; like null in Spark, it sorts before all others.
+_NO_ID = -(1 << 63) - 1
 _CAPTURE = "key string, page_id long, file string, offset long, length long"
 RECORD = ("page_id long, url string, record_type string, refers_to long, payload_bytes long, "
           "payload_digest string, payload binary")
@@ -69,17 +72,27 @@ def reversed_host_key(url: Column) -> Column:
                     F.substring(address, F.length(host) + 1, F.length(address)))
 
 
+def _id_text(name: str) -> Column:
+    """An id as text: pandas would turn a column of numbers with nulls into floats, which round large ones."""
+    return F.col(name).cast("string").alias(name)
+
+
+def _ids(texts: pd.Series) -> pd.Series:
+    """The numbers of `_id_text`, exact, with None for null."""
+    return pd.Series([None if pd.isna(t) else int(t) for t in texts], index=texts.index, dtype=object)
+
+
 def _gzip(data: bytes) -> bytes:
     packer = zlib.compressobj(4, wbits=31)
     return packer.compress(data) + packer.flush()
 
 
-def _record(page_id: int, url: str | None, payload: bytes, first: int | None, date: str) -> bytes:
+def _record(page_id: int | None, url: str | None, payload: bytes, first: int | None, date: str) -> bytes:
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     body = http if first is not None else http + payload
     digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
     lines = ["WARC/1.1", f"WARC-Type: {'response' if first is None else 'revisit'}",
-             f"WARC-Record-ID: <urn:page:{page_id}>", f"WARC-Date: {date}",
+             f"WARC-Record-ID: <urn:{f'uuid:{uuid.uuid4()}' if page_id is None else f'page:{page_id}'}>", f"WARC-Date: {date}",
              "WARC-Target-URI: " + quote(url or "", safe="!#$%&'()*+,/:;=?@[]~"), f"WARC-Payload-Digest: sha1:{digest}"]
     if first is not None:
         lines += [f"WARC-Profile: {_REVISIT}", f"WARC-Refers-To: <urn:page:{first}>"]
@@ -97,7 +110,7 @@ def parse_record(data: bytes) -> dict:
     first = fields.get("WARC-Refers-To")
     if first is None and (len(payload) != size or base64.b32encode(hashlib.sha1(payload).digest()).decode() != digest):
         raise ValueError(f"the content of {fields['WARC-Record-ID']} does not match its digest")
-    number = lambda name: int(name.removeprefix("<urn:page:").removesuffix(">"))
+    number = lambda name: int(name[len("<urn:page:"):-1]) if name.startswith("<urn:page:") else None
     return {"page_id": number(fields["WARC-Record-ID"]), "url": fields["WARC-Target-URI"],
             "record_type": fields["WARC-Type"], "refers_to": None if first is None else number(first),
             "payload_bytes": size, "payload_digest": digest, "payload": None if first is not None else payload}
@@ -125,17 +138,19 @@ def write_archive(pages: DataFrame, least_revisit_bytes: int = LEAST_REVISIT_BYT
                 files.create_dir(path, recursive=True)
                 out = files.open_output_stream(f"{path}/{name}", compression=None)
             places = []
-            for page_id, url, html, refers_to in zip(batch["page_id"], batch["url"], batch["html"], batch["refers_to"]):
-                data = _record(page_id, url, html.encode("utf-8"), None if pd.isna(refers_to) else int(refers_to), stamp)
+            page_ids = _ids(batch["page_id"])
+            for page_id, url, html, refers_to in zip(page_ids, batch["url"], batch["html"], _ids(batch["refers_to"])):
+                data = _record(page_id, url, html.encode("utf-8"), refers_to, stamp)
                 out.write(data)
                 places.append((at, len(data)))
                 at += len(data)
-            yield pd.DataFrame({"key": batch["key"], "page_id": batch["page_id"], "file": name,
+            yield pd.DataFrame({"key": batch["key"], "page_id": page_ids, "file": name,
                                 "offset": [p[0] for p in places], "length": [p[1] for p in places]})
         if out is not None:
             out.close()
 
-    captures = written(pages.join(revisits, "page_id", "left").withColumn("key", reversed_host_key(F.col("url")))
+    captures = written(pages.join(revisits, "page_id", "left")
+                       .select(_id_text("page_id"), "url", "html", _id_text("refers_to"), reversed_host_key(F.col("url")).alias("key"))
                        .mapInPandas(write, _CAPTURE), "captures")
     return Archive(folder, _write_index(captures, folder))
 
@@ -156,6 +171,7 @@ def _write_index(captures: DataFrame, folder: str) -> list[tuple[tuple[str, int]
             if out is None:
                 files, path = shared_files(folder)
                 out = files.open_output_stream(f"{path}/{name}", compression=None)
+            batch["page_id"] = _ids(batch["page_id"].fillna(str(_NO_ID)))
             for row in batch.itertuples(index=False, name=None):
                 waiting.append(row)
                 if len(waiting) == BLOCK_CAPTURES:
@@ -166,12 +182,14 @@ def _write_index(captures: DataFrame, folder: str) -> list[tuple[tuple[str, int]
             start, data = out.tell(), _gzip(json.dumps(directory).encode())
             out.write(data + struct.pack("<QQ", start, len(data)))
             out.close()
-            yield pd.DataFrame([(*directory[0][:2], name)], columns=["key", "page_id", "file"])
+            key, page_id = directory[0][:2]
+            yield pd.DataFrame([(key, str(page_id), name)], columns=["key", "page_id", "file"])
 
     partitions = int(captures.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     parts = written(captures.repartitionByRange(partitions, "key", "page_id").sortWithinPartitions("key", "page_id")
-                    .mapInPandas(write, "key string, page_id long, file string"), "index-parts")
-    return sorted(((r.key, r.page_id), r.file) for r in parts.collect())
+                    .select("key", _id_text("page_id"), "file", "offset", "length")
+                    .mapInPandas(write, "key string, page_id string, file string"), "index-parts")
+    return sorted(((r.key, int(r.page_id)), r.file) for r in parts.collect())
 
 
 class _Index:
@@ -215,13 +233,14 @@ def look_up(archive: Archive, pages: DataFrame) -> DataFrame:
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         index = _Index(archive)
         for batch in batches:
-            rows = [row for key, page_id in zip(batch["key"], batch["page_id"]) for row in index.captures(key, page_id)]
-            yield pd.DataFrame(rows, columns=["key", "page_id", "file", "offset", "length"])
+            rows = [(key, page_id, *row[2:]) for key, page_id in zip(batch["key"], _ids(batch["page_id"]))
+                    for row in index.captures(key, _NO_ID if page_id is None else page_id)]
+            yield pd.DataFrame(rows, columns=["key", "page_id", "file", "offset", "length"], dtype=object)
 
     partitions = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return pages.select(reversed_host_key(F.col("url")).alias("key"), F.col("page_id").cast("long").alias("page_id")) \
         .distinct().repartitionByRange(partitions, "key", "page_id").sortWithinPartitions("key", "page_id") \
-        .mapInPandas(find, _CAPTURE)
+        .select("key", _id_text("page_id")).mapInPandas(find, _CAPTURE)
 
 
 def read_records(archive: Archive, captures: DataFrame) -> DataFrame:
@@ -241,9 +260,9 @@ def read_records(archive: Archive, captures: DataFrame) -> DataFrame:
                     end += places[last][2]
                     last += 1
                 data = source.read_at(end - start, start)
-                yield pd.DataFrame([parse_record(data[o - start:o - start + n]) for _, o, n in places[at:last]])
+                yield pd.DataFrame([parse_record(data[o - start:o - start + n]) for _, o, n in places[at:last]], dtype=object)
                 at = last
 
     partitions = int(captures.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return captures.repartitionByRange(partitions, "file", "offset").sortWithinPartitions("file", "offset") \
+    return captures.select("file", "offset", "length").repartitionByRange(partitions, "file", "offset").sortWithinPartitions("file", "offset") \
         .mapInPandas(read, RECORD)
