@@ -4,14 +4,15 @@ The addresses that rules allow or block train two character models, one of
 accepted and one of rejected addresses.  A character's probability depends on
 up to four characters before it: each longer context refines the estimate of
 the shorter one, the more so the more often it was seen.  The difference of the
-two log-likelihoods, divided by the length, is the score.  The threshold is the
+two log-likelihoods, divided by the length, is the score.  The models see the whole
+address, so pages that differ only in the query are told apart.  The threshold is the
 score that best separates addresses set aside from training.
 
 Everything runs as DataFrame expressions.  Strings are hashed to a fixed number
 of slots, which bounds the models' size.
 
 Defined cases: a null address, or one without ``://``, has an empty host and path
-and no rule; an empty one scores 0; without both allowed and blocked addresses
+and no rule; a null address scores like an empty one; without both allowed and blocked addresses
 to learn from, every score is 0 and addresses without a rule are allowed; rows may
 repeat; columns other than id and url are ignored.
 """
@@ -130,11 +131,12 @@ def judge(pages: DataFrame, id_column: str = "page_id", url_column: str = "url",
           rules: list[Rule] | None = None) -> DataFrame:
     """Each page's ``host``, ``path``, ``rule``, ``verdict`` and, where no rule fits, ``score``."""
     host, path = host_and_path(F.col(url_column))
-    parts = pages.select(F.col(id_column), host.alias("host"), path.alias("path"))
+    parts = pages.select(F.col(id_column), F.coalesce(F.col(url_column), F.lit("")).alias("address"),
+                         host.alias("host"), path.alias("path"))
     parts = parts.withColumn("found", matching_rule(F.col("host"), F.col("path"), RULES if rules is None else rules))
     # Repeats of an address are counted, not scored again.
-    distinct = written(parts.groupBy("host", "path").agg(F.count("*").alias("n"), F.first("found.allows").alias("allows"))
-                       .withColumn("address", F.concat("host", "path")), "addresses")
+    distinct = written(parts.groupBy("address").agg(F.count("*").alias("n"), F.first("found.allows").alias("allows")),
+                       "addresses")
     aside = F.pmod(F.xxhash64("address"), F.lit(CALIBRATION_SHARE)) == 0
     ruled = distinct.where("allows is not null")
     both = ruled.where(~aside).agg(F.count_distinct("allows")).first()[0] == 2
@@ -142,12 +144,11 @@ def judge(pages: DataFrame, id_column: str = "page_id", url_column: str = "url",
         return parts.select(id_column, "host", "path", F.col("found.rule").alias("rule"), F.lit(0.0).alias("score"),
                             F.when(F.coalesce("found.allows", F.lit(True)), "allow").otherwise("block").alias("verdict"))
     model = train(ruled.where(~aside).select("address", "allows", "n"))
-    scored = written(score(distinct.where(aside | F.col("allows").isNull()).select("address").distinct(), model),
+    scored = written(score(distinct.where(aside | F.col("allows").isNull()).select("address"), model),
                      "address-scores")
     threshold = _threshold(ruled.where(aside).join(scored, "address"))
-    unruled = distinct.where("allows is null").join(scored, "address").select("host", "path", "score")
-    allows = F.coalesce("found.allows", F.when(F.concat("host", "path") == "", F.lit(threshold <= 0))
-                        .otherwise(F.col("score") >= threshold))
-    return parts.join(unruled, ["host", "path"], "left").select(
+    unruled = distinct.where("allows is null").join(scored, "address").select("address", "score")
+    allows = F.coalesce("found.allows", F.col("score") >= threshold)
+    return parts.join(unruled, "address", "left").select(
         id_column, "host", "path", F.col("found.rule").alias("rule"), "score",
         F.when(allows, "allow").otherwise("block").alias("verdict"))
