@@ -2,6 +2,9 @@
 
 Each stage takes the documents that the one before it kept.  All but the last
 return the columns of the documents.
+
+A document without an id gets a negative one from its content.  Rows with the same
+id are one document, of which one row is packed.
 """
 
 from __future__ import annotations
@@ -16,8 +19,23 @@ from tillflow.llm.storage import written
 LEAST_LANGUAGE_SHARE = 0.5
 
 
+def with_ids(documents: DataFrame) -> DataFrame:
+    """The documents, with an id from its content for each that has none."""
+    content = F.xxhash64(*(c for c in documents.columns if c != "doc_id")).bitwiseOR(F.lit(-1 << 63))
+    return documents.withColumn("doc_id", F.coalesce("doc_id", content))
+
+
+def one_row_each(documents: DataFrame) -> DataFrame:
+    """One row for each id; only rows whose id repeats are compared."""
+    repeated = written(documents.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    chosen = documents.join(repeated, "doc_id", "left_semi").groupBy("doc_id") \
+        .agg(F.min_by(F.struct(*documents.columns), F.xxhash64(*documents.columns)).alias("row")).select("row.*")
+    return documents.join(repeated, "doc_id", "left_anti").select(*documents.columns).union(chosen)
+
+
 def keep_good(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Documents drawn as resembling those with good labels."""
+    documents = with_ids(documents)
     drawn = quality.resample(documents, spark.read.parquet(f"{folder}/labels.parquet")).where("kept")
     return documents.join(drawn.select("doc_id"), "doc_id", "left_semi")
 
@@ -31,7 +49,7 @@ def keep_one_language(spark: SparkSession, documents: DataFrame, folder: str) ->
 def keep_first_of_similar(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """The document with the smallest id of each group of near-duplicates."""
     first = simhash.near_duplicates(documents).where("doc_id = component_id")
-    return documents.join(first.select("doc_id"), "doc_id", "left_semi")
+    return one_row_each(documents.join(first.select("doc_id"), "doc_id", "left_semi"))
 
 
 def hide_personal_data(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
