@@ -15,7 +15,8 @@ No step compares all pairs; the work of a pass is in proportion to the vectors.
 
 Defined cases: vectors that are null, empty, zero, or hold null or non-finite
 components take no part; vectors of different lengths never meet; ties go to the
-smaller id; a query with fewer candidates than k gets those there are.
+smaller id; a query with fewer candidates than k gets those there are; a repeated
+query is searched once, and repeated candidates take a rank each.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.llm.storage import written
-from tillflow.llm.vectors import matrix, usable_vectors
+from tillflow.llm.vectors import matrix, one_row_each, usable_vectors
 
 #: Neighbours kept for each vector.
 NEIGHBOURS = 24
@@ -171,10 +172,12 @@ def nearest(embeddings: DataFrame, is_query: Column, k: int, id_column: str = "v
     vectors = written(usable_vectors(embeddings, id_column, vector_column), "vectors")
     units = written(_unit(vectors), "units")
     graph = build_graph(units)
+    queries = written(one_row_each(vectors.where(is_query)), "queries")
     best = Window.partitionBy("query_id").orderBy(F.desc("likeness"), "other")
-    found = written(_links(graph.where(is_query)).select(F.col("id").alias("query_id"), "other",
+    once = lambda pairs: pairs.groupBy("query_id", "other").agg(F.max("likeness").alias("likeness"))
+    found = written(once(_links(graph.where(is_query)).withColumnRenamed("id", "query_id")).select("query_id", "other",
                     F.col("likeness").cast("double").alias("likeness"), F.lit(False).alias("followed")), "found")
-    asked = units.select(F.col("id").alias("query_id"), F.col("unit").alias("a"))
+    asked = _unit(queries).select(F.col("id").alias("query_id"), F.col("unit").alias("a"))
     while True:
         open_ends = found.where("not followed")
         if open_ends.isEmpty():
@@ -182,14 +185,14 @@ def nearest(embeddings: DataFrame, is_query: Column, k: int, id_column: str = "v
         steps = open_ends.select("query_id", F.col("other").alias("id")).join(_links(graph), "id") \
             .select("query_id", "other").where("query_id != other").distinct() \
             .join(found.select("query_id", "other"), ["query_id", "other"], "left_anti")
-        new = _cosines(steps.join(asked, "query_id").join(units.select(F.col("id").alias("other"), F.col("unit").alias("b")), "other"),
-                       np.int8, "other long, query_id long, likeness double")
+        new = _cosines(steps.join(asked, "query_id").join(units.select(F.col("id").alias("other"), F.col("unit").alias("b")), "other")
+                       .where("length(a) = length(b)"), np.int8, "other long, query_id long, likeness double")
         found = written(found.withColumn("followed", F.lit(True))
-                        .union(new.select("query_id", "other", "likeness", F.lit(False)))
+                        .union(once(new).select("query_id", "other", "likeness", F.lit(False)))
                         .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= FOLLOWED).drop("rank"), "found")
     exact = _cosines(found.select("query_id", "other")
-                     .join(vectors.select(F.col("id").alias("query_id"), F.col("vector").alias("a")), "query_id")
-                     .join(vectors.select(F.col("id").alias("other"), F.col("vector").alias("b")), "other"),
-                     "<f8", "other long, query_id long, likeness double")
+                     .join(queries.select(F.col("id").alias("query_id"), F.col("vector").alias("a")), "query_id")
+                     .join(vectors.select(F.col("id").alias("other"), F.col("vector").alias("b")), "other")
+                     .where("length(a) = length(b)"), "<f8", "other long, query_id long, likeness double")
     return exact.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k) \
         .select("query_id", "rank", F.col("other").alias("vec_id"), F.col("likeness").alias("score"))

@@ -16,7 +16,8 @@ rounded down.
 Defined cases: vectors that are null, empty, or hold null or non-finite
 components take no part; vectors of different lengths never meet; ties go to the
 smaller id; a query with fewer candidates than k gets them all; a row is no
-candidate for its own id, nor are repeats of it; a score that 64 bits can't hold
+candidate for its own id, nor are repeats of it; a repeated query is searched
+once, and repeated candidates take a rank each; a score that 64 bits can't hold
 fails the job.
 """
 
@@ -32,7 +33,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.llm.storage import written
-from tillflow.llm.vectors import matrix, usable_vectors
+from tillflow.llm.vectors import matrix, one_row_each, usable_vectors
 
 SCALE = 64
 SHARD_VECTORS = 8192
@@ -147,7 +148,8 @@ def top_scores(embeddings: DataFrame, is_query: Column, k: int, id_column: str =
     """
     vectors = written(usable_vectors(embeddings, id_column, vector_column), "vectors")
     shards = max(1, math.ceil(vectors.count() / SHARD_VECTORS))
-    blocks = max(1, math.ceil(vectors.where(is_query).count() / BLOCK_QUERIES))
+    asked = written(one_row_each(vectors.where(is_query)), "queries")
+    blocks = max(1, math.ceil(asked.count() / BLOCK_QUERIES))
 
     def plant(group: pd.DataFrame) -> pd.DataFrame:
         tree = BallTree(group["id"].to_numpy(), np.floor(matrix(group["vector"]) * SCALE))
@@ -162,7 +164,7 @@ def top_scores(embeddings: DataFrame, is_query: Column, k: int, id_column: str =
     dealt = lambda n, seed: F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(n)).cast("int")
     trees = written(vectors.withColumn("shard", dealt(shards, 1)).groupBy("dims", "shard")
                     .applyInPandas(plant, "dims int, shard int, tree binary"), "ball-trees")
-    queries = written(vectors.where(is_query).withColumn("block", dealt(blocks, 2)).groupBy("dims", "block")
+    queries = written(asked.withColumn("block", dealt(blocks, 2)).groupBy("dims", "block")
                       .applyInPandas(gather, "dims int, block int, ids binary, queries binary, least binary"), "query-blocks")
 
     home = F.pmod("block", F.lit(shards)).cast("int")

@@ -28,6 +28,11 @@ def usable_vectors(df: DataFrame, id_column: str = "vec_id", vector_column: str
         .mapInPandas(packed, "id long, dims int, vector binary")
 
 
+def one_row_each(queries: DataFrame) -> DataFrame:
+    """One vector for each id of `usable_vectors`, the greatest by its bytes, so that repeats are not searched twice."""
+    return queries.groupBy("id").agg(F.max(F.struct("dims", "vector")).alias("row")).select("id", "row.*")
+
+
 def matrix(vectors: pd.Series | list[bytes], dtype: str = "<f8") -> np.ndarray:
     """The packed vectors of one length as rows."""
     return np.frombuffer(b"".join(vectors), dtype).reshape(len(vectors), -1)
