@@ -5,8 +5,10 @@ projections: vectors on the same sides of random planes are sorted next to each
 other, and short runs of that order are compared in full.  Then it descends:
 neighbours of a common vector are likely to be neighbours themselves, so in each
 pass every vector introduces its neighbours, and those it is a neighbour of, to
-each other.  A pair counts if it beats what one of the two has.  Passes end when
-few such pairs are left.
+each other.  Those it is a neighbour of may be very many; they are dealt anew in each
+pass over groups of bounded size, and each group meets all the vector's neighbours.
+A pair counts if it beats what one of the two has.  Passes end when few such pairs
+are left.
 
 A query starts at its own neighbours and follows the graph: the neighbours of the
 best vectors found so far are compared too, until all of these have been followed.
@@ -109,14 +111,16 @@ def _links(graph: DataFrame) -> DataFrame:
     return graph.select("id", F.inline("near")).select("id", (-F.col("minus")).alias("other"), "likeness")
 
 
-def _introductions(units: DataFrame, graph: DataFrame) -> DataFrame:
+def _introductions(units: DataFrame, graph: DataFrame, turn: int) -> DataFrame:
     """Pairs of vectors with a common neighbour that beat the worst neighbour of the first."""
     links = written(_links(graph), "links")
-    # A vector may be the neighbour of very many; as many of them are introduced as it has neighbours itself.
-    back = links.withColumn("rank", F.row_number().over(
-        Window.partitionBy("other").orderBy(F.xxhash64("id", F.lit(SEED))))).where(F.col("rank") <= NEIGHBOURS)
-    members = links.select(F.col("id").alias("host"), F.col("other").alias("id")) \
-        .union(back.select(F.col("other").alias("host"), "id")).distinct()
+    order = Window.partitionBy("other").orderBy(F.xxhash64("id", F.lit(SEED + turn)), "id")
+    back = written(links.select(F.col("other").alias("host"), "id", F.floor((F.row_number().over(order) - 1) / NEIGHBOURS)
+                                .cast("int").alias("part")), "guests")
+    last = back.groupBy("host").agg(F.max("part").alias("last"))
+    members = links.select(F.col("id").alias("host"), F.col("other").alias("id")).join(last, "host", "left") \
+        .select("host", "id", F.explode(F.sequence(F.lit(0), F.coalesce("last", F.lit(0)))).alias("part")) \
+        .union(back.select("host", "id", "part")).distinct()
     least = F.when(F.size("near") < NEIGHBOURS, -2.0).otherwise(F.element_at("near", -1)["likeness"]).cast("float")
     known = units.join(graph.select("id", least.alias("least")), "id")
 
@@ -131,7 +135,7 @@ def _introductions(units: DataFrame, graph: DataFrame) -> DataFrame:
             yield pd.DataFrame(dict(zip(("id", "other", "likeness"), map(np.concatenate, zip(*rows)))))
 
     guests = F.collect_list(F.struct("id", "unit", "least"))
-    return members.join(known, "id").groupBy("host").agg(guests.alias("guests")) \
+    return members.join(known, "id").groupBy("host", "part").agg(guests.alias("guests")) \
         .select(F.col("guests.id").alias("ids"), F.col("guests.unit").alias("units"), F.col("guests.least").alias("least")) \
         .mapInPandas(introduce, _PAIRS).distinct().join(links.select("id", "other"), ["id", "other"], "left_anti")
 
@@ -140,8 +144,8 @@ def build_graph(units: DataFrame) -> DataFrame:
     """The neighbour graph of ``units``."""
     graph = written(_graph(_first_pairs(units)), "graph")
     enough = units.count() * LEAST_CHANGE
-    for _ in range(MOST_PASSES):
-        found = written(_introductions(units, graph), "introductions")
+    for turn in range(MOST_PASSES):
+        found = written(_introductions(units, graph, turn), "introductions")
         if found.count() <= enough:
             break
         graph = written(_graph(_links(graph).union(found)), "graph")
