@@ -1,15 +1,20 @@
 """Training-data jobs over a data folder: each takes ``(spark, folder)`` and returns a DataFrame.
 
-The folder holds the Parquet tables ``documents``, ``labels``, ``pages`` and
-``embeddings``.  Every job covers its whole table.
+The folder holds the Parquet tables ``documents``, ``labels``, ``pages``,
+``embeddings`` and ``benchmark``.  Every job covers its whole table.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.llm import language, neighbours, packing, pseudonyms, quality, simhash, tokens, top_scores, url_filter, warc
+from tillflow.llm import (
+    codes, language, neighbours, packing, pseudonyms, quality, ranked_search, repeats, simhash, tokens, top_scores, url_filter,
+    warc)
+from tillflow.llm.storage import written
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -77,3 +82,26 @@ def highest_inner_products(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The 5 nearest vectors found by cosine, for every vector whose id is divisible by 50."""
     return neighbours.nearest(_table(spark, folder, "embeddings"), F.col("id") % 50 == 0, 5)
+
+
+def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document with the one that stays for its text, the newest, and the size of their group."""
+    return repeats.exact_duplicates(_table(spark, folder, "documents")).select(
+        "doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's code with its error, the error of all vectors of its label, and a digest of the codebooks."""
+    coded, codebooks = codes.compress(_table(spark, folder, "embeddings"), label_column="label")
+    coded = written(coded, "codes")
+    digest = hashlib.sha256(",".join(map(str, codebooks.swapaxes(0, 1).ravel().tolist())).encode()).hexdigest()
+    labels = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return coded.join(labels, F.col("label").eqNullSafe(F.col("of"))).select(
+        F.col("id").alias("vec_id"), F.lower(F.hex("code")).alias("code"), "error", "label_error",
+        F.lit(digest).alias("codebooks_sha256"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item's words best."""
+    index = ranked_search.build_index(_table(spark, folder, "documents"))
+    return ranked_search.search(index, _table(spark, folder, "benchmark"), 20).withColumnRenamed("query_id", "item_id")
