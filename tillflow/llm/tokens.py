@@ -20,6 +20,8 @@ columns of the input are ignored.
 from __future__ import annotations
 
 import functools
+import gc
+import itertools
 import json
 import os
 import re
@@ -28,6 +30,7 @@ from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,10 +41,10 @@ DEFAULT_FILE = "word_bpe_49k.json"
 
 #: Words, and characters of words, that each Python worker keeps with their ids.
 REMEMBERED_WORDS, REMEMBERED_CHARS = 500_000, 12_000_000
-#: Token pairs kept with the answer whether they may meet.
-REMEMBERED_PAIRS = 1_000_000
 #: Characters encoded at once.
 BATCH_CHARS = 2_000_000
+#: Pieces of words up to this many bytes advance together, a byte a step; longer ones are read on their own.
+SHORT_PIECE = 100
 
 #: White space of the Unicode standard; `str.split` also splits at these four control characters.
 _WHITE_SPACE = re.compile("[\t-\r \x85\xa0  -     　]+")
@@ -50,42 +53,86 @@ _SPLIT_BUT_NOT_SPACE = ("\x1c", "\x1d", "\x1e", "\x1f")
 _END = "\n"
 
 
-class _State(dict):
-    """A state of the automaton: the next state by byte, and the tokens that end here."""
-
-    __slots__ = ("shorter", "tokens")
-
-    def __init__(self, shorter: _State | None = None) -> None:
-        self.shorter, self.tokens = shorter, ()
-
-    def __missing__(self, byte: int) -> _State:
-        """The state of the longest suffix that goes on with ``byte``."""
-        found = self[byte] = self.shorter[byte] if self.shorter is not None else self
+class _Table:
+    """Numbers by number, looked up many at a time; keys and values are not negative."""
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray) -> None:
+        self._count, self._bits = 0, 10
+        self._keys, self._values = np.full(1 << self._bits, -1), np.full(1 << self._bits, -1)
+        self.add(keys, values)
+
+    def _places(self, keys: np.ndarray) -> np.ndarray:
+        return (keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - self._bits)).astype(np.int64)
+
+    def add(self, keys: np.ndarray, values: np.ndarray) -> None:
+        """Add distinct keys that are not there yet; at most an eighth of the places is taken."""
+        if 8 * (self._count + len(keys)) > len(self._keys):
+            old = self._keys >= 0
+            keys, values = np.append(self._keys[old], keys), np.append(self._values[old], values)
+            self._count, self._bits = 0, int(16 * len(keys)).bit_length()
+            self._keys, self._values = np.full(1 << self._bits, -1), np.full(1 << self._bits, -1)
+        self._count += len(keys)
+        at = self._places(keys)
+        while len(keys):
+            free = self._keys[at] < 0
+            self._keys[at[free]] = keys[free]
+            mine = self._keys[at] == keys  # of several keys for a free place the last one has it
+            self._values[at[mine]] = values[mine]
+            keys, values, at = keys[~mine], values[~mine], at[~mine] + 1 & len(self._keys) - 1
+
+    def get(self, keys: np.ndarray) -> np.ndarray:
+        """The keys' values, -1 for those without one."""
+        at = self._places(keys)
+        there = self._keys[at]
+        found = np.where(there == keys, self._values[at], -1)
+        left = np.flatnonzero((there != keys) & (there >= 0))
+        while len(left):
+            at[left] = at[left] + 1 & len(self._keys) - 1
+            there = self._keys[at[left]]
+            hit = there == keys[left]
+            found[left[hit]] = self._values[at[left[hit]]]
+            left = left[~hit & (there >= 0)]
         return found
 
 
-def _automaton(tokens: dict[bytes, int]) -> _State:
-    """Automaton that knows, after each byte of a text, all tokens that end there, longest first."""
-    start = _State()
-    for string, token in tokens.items():
-        state = start
-        for byte in string:
-            if byte not in state:
-                dict.__setitem__(state, byte, _State())
-            state = dict.__getitem__(state, byte)
-        state.tokens = ((token, len(string)),)
-    level = [(byte, start, state) for byte, state in start.items()]
-    while level:
-        below = []
-        for byte, parent, state in level:
-            at = parent.shorter
-            while at is not None and byte not in at:
-                at = at.shorter
-            state.shorter = start if at is None else dict.__getitem__(at, byte)
-            below += [(b, state, s) for b, s in state.items()]
-            state.tokens += state.shorter.tokens
-        level = below
-    return start
+class _Automaton:
+    """Knows, after each byte of a text, the tokens that end there, the longest first.
+
+    State 0 is the start; an edge has the number state * 256 + byte.
+    """
+
+    def __init__(self, tokens: dict[bytes, int]) -> None:
+        self.edges: dict[int, int] = {}
+        depth, owner = [0], [-1]
+        for string, token in tokens.items():
+            state = 0
+            for size, byte in enumerate(string, 1):
+                state = self.edges.setdefault(state << 8 | byte, len(self.edges) + 1)
+                if state == len(depth):
+                    depth.append(size)
+                    owner.append(-1)
+            owner[state] = token
+        edges = np.array([*self.edges.items()], np.int64).reshape(-1, 2)
+        self._next = _Table(edges[:, 0], edges[:, 1])
+        self.size, self.token = np.array(depth), np.array(owner)
+        #: The state of a state's longest proper suffix, and the nearest state on that way in which a token ends.
+        self.shorter = np.zeros(len(depth), np.int64)
+        self.match = np.where(self.token >= 0, np.arange(len(depth)), 0)
+        for level in range(1, max(depth) + 1):
+            edge, states = edges[self.size[edges[:, 1]] == level].T
+            if level > 1:
+                self.shorter[states] = self.follow(self.shorter[edge >> 8], edge & 255)
+            self.match[states] = np.where(self.token[states] >= 0, states, self.match[self.shorter[states]])
+
+    def follow(self, states: np.ndarray, read: np.ndarray) -> np.ndarray:
+        """The states after one more byte each."""
+        found, left = np.zeros(len(states), np.int64), np.arange(len(states))
+        while len(left):
+            after = self._next.get(states << 8 | read)
+            found[left] = np.maximum(after, 0)
+            more = np.flatnonzero((after < 0) & (states > 0))
+            left, states, read = left[more], self.shorter[states[more]], read[more]
+        return found
 
 
 class _Words(dict):
@@ -145,7 +192,6 @@ class Vocabulary:
 
         symbols = _bytes_of_symbols()
         self._size = [0] * n
-        self._final = bytearray(n)
         strings = {}
         for name, i in ids.items():
             final = name.endswith(suffix)
@@ -157,15 +203,16 @@ class Vocabulary:
             if b"\n" in string or not self._reachable(i):
                 continue
             string += b"\n" * final
-            self._size[i], self._final[i] = len(string), final
+            self._size[i] = len(string)
             strings[string] = i
+        self._automaton = _Automaton(strings)
+        self._pairs = _Table(*np.zeros((2, 0), np.int64))
         self._space = strings[b" \n"]
-        self._start = _automaton(strings)
-        self._pairs: dict[int, bool] = {}
         self._forget()
 
     def _forget(self) -> None:
         self._words, self._codes, self._chars = _Words(), [], 0
+        self._pieces = {" ": np.array([self._space], self.dtype).tobytes()}
 
     def _reachable(self, token: int) -> bool:
         """Whether the token's own string is encoded as this one token."""
@@ -192,35 +239,94 @@ class Vocabulary:
             else:
                 return True
 
+    def _meet(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+        """`may_meet` for pairs of tokens; asks once for each pair."""
+        pairs = before << 32 | after
+        found = self._pairs.get(pairs)
+        if (found < 0).any():
+            new = np.unique(pairs[found < 0])
+            self._pairs.add(new, np.array([self.may_meet(p >> 32, p & 0xFFFFFFFF) for p in new.tolist()], np.int64))
+            found = self._pairs.get(pairs)
+        return found > 0
+
+    def _encode_short(self, pieces: list[bytes]) -> list[bytes]:
+        """Ids of pieces that advance together, a byte a step."""
+        lengths = np.array([len(p) for p in pieces])
+        order = np.argsort(-lengths, kind="stable")  # those still being read come first
+        text, starts = np.frombuffer(b"".join(pieces), np.uint8).astype(np.int64), (np.cumsum(lengths) - lengths)[order]
+        lengths, automaton = lengths[order], self._automaton
+        last = np.zeros((lengths[0], len(pieces)), np.int64)
+        states = np.zeros(len(pieces), np.int64)
+        for end in range(lengths[0]):
+            active = np.searchsorted(-lengths, -end)
+            states = automaton.follow(states[:active], text[starts[:active] + end])
+            rows, match = np.arange(active), automaton.match[states]
+            while len(rows):
+                token, before = automaton.token[match], end - automaton.size[match]
+                good = before < 0
+                inner = np.flatnonzero(~good)
+                good[inner] = self._meet(last[before[inner], rows[inner]], token[inner])
+                last[end, rows[good]] = token[good]
+                rows, match = rows[~good], automaton.match[automaton.shorter[match[~good]]]
+        # Back from the ends: the j-th step finds the j-th token from behind.
+        rows, at, steps = np.arange(len(pieces)), lengths - 1, []
+        sizes, counts = np.array(self._size), np.zeros(len(pieces), np.int64)
+        while len(rows):
+            token = last[at, rows]
+            steps.append((rows, token))
+            counts[rows] += 1
+            at = at - sizes[token]
+            rows, at = rows[at >= 0], at[at >= 0]
+        ends = np.cumsum(counts)
+        ids = np.empty(ends[-1], self.dtype)
+        for step, (rows, token) in enumerate(steps, 1):
+            ids[ends[rows] - step] = token
+        raw, found = ids.tobytes(), [b""] * len(pieces)
+        ends *= self.dtype.itemsize
+        for i, a, b in zip(order.tolist(), [0, *ends.tolist()], ends.tolist()):
+            found[i] = raw[a:b]
+        return found
+
+    def _encode_long(self, piece: bytes) -> bytes:
+        """Ids of one piece."""
+        automaton = self._automaton
+        last, state, known = [0] * len(piece), 0, {}
+        edges, shorter, match, tokens, sizes = (automaton.edges, *self._lists)
+        for end, byte in enumerate(piece):
+            while (edge := edges.get(state << 8 | byte)) is None and state:
+                state = shorter[state]
+            state = edge or 0
+            at = match[state]
+            while end >= sizes[at]:
+                pair = last[end - sizes[at]], tokens[at]
+                if pair not in known:
+                    known[pair] = self.may_meet(*pair)
+                if known[pair]:
+                    break
+                at = match[shorter[at]]
+            last[end] = tokens[at]
+        found, at = [], len(piece) - 1
+        while at >= 0:
+            found.append(last[at])
+            at -= self._size[last[at]]
+        return np.array(found[::-1], self.dtype).tobytes()
+
+    @functools.cached_property
+    def _lists(self) -> tuple[list[int], ...]:
+        automaton = self._automaton
+        return tuple(x.tolist() for x in (automaton.shorter, automaton.match, automaton.token, automaton.size))
+
     def _encode_words(self, words: Sequence[str]) -> list[bytes]:
         """Ids of each white-space-free string."""
         text = unicodedata.normalize("NFC", " ".join(words)).replace("Σ", "σ").lower()
-        string = (_END.join(self._word.findall(text)) + _END).encode("utf-8")
-        last = [0] * len(string)
-        final, pairs, state = self._final, self._pairs, self._start
-        for end, byte in enumerate(string):
-            state = state[byte]
-            for token, size in state.tokens:
-                if end >= size:
-                    before = last[end - size]
-                    if not final[before]:
-                        key = before << 32 | token
-                        fits = pairs.get(key)
-                        if fits is None:
-                            if len(pairs) >= REMEMBERED_PAIRS:
-                                pairs.clear()
-                            fits = pairs[key] = self.may_meet(before, token)
-                        if not fits:
-                            continue
-                last[end] = token
-                break
-        size = self._size
-        found, at = [], len(string) - 1
-        while at >= 0:
-            token = last[at]
-            found.append(token)
-            at -= size[token]
-        ids = np.array(found[::-1], dtype=self.dtype)
+        pieces, known = self._word.findall(text), self._pieces
+        new = [p for p in {*pieces} if p not in known]
+        coded = [(p + _END).encode("utf-8") for p in new]
+        short = [i for i, p in enumerate(coded) if len(p) <= SHORT_PIECE]
+        known.update((p, self._encode_long(c)) for p, c in zip(new, coded) if len(c) > SHORT_PIECE)
+        if short:
+            known.update(zip((new[i] for i in short), self._encode_short([coded[i] for i in short])))
+        ids = np.frombuffer(b"".join(map(known.__getitem__, pieces)), self.dtype)
         cuts = np.flatnonzero(ids == self._space)
         starts, ends = [0, *(cuts + 1).tolist()], [*cuts.tolist(), len(ids)]
         raw, width = ids.tobytes(), self.dtype.itemsize
@@ -228,17 +334,28 @@ class Vocabulary:
 
     def _encode_plain(self, texts: list[str]) -> list[bytes]:
         """Ids of texts without special tokens."""
-        split = [_WHITE_SPACE.split(t) if any(c in t for c in _SPLIT_BUT_NOT_SPACE) else t.split()
+        split = [[*filter(None, _WHITE_SPACE.split(t))] if any(c in t for c in _SPLIT_BUT_NOT_SPACE) else t.split()
                  for t in texts]
         if len(self._words) > REMEMBERED_WORDS or self._chars > REMEMBERED_CHARS:
             self._forget()
-        number, new = self._words.__getitem__, self._words.new
-        numbered = [list(map(number, filter(None, words))) for words in split]
+        counts = [len(words) for words in split]
+        words = [*itertools.chain.from_iterable(split)]
+        order = pa.array(words, pa.large_string()).dictionary_encode().indices.to_numpy()
+        # Distinct words are numbered as they turn up, so each first one has the highest number so far.
+        first = np.flatnonzero(np.diff(np.maximum.accumulate(order), prepend=-1)).tolist()
+        numbers, new = [self._words[words[i]] for i in first], self._words.new
         if new:
             self._codes += self._encode_words(new)
             self._chars += sum(map(len, new))
             new.clear()
-        return [b"".join(map(self._codes.__getitem__, numbers)) for numbers in numbered]
+        # Lay the words' ids side by side.
+        codes = [self._codes[n] for n in numbers]
+        sizes = np.array([len(c) for c in codes], np.int64) // self.dtype.itemsize
+        ends = np.cumsum(sizes[order])
+        moved = np.repeat((np.cumsum(sizes) - sizes)[order] - (ends - sizes[order]), sizes[order])
+        ids = np.frombuffer(b"".join(codes), self.dtype)[moved + np.arange(len(moved))].tobytes()
+        cuts = (np.append(0, ends)[np.cumsum([0, *counts])] * self.dtype.itemsize).tolist()
+        return [ids[a:b] for a, b in zip(cuts, cuts[1:])]
 
     def encode_batch(self, texts: Iterable[str | None]) -> list[np.ndarray]:
         """Ids of each text."""
@@ -279,7 +396,9 @@ class Vocabulary:
 @functools.lru_cache(maxsize=2)
 def vocabulary(text: str) -> Vocabulary:
     """One vocabulary for each Python worker and file."""
-    return Vocabulary(text)
+    found = Vocabulary(text)
+    gc.freeze()  # spares the garbage collector its many small objects
+    return found
 
 
 def encode(spark: SparkSession, text: Column, path: str | None = None) -> Column:
