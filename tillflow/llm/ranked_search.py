@@ -38,10 +38,10 @@ from pyspark.sql import functions as F
 from tillflow.llm.storage import written
 
 #: Most characters and documents of a block; a longer text is a block of its own.
-BLOCK_CHARS, BLOCK_DOCUMENTS = 4_000_000, 2048
+BLOCK_CHARS, BLOCK_DOCUMENTS = 2_000_000, 1024
 COORDINATES = 4096
 #: Queries asked at once, and looked up at once.
-ASKED, LOOKED_UP = 1024, 64
+ASKED, LOOKED_UP = 1024, 32
 #: One block in so many is searched first.
 FIRST = 16
 #: Stands for a missing id inside a block.
@@ -159,8 +159,8 @@ class _Block:
         owner, word = np.divmod(pairs, size)
         self.impacts = impacts(np.frombuffer(row.times, "<u4").astype(np.int64), lengths[owner], documents, total_words)
         hashed = np.fromiter(map(queries.coordinate, self.vocabulary), np.int64, len(self.vocabulary))
-        self.sketches = np.zeros(queries.size * len(self.ids))
-        np.maximum.at(self.sketches, hashed[word] * len(self.ids) + owner, self.impacts.astype(float))
+        self.sketches = np.zeros(queries.size * len(self.ids), np.float32)  # holds impacts exactly
+        np.maximum.at(self.sketches, hashed[word] * len(self.ids) + owner, self.impacts.astype(np.float32))
         self.sketches = self.sketches.reshape(queries.size, -1)
 
     def bounds(self, queries: _Queries, some: list[int]) -> np.ndarray:
