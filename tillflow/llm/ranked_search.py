@@ -96,18 +96,20 @@ def build_index(documents: DataFrame, id_column: str = "doc_id", text_column: st
             names = _Numbers()
             lengths = np.array([len(t) for t in texts], "<i8")
             numbers = np.fromiter((names[w] for t in texts for w in t), np.int64, lengths.sum())
-            # One number for each pair of document and word, in the order of documents.
-            pairs, times = np.unique(np.repeat(np.arange(len(ids)), lengths) * max(1, len(names)) + numbers, return_counts=True)
+            size = max(1, len(names))
+            pairs, times = np.unique(np.repeat(np.arange(len(ids)), lengths) * size + numbers, return_counts=True)
+            owner, word = np.divmod(pairs, size)
             yield pd.DataFrame({
                 "ids": [np.array(ids, "<i8").tobytes()], "lengths": [lengths.tobytes()], "vocabulary": [b" ".join(names)],
-                "holders": [np.bincount(pairs % max(1, len(names)), minlength=len(names)).astype("<u4").tobytes()],
-                "pairs": [pairs.astype("<i8").tobytes()], "times": [times.astype("<u4").tobytes()],
+                "holders": [np.bincount(word, minlength=len(names)).astype("<u4").tobytes()],
+                "distinct": [np.bincount(owner, minlength=len(ids)).astype("<u4").tobytes()],
+                "word": [word.astype("<u4").tobytes()], "times": [times.astype("<u4").tobytes()],
                 "documents": [int((lengths > 0).sum())], "words": [int(lengths.sum())]})
 
     blocks = written(documents.select(F.coalesce(F.col(id_column).cast("long"), F.lit(_NONE)).alias("id"),
                                       F.col(text_column).alias("text")).mapInPandas(
-        indexed, "ids binary, lengths binary, vocabulary binary, holders binary, pairs binary, times binary, "
-                 "documents long, words long"), "word-index")
+        indexed, "ids binary, lengths binary, vocabulary binary, holders binary, distinct binary, word binary, "
+                 "times binary, documents long, words long"), "word-index")
     total = blocks.agg(F.sum("documents"), F.sum("words")).first()
     return Index(blocks, total[0] or 0, total[1] or 0)
 
@@ -153,11 +155,13 @@ class _Block:
     """A block of the index, with the sketches of its documents."""
 
     def __init__(self, row, queries: _Queries, documents: int, total_words: int) -> None:
-        self.ids, lengths, pairs = (np.frombuffer(x, "<i8") for x in (row.ids, row.lengths, row.pairs))
+        self.ids, lengths = (np.frombuffer(x, "<i8") for x in (row.ids, row.lengths))
+        distinct, word, times = (np.frombuffer(x, "<u4") for x in (row.distinct, row.word, row.times))
         self.vocabulary = row.vocabulary.split()
-        self.pairs, size = pairs, max(1, len(self.vocabulary))
-        owner, word = np.divmod(pairs, size)
-        self.impacts = impacts(np.frombuffer(row.times, "<u4").astype(np.int64), lengths[owner], documents, total_words)
+        owner = np.repeat(np.arange(len(self.ids)), distinct)
+        #: One number for each pair of document and word, ascending.
+        self.pairs = owner * max(1, len(self.vocabulary)) + word
+        self.impacts = impacts(times.astype(np.int64), lengths[owner], documents, total_words)
         hashed = np.fromiter(map(queries.coordinate, self.vocabulary), np.int64, len(self.vocabulary))
         self.sketches = np.zeros(queries.size * len(self.ids), np.float32)  # holds impacts exactly
         np.maximum.at(self.sketches, hashed[word] * len(self.ids) + owner, self.impacts.astype(np.float32))
