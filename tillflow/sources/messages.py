@@ -80,6 +80,16 @@ def is_valid_topic(topic: Column) -> Column:
     return (F.size(parts) == 3) & (parts.getItem(2) == "validtxns")
 
 
+def choose_topics(messages: DataFrame, topics: str | list[str] | None = None,
+                  pattern: str | None = None) -> DataFrame:
+    """The messages of one topic, of a list of topics, or of all topics whose whole name matches a pattern."""
+    if (topics is None) == (pattern is None):
+        raise ValueError("give either topics or a pattern")
+    if pattern is not None:
+        return messages.where(F.col("topic").rlike(rf"\A(?:{pattern})\z"))
+    return messages.where(F.col("topic").isin([topics] if isinstance(topics, str) else list(topics)))
+
+
 def _field(name: str, dtype: str = "variant") -> Column:
     """A field of the message's object; null if it is absent or no such type."""
     return F.try_variant_get("doc", f"$[0].{name}", dtype)

@@ -2,14 +2,15 @@
 
 The message log is read as a file stream with the declared message schema
 (a Kafka source gives the same columns).  Offsets live in the query's
-checkpoint.  The fold keeps each store's items and the ids already applied in
-the state store (see ``stateful_fold``), so a redelivery in a later micro-batch
-counts once; restock receipts are a streaming deduplication and sum.  Every
-output of a micro-batch is written under its number with overwrite, so a batch
-replayed after a failure rewrites the same rows.
-
-Downstream streams (velocity, archive) read the valid-sales messages the fold
-publishes, deduplicating by ``txn_id`` in the state store.
+checkpoint.  The fold applies each micro-batch with the same operator as the
+batch job: ids applied before, on any store's topic, are left out, the stock
+before the micro-batch is the snapshot with its number, and the stock after it
+is the next one.  Every output of a micro-batch is written under its number with
+overwrite, so a batch replayed after a failure rewrites the same rows.
+
+Downstream streams (velocity, windows, archive) read the valid-sales messages
+the fold publishes, deduplicating by ``txn_id`` in the state store.  Warehouse
+orders are reserved from the requests it publishes.
 """
 
 from __future__ import annotations
@@ -21,7 +22,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillflow import schemas
-from tillflow.operators import baskets, fold, kpis
+from tillflow.operators import baskets, fold, kpis, warehouse
+from tillflow.plans.stores import closing_stock_table, valid_sales_messages
+from tillflow.plans.warehouse import ORDER_FIELDS, pending, reserve
 from tillflow.sources import messages as msg
 from tillflow.sources.tables import Workspace, path_exists
 
@@ -30,11 +33,13 @@ SEEN = T.StructType([T.StructField("event_id", T.StringType()),
                      T.StructField("batch", T.IntegerType())])
 
 
+#: Files of the message log that one micro-batch takes, unless told otherwise.
+MAX_FILES = 256
+
+
 def message_stream(spark: SparkSession, location: str, max_files: int | None = None) -> DataFrame:
     """The message log as a stream; ``location`` is a folder or one Parquet file."""
-    reader = spark.readStream.schema(schemas.MESSAGE)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
+    reader = spark.readStream.schema(schemas.MESSAGE).option("maxFilesPerTrigger", max_files or MAX_FILES)
     if location.rstrip("/").endswith(".parquet") and not _is_dir(spark, location):
         parent, _, name = location.rstrip("/").rpartition("/")
         return reader.option("pathGlobFilter", name).parquet(parent)
@@ -166,86 +171,130 @@ def preview_stream(spark: SparkSession, ws: Workspace, location: str, rows: int
     query.awaitTermination()
 
 
-def stream_store_baskets(spark: SparkSession, ws: Workspace, location: str,
-                                        opening_stock: DataFrame,
-                                        max_files: int | None = None) -> DataFrame:
-    """The store fold as a stream with per-store state in the state store.
+def stream_store_baskets(spark: SparkSession, ws: Workspace, location: str, opening_stock: DataFrame,
+                         max_files: int | None = None) -> DataFrame:
+    """The store fold as a stream; returns the closing stock once caught up.
 
-    Each micro-batch's fold log, decisions, reorder requests and accepted
-    baskets (forwarded unchanged to ``<city>.<retail_id>.validtxns``) are
-    written under its batch number with overwrite; a second query sets bad
-    messages aside.  Returns the closing stock once caught up.
+    Each micro-batch writes its bad messages, fold log, decisions, reorder
+    requests and accepted baskets (to ``<city>.<retail_id>.validtxns``) under its
+    number.  Its last output is the stock that the next micro-batch starts from.
+    """
+    if not ws.has_version("store_stock", 0):
+        ws.write("store_stock", opening_stock.dropDuplicates(["retail_id", "upc"]), version=0)
+
+    def apply(messages: DataFrame, batch: int) -> None:
+        _write_batch(ws, "quarantine", batch, msg.quarantine_bad_messages(messages))
+        _write_batch(ws, "transactions", batch,
+                     _new_events(ws, "baskets", msg.read_transactions(messages), "txn_id", batch))
+        _write_batch(ws, "deliveries", batch,
+                     _new_events(ws, "deliveries", msg.read_deliveries(messages), "order_id", batch))
+        transactions = spark.read.parquet(_batch_path(ws, "transactions", batch))
+        deliveries = spark.read.parquet(_batch_path(ws, "deliveries", batch))
+        stock = ws.read("store_stock", version=batch)
+        _write_batch(ws, "fold_log", batch, fold.fold_stores(transactions, deliveries, stock))
+        log = spark.read.parquet(_batch_path(ws, "fold_log", batch))
+        decisions = fold.decisions(log)
+        _write_batch(ws, "decisions", batch, decisions)
+        _write_batch(ws, "reorder_requests", batch, fold.orders(log))
+        _write_batch(ws, "valid_messages", batch, valid_sales_messages(
+            transactions.join(decisions.where("accepted").select("txn_id"), "txn_id", "left_semi")))
+        _write_batch(ws, "baskets_seen", batch, transactions.select(F.col("txn_id").alias("event_id")))
+        _write_batch(ws, "deliveries_seen", batch, deliveries.select(F.col("order_id").alias("event_id")))
+        ws.write("store_stock", closing_stock_table(stock, log), version=batch + 1)
+
+    run_until_caught_up(message_stream(spark, location, max_files), ws.path("checkpoints/store_fold"), apply)
+    return ws.read("store_stock").select(*STOCK_OUT)
+
+
+def stream_restock_receipts(spark: SparkSession, ws: Workspace, location: str, opening_stock: DataFrame,
+                            max_files: int | None = None) -> DataFrame:
+    """Deliveries applied to store stock as they arrive.
+
+    Each micro-batch writes what its new deliveries add to each item.  Deliveries
+    only add stock, so the sums over all micro-batches give the stock after them.
     """
-    from tillflow.streaming import stateful_fold
-
-    log = stateful_fold.fold_stream(spark, message_stream(spark, location, max_files),
-                                    opening_stock)
-
-    def write(batch_df: DataFrame, batch_id: int) -> None:
-        batch_df = batch_df.persist()
-        _write_batch(ws, "fold_log", batch_id, batch_df.drop("topic", "value"))
-        decisions = fold.decisions(batch_df)
-        _write_batch(ws, "decisions", batch_id, decisions)
-        _write_batch(ws, "reorder_requests", batch_id, fold.orders(batch_df))
-        accepted = batch_df.where((F.col("tag") == "decision") & F.col("accepted"))
-        _write_batch(ws, "valid_messages", batch_id, accepted.select(
-            F.concat(F.col("topic"), F.lit(".validtxns")).alias("topic"),
-            F.encode(F.col("retail_id"), "UTF-8").alias("key"), "value",
-            F.col("arrival").alias("timestamp")))
-        batch_df.unpersist()
-
-    run_until_caught_up(log, ws.path("checkpoints/state_fold"), write)
-    bad = msg.quarantine_bad_messages(message_stream(spark, location, max_files))
-    (bad.writeStream.format("parquet").option("path", ws.path("quarantine"))
-     .option("checkpointLocation", ws.path("checkpoints/quarantine"))
-     .trigger(availableNow=True).start().awaitTermination())
-    changes = spark.read.parquet(ws.path("fold_log")).where(F.col("tag") == "stock")
-    latest = changes.groupBy("retail_id", "upc").agg(
-        F.max_by(F.struct("stock_level", "in_restock"), "batch").alias("s"))
     stock = opening_stock.dropDuplicates(["retail_id", "upc"])
-    joined = stock.join(latest, ["retail_id", "upc"], "left")
+
+    def apply(messages: DataFrame, batch: int) -> None:
+        _write_batch(ws, "receipts", batch,
+                     _new_events(ws, "receipts", msg.read_deliveries(messages), "order_id", batch))
+        new = spark.read.parquet(_batch_path(ws, "receipts", batch))
+        good = new.where("quantity > 0").join(stock.select("retail_id", "upc"), ["retail_id", "upc"], "left_semi")
+        _write_batch(ws, "received", batch, good.groupBy("retail_id", "upc").agg(F.sum("quantity").alias("received")))
+        _write_batch(ws, "receipts_seen", batch, new.select(F.col("order_id").alias("event_id")))
+
+    run_until_caught_up(message_stream(spark, location, max_files), ws.path("checkpoints/receipts"), apply)
+    received = ws.read_log("received", RECEIVED).groupBy("retail_id", "upc").agg(F.sum("received").alias("received"))
+    joined = stock.join(received, ["retail_id", "upc"], "left")
+    got = F.coalesce("received", F.lit(0))
     return joined.select(
-        "retail_id", "upc",
-        F.coalesce(F.col("s.stock_level"), F.col("stock_level")).alias("stock_level"),
-        "reorder_quantity", "rop",
-        F.coalesce(F.col("s.in_restock"), F.col("in_restock")).alias("in_restock"), "lead_time")
+        "retail_id", "upc", (F.col("stock_level") + got).cast("bigint").alias("stock_level"),
+        F.when(F.col("received").isNotNull(), F.lit(False)).otherwise(F.col("in_restock")).alias("in_restock"),
+        got.cast("bigint").alias("received"))
 
 
-RECEIVED = T.StructType([T.StructField("retail_id", T.StringType()),
-                         T.StructField("upc", T.StringType()),
-                         T.StructField("received", T.LongType()),
-                         T.StructField("batch", T.IntegerType())])
+RECEIVED = T.StructType([T.StructField("retail_id", T.StringType()), T.StructField("upc", T.StringType()),
+                         T.StructField("received", T.LongType())])
 
 
-def stream_restock_receipts(spark: SparkSession, ws: Workspace, location: str,
-                                           opening_stock: DataFrame,
-                                           max_files: int | None = None) -> DataFrame:
-    """Deliveries applied to store stock as they arrive, with the state store.
+def stream_window_sales(spark: SparkSession, ws: Workspace, length: str = "1 hour",
+                        step: str = "6 minutes") -> DataFrame:
+    """Each store's baskets, units and revenue in sliding windows over the valid-sales stream.
 
-    Deliveries are deduplicated by order id in the state store, joined to the
-    stocked items (a stream-static join), and summed per item in update mode;
-    each micro-batch's updated totals are written under its batch number.
-    Deliveries only add stock, so the totals give the stock after them.
+    Every micro-batch writes the windows that its sales changed, with their new
+    totals.  There is no watermark: a sale counts in its windows however late it
+    arrives, and the state keeps one row for each store and window.
     """
-    stock = opening_stock.dropDuplicates(["retail_id", "upc"])
-    deliveries = msg.decode_deliveries(message_stream(spark, location, max_files))
-    good = (deliveries.dropDuplicates(["order_id"]).where(F.col("quantity") > 0)
-            .join(stock.select("retail_id", "upc"), ["retail_id", "upc"], "left_semi"))
-    totals = good.groupBy("retail_id", "upc").agg(F.sum("quantity").cast("bigint").alias("received"))
-
-    def write(batch_df: DataFrame, batch_id: int) -> None:
-        _write_batch(ws, "receipt_totals", batch_id, batch_df)
-
-    query = (totals.writeStream.outputMode("update").foreachBatch(write)
-             .option("checkpointLocation", ws.path("checkpoints/receipt_totals"))
+    sales = valid_sales_stream(spark, ws)
+    lines = F.col("shopping_list")
+    units = F.aggregate(lines, F.lit(0).cast("bigint"), lambda sum_, x: sum_ + F.coalesce(x["quantity"], F.lit(0)))
+    windows = sales.groupBy("retail_id", F.window(F.coalesce("date", "arrival"), length, step)).agg(
+        F.count("*").alias("baskets"), F.sum(units).alias("units"),
+        F.sum(baskets.lines_total(lines)).cast("decimal(22,2)").alias("revenue"))
+    result = windows.select("retail_id", F.col("window.start").alias("window_start"), "baskets", "units", "revenue")
+    name = "window_sales_" + "_".join((length + " " + step).split())
+    query = (result.writeStream.outputMode("update")
+             .foreachBatch(lambda changed, batch: _write_batch(ws, name, batch, changed))
+             .option("checkpointLocation", ws.path(f"checkpoints/{name}"))
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    latest = (ws.read_log("receipt_totals", RECEIVED).groupBy("retail_id", "upc")
-              .agg(F.max_by("received", "batch").alias("received")))
-    joined = stock.join(latest, ["retail_id", "upc"], "left")
-    got = F.col("received").isNotNull()
-    return joined.select(
-        "retail_id", "upc",
-        (F.col("stock_level") + F.coalesce("received", F.lit(0))).cast("bigint").alias("stock_level"),
-        F.when(got, F.lit(False)).otherwise(F.col("in_restock")).alias("in_restock"),
-        F.coalesce("received", F.lit(0)).cast("bigint").alias("received"))
+    totals = ["baskets", "units", "revenue"]
+    changes = ws.read_log(name, T.StructType([*result.schema.fields, T.StructField("batch", T.IntegerType())]))
+    return changes.groupBy("retail_id", "window_start").agg(F.max_by(F.struct(*totals), "batch").alias("last")) \
+        .select("retail_id", "window_start", "last.*")
+
+
+def stream_warehouse_orders(spark: SparkSession, ws: Workspace, warehouse_stock: DataFrame) -> DataFrame:
+    """The fold's reorder requests reserved on the warehouse as they arrive; none is dispatched.
+
+    A micro-batch's outcomes, its part of the pending queue and the warehouse after
+    it carry one number, so a batch that stopped between two writes is repeated as
+    a whole.  Returns each product with its reserved units and pending orders.
+    """
+    if not ws.has("warehouse_stock"):
+        ws.write("warehouse_stock", warehouse_stock, version=0)
+    requests = spark.readStream.schema(T.StructType([*schemas.ORDER.fields, T.StructField("batch", T.IntegerType())])) \
+        .parquet(ws.path("reorder_requests"))
+
+    def take(new: DataFrame, _: int) -> None:
+        reserve(ws, new.dropDuplicates(["order_id"]))
+
+    run_until_caught_up(requests, ws.path("checkpoints/warehouse_orders"), take)
+    queue = pending(ws).groupBy("upc").agg(F.count("*").alias("pending"))
+    reserved = ws.read_log("pending_orders", schemas.ORDER).groupBy("upc").agg(F.sum("quantity").alias("reserved"))
+    return ws.read("warehouse_stock").join(reserved, "upc", "left").join(queue, "upc", "left") \
+        .na.fill(0, ["reserved", "pending"]).select("upc", "stock_level", "reserved", "pending")
+
+
+def subscribe_topics(spark: SparkSession, ws: Workspace, location: str, topics: str | list[str] | None = None,
+                     pattern: str | None = None, max_files: int | None = None) -> DataFrame:
+    """The messages of the chosen topics, kept as they are, one for each log position.
+
+    The stream only filters and appends.  Rows that the log delivers twice are
+    dropped when the result is read, so the stream needs no memory of positions.
+    """
+    chosen = msg.choose_topics(message_stream(spark, location, max_files), topics, pattern)
+    (chosen.writeStream.format("parquet").option("path", ws.path("subscribed"))
+     .option("checkpointLocation", ws.path("checkpoints/subscribed"))
+     .trigger(availableNow=True).start().awaitTermination())
+    return ws.read_log("subscribed", schemas.MESSAGE).dropDuplicates(msg.POSITION)
