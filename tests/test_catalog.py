@@ -128,3 +128,14 @@ def test_cities_and_registration(spark, pages):
     assert flat.count() == 3
     assert directory.stores_in_city(loaded, "  Monte-ALTO ").count() == 1
     assert directory.stores_in_city(loaded, "").count() == 1
+
+
+def test_bodies_are_read_strictly_and_element_by_element(spark):
+    # Made-up bodies: text behind the object, elements that are no objects, a field of another type, no array.
+    bodies = ['{"entities": [{"id": 1}]} trailing', '{"entities": [{"id": 2}]} {"entities": [{"id": 3}]}', '[{"entities": [{"id": 4}]}]',
+              '{"entities": [{"id": 6, "price": 1.5}, 7, null, {"id": "x", "label": "l"}]}', '{"entities": {"id": 8}}', '{"entities": []}',
+              ' {"entities": [{"id": 9, "tags": [1]}, null]} ', '{"entities": null}', "null", "", None]
+    captures = _captures(spark, [(i, "a.har", i, text) for i, text in enumerate(bodies)])
+    found = sorted((r.capture_id, r.entity_pos, r.id, r.price, r.label) for r in catalog.read_har_products(captures).collect())
+    assert found == [(3, 0, 6, Decimal("1.50"), None), (3, 1, None, None, None), (3, 2, None, None, None), (3, 3, None, None, "l"),
+                     (6, 0, 9, None, None), (6, 1, None, None, None)]

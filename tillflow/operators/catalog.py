@@ -14,29 +14,21 @@ from pyspark.sql import functions as F
 from tillflow import schemas
 from tillflow.functions.columns import make_upc, price_per_kg, strip_space, upc_position
 from tillflow.operators.ranking import with_global_rank
-from tillflow.sources.messages import JSON_OPTIONS
+from tillflow.sources.messages import is_json_object, json_field, json_objects, parse_once
 
 CAPTURE_ORDER = ["file_name", "entry_index", "capture_id", "entity_pos"]
 PRODUCT_COLUMNS = ["product_id", "upc", "description", "category", "price", "qty", "price_per_kg"]
 
 
 def read_har_products(captures: DataFrame) -> DataFrame:
-    """One row per entity of every capture body that is a JSON object with entities."""
-    text = F.col("content_text")
-    parsed = captures.select(
-        "capture_id", "file_name", "entry_index", text.alias("text"),
-        F.from_json(text, schemas.CAPTURE_BODY, JSON_OPTIONS).alias("b"))
-    # A body the reader flagged is kept only if it still parses as an object
-    # (a field of an unexpected type); truncated or non-JSON bodies give none.
-    is_object = (F.when(F.col("text").isNull() | (F.trim("text") == ""), F.lit(False))
-                 .when(F.col("b").isNull(), F.lit(False))
-                 .when(F.col("b._corrupt_record").isNull(), F.lit(True))
-                 .otherwise(F.try_parse_json(F.col("text")).isNotNull()
-                            & F.ltrim(F.col("text")).startswith("{")))
-    bodies = parsed.where(is_object & F.col("b.entities").isNotNull())
+    """One row per element of ``entities`` in every capture body that is one JSON object with such an array."""
+    parsed = parse_once(captures, ["capture_id", "file_name", "entry_index"], F.col("content_text"), schemas.CAPTURE_BODY)
+    clean = F.col("v._corrupt_record").isNull() & F.col("v.entities").isNotNull()
+    bodies = parsed.where(is_json_object() & json_field("entities", "array<variant>").isNotNull()).withColumn(
+        "entities", F.when(clean, F.col("v.entities")).otherwise(json_objects("entities", schemas.CAPTURE_ENTITY)))
     return bodies.select(
         "capture_id", "file_name", "entry_index",
-        F.posexplode("b.entities").alias("entity_pos", "e")
+        F.posexplode("entities").alias("entity_pos", "e")
     ).select("capture_id", "file_name", "entry_index", "entity_pos",
              F.col("e.id").alias("id"), F.col("e.description").alias("description"),
              F.col("e.label").alias("label"), F.col("e.price").alias("price"),

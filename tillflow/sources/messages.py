@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillflow import schemas
 
@@ -90,17 +91,17 @@ def choose_topics(messages: DataFrame, topics: str | list[str] | None = None,
     return messages.where(F.col("topic").isin([topics] if isinstance(topics, str) else list(topics)))
 
 
-def _field(name: str, dtype: str = "variant") -> Column:
+def json_field(name: str, dtype: str = "variant") -> Column:
     """A field of the message's object; null if it is absent or no such type."""
     return F.try_variant_get("doc", f"$[0].{name}", dtype)
 
 
 def _has_type(name: str, dtype: str) -> Column:
     """Whether the message gives the field with this JSON type."""
-    return F.coalesce(F.schema_of_variant(_field(name)) == dtype, F.lit(False))
+    return F.coalesce(F.schema_of_variant(json_field(name)) == dtype, F.lit(False))
 
 
-def _is_json_object() -> Column:
+def is_json_object() -> Column:
     """Whether the value is one JSON object and nothing else.
 
     ``doc`` is the text parsed between brackets, so text behind an object makes
@@ -110,7 +111,7 @@ def _is_json_object() -> Column:
     return F.coalesce(single & F.try_variant_get("doc", "$[0]", "map<string,variant>").isNotNull(), F.lit(False))
 
 
-def _parse_once(df: DataFrame, keep: list[str], text: Column, schema) -> DataFrame:
+def parse_once(df: DataFrame, keep: list[str], text: Column, schema) -> DataFrame:
     """Add ``raw`` (the text), ``v`` (the decoded struct) and ``doc`` (the value with its own types).
 
     The parse sits inside a generator, so a later filter on the decoded
@@ -121,11 +122,13 @@ def _parse_once(df: DataFrame, keep: list[str], text: Column, schema) -> DataFra
     return df.select(*keep, F.inline(F.array(parsed)))
 
 
-def _basket_lines() -> Column:
-    """The lines one by one, for lists that do not decode as a whole (a quantity like 2.0, a line that is no object)."""
-    return F.transform(_field("shopping_list", "array<variant>"), lambda line: F.struct(*(
-        F.try_variant_get(line, f"$.{f.name}", f.dataType.simpleString()).alias(f.name)
-        for f in schemas.BASKET_LINE.fields)))
+def json_objects(name: str, element: T.StructType) -> Column:
+    """The elements of an array field one by one, for lists that do not decode as a whole.
+
+    An element that is no object, or a field of another type, gives nulls.
+    """
+    return F.transform(json_field(name, "array<variant>"), lambda item: F.struct(*(
+        F.try_variant_get(item, f"$.{f.name}", f.dataType.simpleString()).alias(f.name) for f in element.fields)))
 
 
 def parse_date(text: Column) -> Column:
@@ -147,20 +150,20 @@ def decode_baskets(messages: DataFrame, dedupe_positions: bool = True) -> DataFr
         positions = positions.dropDuplicates(POSITION)
     routed = positions.select(*POSITION, "timestamp", "value",
                               cols["city"].alias("city"), cols["retail_id"].alias("retail_id"))
-    decoded = _parse_once(routed, [*POSITION, "timestamp", "city", "retail_id"],
+    decoded = parse_once(routed, [*POSITION, "timestamp", "city", "retail_id"],
                           value_text(F.col("value")), schemas.BASKET_VALUE)
-    complete = (_has_type("txn_id", "STRING") & (_field("txn_id", "string") != "")
-                & _field("shopping_list", "array<variant>").isNotNull())
+    complete = (_has_type("txn_id", "STRING") & (json_field("txn_id", "string") != "")
+                & json_field("shopping_list", "array<variant>").isNotNull())
     clean = F.col("v._corrupt_record").isNull() & F.col("v.shopping_list").isNotNull()
-    reason = (F.when(~_is_json_object(), F.lit("corrupt"))
+    reason = (F.when(~is_json_object(), F.lit("corrupt"))
               .when(~complete, F.lit("incomplete")))
     return decoded.select(
         *POSITION, "timestamp", "city", "retail_id", "raw",
-        F.coalesce("v.txn_id", _field("txn_id", "string")).alias("txn_id"),
-        parse_date(F.coalesce("v.date", _field("date", "string"))).alias("date"),
-        F.coalesce("v.client_id", _field("client_id", "string")).alias("client_id"),
-        F.coalesce("v.total_cost", _field("total_cost", "decimal(12,2)")).alias("total_cost"),
-        F.when(clean, F.col("v.shopping_list")).otherwise(_basket_lines()).alias("shopping_list"),
+        F.coalesce("v.txn_id", json_field("txn_id", "string")).alias("txn_id"),
+        parse_date(F.coalesce("v.date", json_field("date", "string"))).alias("date"),
+        F.coalesce("v.client_id", json_field("client_id", "string")).alias("client_id"),
+        F.coalesce("v.total_cost", json_field("total_cost", "decimal(12,2)")).alias("total_cost"),
+        F.when(clean, F.col("v.shopping_list")).otherwise(json_objects("shopping_list", schemas.BASKET_LINE)).alias("shopping_list"),
         reason.alias("reason"),
     )
 
@@ -231,10 +234,10 @@ def dedupe_redelivered_baskets(messages: DataFrame) -> DataFrame:
 def decode_deliveries(messages: DataFrame) -> DataFrame:
     """Well-formed deliveries of the receive topics, every copy (no deduplication)."""
     receipts = messages.where(topic_parts(F.col("topic")).getItem(1) == "receiveorder")
-    decoded = _parse_once(receipts, ["topic", "partition", "offset", "timestamp"],
+    decoded = parse_once(receipts, ["topic", "partition", "offset", "timestamp"],
                           value_text(F.col("value")), schemas.ORDER_VALUE)
     good = decoded.where(
-        _is_json_object() & _has_type("order_id", "STRING") & _has_type("retail_id", "STRING")
+        is_json_object() & _has_type("order_id", "STRING") & _has_type("retail_id", "STRING")
         & _has_type("upc", "STRING") & _has_type("quantity", "BIGINT") & F.col("v.quantity").isNotNull())
     return good.select("topic", "partition", "offset", "timestamp",
                        F.col("v.order_id").alias("order_id"), F.col("v.retail_id").alias("retail_id"),
