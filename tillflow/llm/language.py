@@ -2,19 +2,23 @@
 
 A word's score in a language is the log-probability of its letter triples in the
 texts learned from.  Before that, script ranges narrow the candidates: a
-language never seen with a word's script is all but ruled out.  Viterbi's
-algorithm then labels the words of a text so that the sum of their scores, less
-a penalty for each switch of language, is greatest.  Neighbouring words of one
-label form a span.  The text's language is that of most of its letters.
+language never seen with a word's script is ruled out.  Viterbi's algorithm then
+labels the words of a text so that the sum of their scores, less a penalty for each
+switch of language, is greatest.  A word can also be in none of the languages: then
+its triples count as equally likely.  Neighbouring words of one label form a span.
+The text's language is that of most of its letters; its score is the language's
+share of all letters.
 
 Defined cases: a null text or one without letters is ``und`` with score 0 and no
-spans; a model that knows no language labels every text ``und``; of equally good
-languages the first in the alphabet wins; a text of any length is read whole;
+spans; a model that knows no language labels every text ``und``; a text all of whose
+words are in no known language gets the one it resembles most, with score 0, and
+``und`` spans; of equally good languages the first in the alphabet wins; a text of any length is read whole;
 rows may repeat, and other columns pass through or are ignored.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -28,10 +32,12 @@ from tillflow.llm.text import LETTER, blocks, character_kinds
 UNDETERMINED = "und"
 #: Log-probability lost by a change of language between two words.
 SWITCH_PENALTY = 12.0
-#: Score of a letter in a language that was never seen with its script.
-OTHER_SCRIPT = -25.0
+#: Score of a letter in a language that was never seen with its script: rules it out.
+OTHER_SCRIPT = -1000.0
 #: Letter triples are hashed to so many counters for each language.
 BUCKETS = 1 << 15
+#: Score of a letter in none of the languages.
+NO_LANGUAGE = -math.log(BUCKETS)
 
 #: First code points of ranges of one script each, up to the next range's.
 SCRIPTS = [
@@ -82,14 +88,18 @@ class LanguageModel:
     scripts: np.ndarray
 
     def _word_scores(self, texts: list[str]) -> tuple[np.ndarray, ...]:
-        """Of all words of the texts: scores, start, end, and how many words each text has."""
+        """Of all words of the texts: scores, start, end, and how many words each text has.
+
+        The last score is that of being in none of the languages.
+        """
         at, triples, scripts, begins = _triples(texts)
         ends = np.cumsum([len(t) + 1 for t in texts])
         if not len(at):
             none = np.zeros(0, np.int64)
-            return np.zeros((0, len(self.languages)), np.float32), none, none, np.zeros(len(texts), np.int64)
+            return np.zeros((0, len(self.languages) + 1), np.float32), none, none, np.zeros(len(texts), np.int64)
         scores = np.stack([np.add.reduceat(self.triples[i][triples] + self.scripts[i][scripts], begins)
-                           for i in range(len(self.languages))], axis=1)
+                           for i in range(len(self.languages))]
+                          + [np.diff(begins, append=len(at)) * np.float32(NO_LANGUAGE)], axis=1)
         first, last = at[begins], at[np.append(begins[1:], len(at)) - 1] + 1
         text = np.searchsorted(ends, first, "right")
         origin = np.concatenate([[0], ends[:-1]])[text]
@@ -100,9 +110,9 @@ class LanguageModel:
         order = np.argsort(-counts, kind="stable")
         offsets = (np.cumsum(counts) - counts)[order]
         active = len(counts) - np.searchsorted(np.sort(counts), np.arange(counts.max(initial=0)), "right")
-        labels = np.zeros(len(scores), np.int8)
+        labels = np.zeros(len(scores), np.int32)
         stays = np.zeros(scores.shape, bool)
-        sources = np.zeros(len(scores), np.int8)
+        sources = np.zeros(len(scores), np.int32)
         best = np.zeros((len(counts), scores.shape[1]), np.float64)
         for step, n in enumerate(active):
             word = offsets[:n] + step
@@ -132,15 +142,18 @@ class LanguageModel:
         if counts.sum():
             labels = self._best_path(scores, counts)
             text = np.repeat(np.arange(len(plain)), counts)
-            letters = np.zeros((len(plain), len(self.languages)))
+            letters = np.zeros((len(plain), scores.shape[1]))
             np.add.at(letters, (text, labels), last - first)
             begins = np.flatnonzero((np.diff(labels, prepend=-1) != 0) | (np.diff(text, prepend=-1) != 0))
             ends = np.append(begins[1:], len(labels)) - 1
-            winner, total = letters.argmax(axis=1), letters.sum(axis=1)
+            winner, total = letters[:, :-1].argmax(axis=1), letters.sum(axis=1)
+            for t in np.flatnonzero((letters[:, -1] == total) & (total > 0)):
+                winner[t] = scores[text == t, :-1].sum(axis=0).argmax()
+            names = [*self.languages, UNDETERMINED]
             spans: list[list] = [[] for _ in plain]
             for t, a, b, label in zip(text[begins].tolist(), first[begins].tolist(), last[ends].tolist(),
                                       labels[begins].tolist()):
-                spans[t].append({"start": a, "end": b, "lang": self.languages[label]})
+                spans[t].append({"start": a, "end": b, "lang": names[label]})
             rows = [(self.languages[winner[i]], letters[i, winner[i]] / total[i], spans[i]) if total[i]
                     else (UNDETERMINED, 0.0, []) for i in range(len(plain))]
         return pd.DataFrame(rows, columns=["lang_pred", "score", "spans"], index=texts.index)

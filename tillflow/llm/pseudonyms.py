@@ -41,7 +41,7 @@ from pyspark.sql import functions as F
 ROUNDS = 8
 #: The session setting that holds the secret key.
 KEY_SETTING = "tillflow.pseudonyms.key"
-#: Used if that setting is absent, so that trials can be repeated; it protects nothing.
+#: Used in local mode if that setting is absent, so that trials can be repeated; it protects nothing.
 TRIAL_KEY = "no secret"
 
 RESULT = "text string, replaced int"
@@ -282,8 +282,11 @@ def _pseudonyms(key: str, back: bool) -> Pseudonyms:
 
 
 def session_key(spark: SparkSession) -> str:
-    """The secret key of the session's settings."""
-    return spark.conf.get(KEY_SETTING, TRIAL_KEY)
+    """The secret key of the session's settings; only local mode runs without one."""
+    key = spark.conf.get(KEY_SETTING, None)
+    if not key and not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(f"{KEY_SETTING} is not set: pseudonyms need a secret key")
+    return key or TRIAL_KEY
 
 
 def pseudonymised(text: Column, key: str, back: bool = False) -> Column:

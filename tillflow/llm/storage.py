@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.session import new_run_folder
 
@@ -21,8 +21,13 @@ def written(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def shared_folder(spark: SparkSession, job: str) -> str:
+    """A fresh shared folder with the scheme of its file system, as Spark resolves it."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(new_run_folder(spark, job))
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.makeQualified(path).toString()
+
+
 def shared_files(folder: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a shared folder, for files that tasks write and read in parts, and the path in it."""
-    if "://" not in folder and not folder.startswith("file:"):
-        return fs.LocalFileSystem(), folder
+    """The file system of a `shared_folder`, for files that tasks write and read in parts, and the path in it."""
     return fs.FileSystem.from_uri(re.sub("^file:/+", "file:///", folder).replace("s3a://", "s3://", 1))

@@ -38,8 +38,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.llm.storage import shared_files, written
-from tillflow.session import new_run_folder
+from tillflow.llm.storage import shared_files, shared_folder, written
 
 #: Captures in a compressed block of the index.
 BLOCK_CAPTURES = 1000
@@ -120,7 +119,7 @@ def write_archive(pages: DataFrame, least_revisit_bytes: int = LEAST_REVISIT_BYT
                   date: dt.datetime | None = None) -> Archive:
     """Archive and index ``pages`` (page_id, url, html) in a fresh shared folder."""
     spark = pages.sparkSession
-    folder = new_run_folder(spark, "archive")
+    folder = shared_folder(spark, "archive")
     stamp = (date or dt.datetime.now(dt.timezone.utc)).strftime("%Y-%m-%dT%H:%M:%SZ")
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", F.coalesce("html", F.lit("")).alias("html"))
 
