@@ -114,13 +114,13 @@ def _links(graph: DataFrame) -> DataFrame:
 def _introductions(units: DataFrame, graph: DataFrame, turn: int) -> DataFrame:
     """Pairs of vectors with a common neighbour that beat the worst neighbour of the first."""
     links = written(_links(graph), "links")
-    order = Window.partitionBy("other").orderBy(F.xxhash64("id", F.lit(SEED + turn)), "id")
-    back = written(links.select(F.col("other").alias("host"), "id", F.floor((F.row_number().over(order) - 1) / NEIGHBOURS)
-                                .cast("int").alias("part")), "guests")
-    last = back.groupBy("host").agg(F.max("part").alias("last"))
-    members = links.select(F.col("id").alias("host"), F.col("other").alias("id")).join(last, "host", "left") \
-        .select("host", "id", F.explode(F.sequence(F.lit(0), F.coalesce("last", F.lit(0)))).alias("part")) \
-        .union(back.select("host", "id", "part")).distinct()
+    # The guests of a host meet in parts of about NEIGHBOURS, dealt anew in each turn.
+    parts = links.groupBy(F.col("other").alias("host")).agg(F.ceil(F.count("*") / NEIGHBOURS).alias("parts"))
+    back = links.select(F.col("other").alias("host"), "id").join(parts, "host") \
+        .select("host", "id", F.pmod(F.xxhash64("id", F.lit(SEED + turn)), "parts").alias("part"))
+    members = links.select(F.col("id").alias("host"), F.col("other").alias("id")).join(parts, "host", "left") \
+        .select("host", "id", F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("parts", F.lit(1)) - 1)).alias("part")) \
+        .union(back).distinct()
     least = F.when(F.size("near") < NEIGHBOURS, -2.0).otherwise(F.element_at("near", -1)["likeness"]).cast("float")
     known = units.join(graph.select("id", least.alias("least")), "id")
 

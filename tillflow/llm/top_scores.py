@@ -39,6 +39,7 @@ SCALE = 64
 SHARD_VECTORS = 8192
 LEAF_VECTORS = 256
 BLOCK_QUERIES = 512
+BLOCKS_TOGETHER = 32
 _NONE = np.iinfo(np.int64).min
 _BLOCK = ["dims", "block", "ids", "queries", "least"]
 
@@ -105,25 +106,28 @@ class BallTree:
         return best, found
 
 
-def _search_blocks(pairs: DataFrame, k: int) -> DataFrame:
-    """Search each row's tree for its block of queries.
+def _search_blocks(blocks: DataFrame, trees: DataFrame, k: int) -> DataFrame:
+    """Search the tree of each row's shard for its block of queries.
 
-    Adds the ids and scores found, and raises each query's ``least`` to its k-th score.
+    Adds the ids and scores found, and raises each query's ``least`` to its k-th
+    score.  A tree is sent and unpacked once for BLOCKS_TOGETHER blocks.
     """
 
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        shard = tree = None
-        for batch in batches:
-            for i, row in enumerate(batch.itertuples()):
-                if (row.dims, row.shard) != shard:
-                    shard, tree = (row.dims, row.shard), pickle.loads(row.tree)
-                ids, least = np.frombuffer(row.ids, "<i8"), np.frombuffer(row.least, "<i8")
-                best, found = tree.search(ids, np.frombuffer(row.queries, "<f8").reshape(len(ids), -1), least, k)
-                yield batch.iloc[i:i + 1].drop(columns="tree").assign(
-                    least=[np.maximum(least, best[:, -1]).tobytes()], scores=[best.tobytes()], found=[found.tobytes()])
+    def search(asked: pd.DataFrame, planted: pd.DataFrame) -> pd.DataFrame:
+        rows = []
+        tree = pickle.loads(planted["tree"].iloc[0]) if len(planted) and len(asked) else None
+        for row in asked.itertuples() if tree else ():
+            ids, least = np.frombuffer(row.ids, "<i8"), np.frombuffer(row.least, "<i8")
+            best, found = tree.search(ids, np.frombuffer(row.queries, "<f8").reshape(len(ids), -1), least, k)
+            rows.append((row.dims, row.block, row.ids, row.queries, np.maximum(least, best[:, -1]).tobytes(), row.shard,
+                         best.tobytes(), found.tobytes()))
+        return pd.DataFrame(rows, columns=[*_BLOCK, "shard", "scores", "found"])
 
-    return pairs.select(*_BLOCK, "shard", "tree").mapInPandas(
-        search, "dims int, block int, ids binary, queries binary, least binary, shard int, scores binary, found binary")
+    together = F.floor(F.col("block") / BLOCKS_TOGETHER).alias("part")
+    asked = blocks.select(*_BLOCK, "shard", together)
+    needed = asked.select("dims", "shard", "part").distinct().toDF("dims", "shard", "for_part")
+    return asked.groupBy("dims", "shard", "part").cogroup(trees.join(needed, ["dims", "shard"]).groupBy("dims", "shard", "for_part")) \
+        .applyInPandas(search, "dims int, block int, ids binary, queries binary, least binary, shard int, scores binary, found binary")
 
 
 def _hits(searched: DataFrame) -> DataFrame:
@@ -168,13 +172,13 @@ def top_scores(embeddings: DataFrame, is_query: Column, k: int, id_column: str =
                       .applyInPandas(gather, "dims int, block int, ids binary, queries binary, least binary"), "query-blocks")
 
     home = F.pmod("block", F.lit(shards)).cast("int")
-    first = written(_search_blocks(queries.withColumn("shard", home).join(trees, ["dims", "shard"]), k), "first-scores")
+    first = written(_search_blocks(queries.withColumn("shard", home), trees, k), "first-scores")
     # Blocks whose first shard has no vectors of their length begin without a k-th score.
     others = first.select(*_BLOCK, "shard").union(
         queries.withColumn("shard", F.lit(-1)).join(first, ["dims", "block"], "left_anti").select(*_BLOCK, "shard"))
     rest = others.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))).where("other != shard") \
-        .drop("shard").withColumnRenamed("other", "shard").join(trees, ["dims", "shard"])
+        .drop("shard").withColumnRenamed("other", "shard")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return _hits(first).union(_hits(_search_blocks(rest, k))) \
+    return _hits(first).union(_hits(_search_blocks(rest, trees, k))) \
         .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k) \
         .select("query_id", "rank", "vec_id", "score")
