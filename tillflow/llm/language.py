@@ -99,11 +99,11 @@ class LanguageModel:
             return np.zeros((0, len(self.languages) + 1), np.float32), none, none, np.zeros(len(texts), np.int64)
         scores = np.stack([np.add.reduceat(self.triples[i][triples] + self.scripts[i][scripts], begins)
                            for i in range(len(self.languages))]
-                          + [np.diff(begins, append=len(at)) * np.float32(NO_LANGUAGE)], axis=1)
+                          + [(np.diff(begins, append=len(at)) * NO_LANGUAGE).astype(np.float32)], axis=1)
         first, last = at[begins], at[np.append(begins[1:], len(at)) - 1] + 1
         text = np.searchsorted(ends, first, "right")
         origin = np.concatenate([[0], ends[:-1]])[text]
-        return scores, first - origin, last - origin, np.bincount(text, minlength=len(texts))
+        return scores, (first - origin).astype(np.int32), (last - origin).astype(np.int32), np.bincount(text, minlength=len(texts))
 
     def _best_path(self, scores: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """The label of each word; all texts advance together, word by word."""
