@@ -105,6 +105,7 @@ def tokenized(documents: DataFrame, vocabulary_file: str | None = None) -> DataF
             yield pd.DataFrame({"doc_id": batch["doc_id"], "source": batch["source"], "part": part,
                                 "before": places, "n": [len(x) for x in ids],
                                 "ids": [x.tobytes() for x in ids]})
+        names.forget()
 
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text",
                             F.concat(F.lit("="), "source").alias("source")).na.fill("", ["source"]) \

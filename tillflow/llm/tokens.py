@@ -208,9 +208,10 @@ class Vocabulary:
         self._automaton = _Automaton(strings)
         self._pairs = _Table(*np.zeros((2, 0), np.int64))
         self._space = strings[b" \n"]
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
+        """Drop the words remembered so far, so that a worker's later tasks have their memory."""
         self._words, self._codes, self._chars = _Words(), [], 0
         self._pieces = {" ": np.array([self._space], self.dtype).tobytes()}
 
@@ -337,7 +338,7 @@ class Vocabulary:
         split = [[*filter(None, _WHITE_SPACE.split(t))] if any(c in t for c in _SPLIT_BUT_NOT_SPACE) else t.split()
                  for t in texts]
         if len(self._words) > REMEMBERED_WORDS or self._chars > REMEMBERED_CHARS:
-            self._forget()
+            self.forget()
         counts = [len(words) for words in split]
         words = [*itertools.chain.from_iterable(split)]
         order = pa.array(words, pa.large_string()).dictionary_encode().indices.to_numpy()
@@ -436,6 +437,7 @@ def round_trip(documents: DataFrame, path: str | None = None) -> DataFrame:
             ids = names.encode_batch(batch["text"])
             yield pd.DataFrame({"doc_id": batch["doc_id"], "ids": [x.astype(np.int32) for x in ids],
                                 "decoded": [names.decode(x.tolist()) for x in ids]})
+        names.forget()
 
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text") \
         .mapInPandas(both, "doc_id long, ids array<int>, decoded string")
