@@ -34,6 +34,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Regex, normalizers, pre_tokenizers
 
 from tillflow.llm.text import slices
 
@@ -179,6 +180,7 @@ class Vocabulary:
         pattern = next(p["pattern"]["Regex"] for p in spec["pre_tokenizer"]["pretokenizers"]
                        if p["type"] == "Split")
         self._word = regex.compile(pattern.replace(r"\s", r"\p{White_Space}") + "| ")
+        self._word_by_library = pre_tokenizers.Split(Regex(pattern + "| "), "removed", invert=True)
 
         # A merge's rank is its place in the list; tokens that no merge makes have rank -1.
         n = len(self.names)
@@ -317,10 +319,21 @@ class Vocabulary:
         automaton = self._automaton
         return tuple(x.tolist() for x in (automaton.shorter, automaton.match, automaton.token, automaton.size))
 
+    def _split(self, text: str) -> list[str]:
+        """Words, and the spaces between them, in lower case.
+
+        Which characters are letters, and their lower case, depends on the Unicode
+        version.  Texts with characters that Python's version lacks are split by the
+        `tokenizers` library's own tables, which takes longer.
+        """
+        if any(unicodedata.category(c) == "Cn" for c in {*text}):
+            text = normalizers.Lowercase().normalize_str(text)
+            return [piece for piece, _ in self._word_by_library.pre_tokenize_str(text)]
+        return self._word.findall(text.replace("Σ", "σ").lower())
+
     def _encode_words(self, words: Sequence[str]) -> list[bytes]:
         """Ids of each white-space-free string."""
-        text = unicodedata.normalize("NFC", " ".join(words)).replace("Σ", "σ").lower()
-        pieces, known = self._word.findall(text), self._pieces
+        pieces, known = self._split(unicodedata.normalize("NFC", " ".join(words))), self._pieces
         new = [p for p in {*pieces} if p not in known]
         coded = [(p + _END).encode("utf-8") for p in new]
         short = [i for i, p in enumerate(coded) if len(p) <= SHORT_PIECE]
