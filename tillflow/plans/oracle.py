@@ -779,3 +779,77 @@ SELECT retail_id,
                 reorder_quantity, rop, in_restock, lead_time) AS inventory
 FROM {_STOCK} GROUP BY retail_id
 """
+
+_VALID_SALES = """, valid AS (
+  SELECT t.* FROM transactions t JOIN decisions d USING (txn_id) WHERE d.accepted
+)
+"""
+
+SPENDING_PER_CUSTOMER = _FOLD + _VALID_SALES + f"""
+, purchases AS (SELECT * FROM valid WHERE client_id IS NOT NULL)
+, customers AS ({TYPED_CUSTOMERS})
+, favourites AS (
+  SELECT client_id, retail_id FROM purchases GROUP BY client_id, retail_id
+  QUALIFY row_number() OVER (PARTITION BY client_id ORDER BY count(*) DESC, retail_id) = 1
+)
+SELECT i.client_id, any_value(c.loyalty_card), count(p.txn_id), CAST(coalesce(sum(p.total_cost), 0) AS DECIMAL(22,2)),
+       max(coalesce(p.date, p.arrival)), any_value(f.retail_id)
+FROM (SELECT client_id FROM shoppers UNION SELECT client_id FROM purchases) i
+LEFT JOIN customers c USING (client_id) LEFT JOIN purchases p USING (client_id) LEFT JOIN favourites f USING (client_id)
+GROUP BY i.client_id
+"""
+
+PRODUCTS_BY_REVENUE_CLASS = _FOLD + _VALID_SALES + """
+, sold AS (SELECT unnest(shopping_list) AS line FROM valid)
+, revenues AS (
+  SELECT upc, CAST(coalesce(sum(line.quantity * line.price), 0) AS DECIMAL(22,2)) AS revenue
+  FROM (SELECT upc FROM warehouse_stock UNION SELECT line.upc FROM sold) LEFT JOIN sold ON line.upc = upc GROUP BY upc
+), ordered AS (
+  SELECT *, row_number() OVER w AS position, sum(revenue) OVER w - revenue AS ahead, sum(revenue) OVER () AS total
+  FROM revenues WINDOW w AS (ORDER BY revenue DESC, upc)
+)
+SELECT upc, revenue, position, CASE WHEN total <> 0 THEN (ahead + revenue) / total END,
+  CASE WHEN revenue <= 0 THEN 'C' WHEN ahead * 100 < total * 80 THEN 'A' WHEN ahead * 100 < total * 95 THEN 'B' ELSE 'C' END
+FROM ordered
+"""
+
+_PRICE_PERIODS = """
+, sightings AS (
+  SELECT product_id, updated_at AS seen, price, false AS captured,
+         NULL::VARCHAR AS file_name, NULL::INT AS entry_index, NULL::BIGINT AS capture_id, NULL::INT AS entity_pos
+  FROM products
+  UNION ALL
+  SELECT p.id, c.captured_at, p.price, true, p.file_name, p.entry_index, p.capture_id, p.entity_pos
+  FROM priced p JOIN captures c USING (capture_id)
+  WHERE p.price_per_kg IS NOT NULL AND p.price_per_kg <> 0 AND p.id IS NOT NULL
+), moments AS (
+  SELECT * FROM sightings WHERE price IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY product_id, seen ORDER BY captured DESC, file_name DESC,
+                             entry_index DESC, capture_id DESC, entity_pos DESC) = 1
+), marked AS (
+  SELECT *, lag(price) OVER (PARTITION BY product_id ORDER BY seen) IS DISTINCT FROM price AS starts FROM moments
+), numbered AS (
+  SELECT *, sum(starts::INT) OVER (PARTITION BY product_id ORDER BY seen) AS period FROM marked
+), periods AS (
+  SELECT product_id, min(seen) AS valid_from, lead(min(seen)) OVER (PARTITION BY product_id ORDER BY min(seen)) AS valid_to,
+         any_value(price) AS price, count(*) AS sightings
+  FROM numbered GROUP BY product_id, period
+)
+"""
+
+PRICE_PERIODS = _ENTITIES + _PRICE_PERIODS + "SELECT product_id, valid_from, valid_to, price, sightings FROM periods"
+
+CHARGED_AND_LISTED = _FOLD + _VALID_SALES + "," + _ENTITIES.replace("WITH", "", 1) + _PRICE_PERIODS + """
+, sold AS (SELECT retail_id, coalesce(date, arrival) AS sold_at, unnest(shopping_list) AS line FROM valid)
+, listed AS (SELECT upc, arg_max(product_id, (updated_at, product_id)) AS product_id FROM products GROUP BY upc)
+, compared AS (
+  SELECT s.retail_id, s.line.upc AS upc, s.line.quantity AS quantity, s.line.price AS charged, p.price AS price
+  FROM sold s LEFT JOIN (SELECT * FROM listed JOIN periods USING (product_id)) p
+    ON p.upc = s.line.upc AND s.sold_at >= p.valid_from AND s.sold_at < coalesce(p.valid_to, TIMESTAMP '9999-01-01')
+  WHERE s.line.price IS NOT NULL
+)
+SELECT retail_id, upc, coalesce(sum(quantity) FILTER (price IS NOT NULL), 0),
+  coalesce(sum(quantity * charged) FILTER (price IS NOT NULL), 0), coalesce(sum(quantity * price) FILTER (price IS NOT NULL), 0),
+  coalesce(sum(quantity * (charged - price)) FILTER (price IS NOT NULL), 0), coalesce(sum(quantity) FILTER (price IS NULL), 0)
+FROM compared GROUP BY retail_id, upc
+"""
