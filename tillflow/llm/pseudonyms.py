@@ -31,6 +31,7 @@ import functools
 import hashlib
 import itertools
 import re
+import secrets
 import string
 from collections.abc import Callable, Iterator
 
@@ -282,11 +283,18 @@ def _pseudonyms(key: str, back: bool) -> Pseudonyms:
 
 
 def session_key(spark: SparkSession) -> str:
-    """The secret key of the session's settings; only local mode runs without one."""
+    """The secret key of the session's settings.
+
+    On a cluster, a session without one gets a random key, kept in its settings: all its jobs
+    give equal pseudonyms, and who reads the key from there can turn them back.
+    """
     key = spark.conf.get(KEY_SETTING, None)
-    if not key and not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError(f"{KEY_SETTING} is not set: pseudonyms need a secret key")
-    return key or TRIAL_KEY
+    if not key and spark.sparkContext.master.startswith("local"):
+        return TRIAL_KEY
+    if not key:
+        key = secrets.token_hex(32)
+        spark.conf.set(KEY_SETTING, key)
+    return key
 
 
 def pseudonymised(text: Column, key: str, back: bool = False) -> Column:
