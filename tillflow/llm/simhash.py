@@ -84,7 +84,12 @@ def _grid_points(counts: Column) -> Column:
 
 
 def similar_fingerprints(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
-    """Pairs ``a``, ``b`` of ids whose fingerprints ``bits`` differ in 1 to ``max_bits`` bits."""
+    """Pairs ``a``, ``b`` of ids whose fingerprints ``bits`` differ in 1 to ``max_bits`` bits.
+
+    Spark sizes the grid points by the table they come from, which has one row for
+    up to 33 of them, and would send them all through the driver.  The merge join keeps
+    them on the executors.
+    """
     if not 0 <= max_bits <= 2:
         raise ValueError("max_bits must be 0, 1 or 2")
     points = distinct.withColumn("counts", segment_counts(F.col("bits"))) \
@@ -92,7 +97,7 @@ def similar_fingerprints(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataF
     a = points.select("point", F.col("id").alias("a"), F.col("bits").alias("bits_a"))
     b = points.select("point", F.col("id").alias("b"), F.col("bits").alias("bits_b"))
     near = F.bit_count(F.col("bits_a").bitwiseXOR(F.col("bits_b"))) <= max_bits
-    return a.join(b, (a["point"] == b["point"]) & (F.col("a") < F.col("b")) & near).select("a", "b").distinct()
+    return a.hint("merge").join(b, (a["point"] == b["point"]) & (F.col("a") < F.col("b")) & near).select("a", "b").distinct()
 
 
 def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
