@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import at, basket, data_dir, delivery, messages_df, stock_df
 from tillflow.operators import fold
+from tillflow.operators.stock_bounds import BASKET, DELIVERY, pack, period, unpack
 from tillflow.plans.inputs import Inputs
 from tillflow.sources import messages as msg
 
@@ -203,3 +204,20 @@ def test_random_stores_match_replay(spark):
         assert sorted((r.retail_id, r.upc, r.txn_id) for r in fold.orders(log).collect()) == want_orders
         assert {(r.retail_id, r.upc): r.stock_level
                 for r in fold.closing_stock(log).collect()} == want_closing
+
+
+def test_packed_events_keep_their_values_in_little_space(spark):
+    # Made-up events of two days: null and repeated items, bad quantities, and one event without an arrival.
+    lines = [[("A", 2), ("B", 1), ("A", 1)], [("A", None)], [(None, 1)], [], None]
+    rows = [("s1", at(i), BASKET, f"t{i:03d}", None, None, lines[i % 5]) for i in range(250)]
+    rows += [("s1", at(3000), DELIVERY, "d1", "A", 5, None), ("s1", at(3001), DELIVERY, "d2", "A", None, None),
+             ("s1", None, DELIVERY, "d3", None, 2, None)]
+    events = spark.createDataFrame(rows, "retail_id string, arrival timestamp, kind int, event_id string, upc string, "
+                                         "quantity long, lines array<struct<upc: string, quantity: long>>") \
+        .withColumn("period", period(F.col("arrival")))
+    blocks = pack(events, 3).orderBy("period", "place").collect()
+    assert len(blocks) == 1 + 3 + 1
+    assert sum(len(b.needs) + len(b.events) for b in blocks) < 20 * len(rows)
+    found = [(b.retail_id, arrival, *rest, [(x["upc"], x["quantity"]) for x in found])
+             for b in blocks for arrival, *rest, found in unpack(b.events)]
+    assert found == [(*r[:-1], r[-1] or []) for r in sorted(rows, key=lambda r: r[1] or at(-1))]
