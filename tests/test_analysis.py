@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import at, basket, data_dir, delivery, messages_df, stock_df
-from tillflow.operators import changes, demand, fold, stock_history
+from tillflow.operators import affinity, changes, demand, fold, stock_history
 from tillflow.plans import analysis
 from tillflow.plans.inputs import Inputs
 from tillflow.sources import messages as msg
@@ -142,6 +142,15 @@ def test_bought_together(spark, case):
     assert all(found[k] == pytest.approx(want[k], rel=1e-12) for k in want)
 
 
+def test_baskets_stay_whole_while_pairs_are_counted(spark):
+    sales = spark.createDataFrame([("t1", [("A",), ("B",), (None,), ("A",)]), ("t2", [("B",), ("A",)]), ("t3", [("A",)]), ("t4", None)],
+                                  "txn_id string, shopping_list array<struct<upc: string>>")
+    pairs = affinity.bought_together(sales)
+    assert {(r.upc, r.other_upc, r.baskets, r.support, r.confidence) for r in pairs.collect()} \
+        == {("A", "B", 2, 0.5, 2 / 3), ("B", "A", 2, 0.5, 1.0)}
+    assert "txn_id" not in pairs._jdf.queryExecution().optimizedPlan().toString().replace("LogicalRDD [txn_id", "")
+
+
 def test_forecast_is_as_good_as_the_mean(spark, case):
     folder, _ = case
     inputs = Inputs(spark, folder)
