@@ -221,3 +221,23 @@ def test_packed_events_keep_their_values_in_little_space(spark):
     found = [(b.retail_id, arrival, *rest, [(x["upc"], x["quantity"]) for x in found])
              for b in blocks for arrival, *rest, found in unpack(b.events)]
     assert found == [(*r[:-1], r[-1] or []) for r in sorted(rows, key=lambda r: r[1] or at(-1))]
+
+
+def test_log_tells_why_a_basket_failed_and_which_items_ran_out(spark):
+    txns, deliveries, stock = _events(spark)
+    log = fold.fold_stores(txns, deliveries, stock)
+    assert {r.txn_id: r.reason for r in fold.rejection_reasons(log).collect()} == {
+        "t2": "insufficient_stock", "t6": "unknown_item", "t9": "insufficient_stock"}
+    found = {r.txn_id: (r.units, r.uncovered, [tuple(x) for x in r.short or []]) for r in fold.sound_decisions(log).collect()}
+    assert found == {"t1": (5, None, []), "t2": (6, "B", [("B", True)]), "t3": (4, None, []), "t4": (4, None, [("A", False)]),
+                     "t7": (6, None, []), "t8": (0, None, []), "t9": (2, "B", [("B", True)])}
+
+
+def test_only_chosen_parts_of_baskets_are_read(spark):
+    # Made-up baskets, one delivered again later to another store's topic.
+    rows = [(TOPIC, 0, 0, basket("t1", [("A", 5, 1.0)]), at(1)), ("bra.s2", 0, 0, basket("t1", [("B", 1, 1.0)]), at(2)),
+            (TOPIC, 0, 1, basket("t2", []), at(3))]
+    messages = messages_df(spark, rows)
+    read = msg.read_transactions(messages, msg.EVENT_COLUMNS, msg.EVENT_FIELDS, spark.createDataFrame([("t1",)], "txn_id string"))
+    assert read.schema["shopping_list"].dataType.elementType.names == ["upc", "quantity"]
+    assert [tuple(r) for r in read.collect()] == [("t1", "s1", at(1), [("A", 5)])]

@@ -32,7 +32,8 @@ def sold_lines(transactions: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame
 
 def sales_velocity(transactions: DataFrame) -> DataFrame:
     """Units sold per upc over all given baskets."""
-    return (sold_lines(transactions).groupBy("upc")
+    lines = transactions.select(F.explode("shopping_list").alias("line")).select("line.upc", "line.quantity")
+    return (lines.where(F.col("upc").isNotNull()).groupBy("upc")
             .agg(F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("velocity")))
 
 
