@@ -241,3 +241,20 @@ def test_only_chosen_parts_of_baskets_are_read(spark):
     read = msg.read_transactions(messages, msg.EVENT_COLUMNS, msg.EVENT_FIELDS, spark.createDataFrame([("t1",)], "txn_id string"))
     assert read.schema["shopping_list"].dataType.elementType.names == ["upc", "quantity"]
     assert [tuple(r) for r in read.collect()] == [("t1", "s1", at(1), [("A", 5)])]
+
+
+def test_only_first_copies_count_and_baskets_move_once(spark):
+    # Made-up baskets: t1 comes again at once, later that day, next day and in another store; one row is read twice.
+    first = (TOPIC, 1, 7, basket("t1", [("A", 4, 1.0)]), at(1))
+    rows = [first, first, (TOPIC, 1, 8, first[3], at(1)), (TOPIC, 0, 9, first[3], at(5)), (TOPIC, 0, 10, first[3], at(2000)),
+            ("bra.s2", 0, 0, first[3], at(2)), (TOPIC, 0, 0, basket("t2", [("A", 3, 1.0)]), at(3)),
+            (TOPIC, 0, 1, basket("t0", [("A", 1, 1.0)]), at(4))]
+    messages = messages_df(spark, rows)
+    stock = stock_df(spark, [(STORE, "A", 10, 10, 5, False, 1), ("s2", "A", 10, 10, 5, False, 1)])
+    applied = spark.createDataFrame([("t0",)], "txn_id string")
+    for atomic in (True, False):
+        log = fold.fold_stores(msg.read_copies(messages), msg.read_deliveries(messages), stock, atomic,
+                               later=msg.later_copies(messages, applied))
+        assert sorted(tuple(r) for r in fold.decisions(log).collect()) == [("t1", STORE, at(1), True), ("t2", STORE, at(3), True)]
+        assert {r.retail_id: r.stock_level for r in fold.closing_stock(log).collect()} == {STORE: 3, "s2": 10}
+    assert "shopping_list" not in msg.later_copies(messages).columns
